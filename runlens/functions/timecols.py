@@ -12,7 +12,7 @@ def col_of(c: Column | str) -> Column:
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """``end - start`` in seconds as a double (null if either is null)."""
-    micros = F.timestampdiff("MICROSECOND", col_of(start), col_of(end))
+    micros = F.timestamp_diff("MICROSECOND", col_of(start), col_of(end))
     return micros.cast("double") / F.lit(1_000_000.0)
 
 

@@ -26,6 +26,16 @@ from pyspark.sql import functions as F
 BUCKET = "_bucket"
 
 
+def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Equi-join on ``keys`` where null keys match each other (null is a key too)."""
+    renamed = right
+    for k in keys:
+        renamed = renamed.withColumnRenamed(k, f"_r_{k}")
+    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
+    joined = left.join(renamed, cond, how)
+    return joined.drop(*[f"_r_{k}" for k in keys])
+
+
 def time_bucket(ts: str, unit: str = "day") -> Column:
     """The bucket a row falls in: its timestamp truncated to ``unit``."""
     return F.date_trunc(unit, F.col(ts))
@@ -77,7 +87,7 @@ def with_previous(
     before = last_in_bucket.select(
         *keys, BUCKET, F.lag(F.col("_last")).over(wb).alias("_before")
     )
-    joined = rows.join(before, [*keys, BUCKET], "left")
+    joined = join_on_keys(rows, before, [*keys, BUCKET])
     first_in_bucket = F.col(f"_lag_{tiebreak}").isNull()
     for c in cols:
         joined = joined.withColumn(
@@ -87,31 +97,40 @@ def with_previous(
     return joined.drop("_before", *[f"_lag_{c}" for c in cols])
 
 
-def running_sum(
-    df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str, value: str, out: str
+def running_agg(
+    df: DataFrame,
+    keys: Sequence[str],
+    ts: str,
+    tiebreak: str,
+    value: str,
+    out: str,
+    how: str = "sum",
+    inclusive: bool = True,
 ) -> DataFrame:
-    """Add ``out``: the running sum of ``value`` per key in ``(ts, tiebreak)``
-    order, inclusive of the current row.  ``df`` must carry ``_bucket`` (from
+    """Add ``out``: the running ``sum`` or ``max`` of ``value`` per key in
+    ``(ts, tiebreak)`` order, over the rows before the current one and, when
+    ``inclusive``, the current row too.  ``df`` must carry ``_bucket`` (from
     :func:`with_previous` or :func:`distinct_in_order`) and no exact copies.
 
-    Within-bucket sums come from a bucketed window; each bucket's offset is
-    the sum of all earlier buckets of the key, from a window over one row per
-    bucket.
+    Within-bucket values come from a bucketed window; each bucket's offset
+    combines all earlier buckets of the key, from a window over one row per
+    bucket.  With nothing before a row the sum is 0 and the max is null.
     """
+    if how not in ("sum", "max"):
+        raise ValueError(f"unsupported running aggregate {how!r}")
+    agg = F.sum if how == "sum" else F.max
     keys = list(keys)
-    w = (
-        Window.partitionBy(*keys, BUCKET)
-        .orderBy(ts, tiebreak)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    upper = Window.currentRow if inclusive else -1
+    w = Window.partitionBy(*keys, BUCKET).orderBy(ts, tiebreak).rowsBetween(
+        Window.unboundedPreceding, upper
     )
-    inner = df.withColumn("_inner", F.sum(F.col(value)).over(w))
-    totals = df.groupBy(*keys, BUCKET).agg(F.sum(F.col(value)).alias("_total"))
+    inner = df.withColumn("_inner", agg(F.col(value)).over(w))
+    totals = df.groupBy(*keys, BUCKET).agg(agg(F.col(value)).alias("_total"))
     wb = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *keys, BUCKET, F.coalesce(F.sum("_total").over(wb), F.lit(0)).alias("_offset")
-    )
-    return (
-        inner.join(offsets, [*keys, BUCKET], "left")
-        .withColumn(out, F.col("_inner") + F.col("_offset"))
-        .drop("_inner", "_offset")
-    )
+    offsets = totals.select(*keys, BUCKET, agg("_total").over(wb).alias("_offset"))
+    joined = join_on_keys(inner, offsets, [*keys, BUCKET])
+    if how == "sum":
+        combined = F.coalesce(F.col("_inner"), F.lit(0)) + F.coalesce(F.col("_offset"), F.lit(0))
+    else:
+        combined = F.greatest(F.col("_inner"), F.col("_offset"))
+    return joined.withColumn(out, combined).drop("_inner", "_offset")
