@@ -18,12 +18,17 @@ expressions on the JVM.
 from __future__ import annotations
 
 import gzip
+import sys
 import zlib
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Ship this module's code with the UDF so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 GZIP_MAGIC = b"\x1f\x8b"
 
 DECODE_SCHEMA = "reason string, text string"

@@ -32,9 +32,9 @@ def _key(v):
     if isinstance(v, bool):
         return (1, str(int(v)))
     if isinstance(v, float):
-        return (2, f"{v:.6e}")
+        return (2, round(v, 6))
     if isinstance(v, int):
-        return (2, f"{float(v):.6e}")
+        return (2, v)
     if isinstance(v, tuple):
         return (3, tuple(_key(x) for x in v))
     if isinstance(v, (dt.datetime, dt.date)):
