@@ -35,7 +35,7 @@ def lines(text: Column) -> Column:
     parts = F.split(text, "\n", -1)
     n = F.size(parts)
     return F.when(
-        (n > 0) & (F.element_at(parts, -1) == F.lit("")), F.slice(parts, 1, n - 1)
+        (n > 0) & (F.try_element_at(parts, F.lit(-1)) == F.lit("")), F.slice(parts, 1, n - 1)
     ).otherwise(parts)
 
 

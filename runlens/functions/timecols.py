@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,6 +24,11 @@ def hours(n: Column | str | int) -> Column:
     return F.make_dt_interval(F.lit(0), v.cast("int"))
 
 
-def ntz(text: str) -> Column:
-    """A ``timestamp_ntz`` literal from ``yyyy-MM-dd HH:mm:ss`` text."""
-    return F.to_timestamp_ntz(F.lit(text))
+def ntz(value: "str | dt.datetime") -> Column:
+    """A ``timestamp_ntz`` literal from ``yyyy-MM-dd HH:mm:ss`` text or a naive datetime.
+
+    Built from text, so no session or machine time zone can shift it.
+    """
+    if isinstance(value, dt.datetime):
+        value = value.strftime("%Y-%m-%d %H:%M:%S.%f")
+    return F.to_timestamp_ntz(F.lit(value))

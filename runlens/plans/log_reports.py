@@ -84,7 +84,7 @@ def log_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def exception_signature(content) -> "F.Column":
     """Signature of the last exception line: its name plus ``[CODE]`` if given."""
     found = F.regexp_extract_all(content, F.lit(EXCEPTION_LINE), 0)
-    last = F.element_at(found, -1)
+    last = F.try_element_at(found, F.lit(-1))
     name = F.regexp_extract(last, EXCEPTION_NAME, 1)
     code = F.regexp_extract(last, EXCEPTION_CODE, 1)
     sig = F.when(code != "", F.concat_ws(" ", name, code)).otherwise(name)

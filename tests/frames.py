@@ -9,7 +9,7 @@ import math
 import duckdb
 from pyspark.sql import DataFrame, Row
 
-HISTORY = ("applications", "workflow_tasks", "job_runs", "run_polls", "store_objects")
+HISTORY = ("applications", "workflow_tasks", "job_runs", "run_polls", "store_objects", "events")
 
 
 def norm(v):
