@@ -32,3 +32,13 @@ def ntz(value: "str | dt.datetime") -> Column:
     if isinstance(value, dt.datetime):
         value = value.strftime("%Y-%m-%d %H:%M:%S.%f")
     return F.to_timestamp_ntz(F.lit(value))
+
+
+def as_utc_instant(c: Column | str) -> Column:
+    """A ``timestamp_ntz`` read as UTC wall time, as a ``timestamp`` instant.
+
+    Streaming watermarks need ``timestamp``; this conversion is exact and
+    monotone whatever the session time zone is.
+    """
+    micros = F.timestamp_diff("MICROSECOND", ntz("1970-01-01 00:00:00"), col_of(c))
+    return F.timestamp_micros(micros)
