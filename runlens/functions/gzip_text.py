@@ -25,13 +25,16 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Ship this module's code with the UDF so executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 GZIP_MAGIC = b"\x1f\x8b"
 
-DECODE_SCHEMA = "reason string, text string"
+DECODE_SCHEMA = T.StructType(
+    [T.StructField("reason", T.StringType()), T.StructField("text", T.StringType())]
+)
 
 
 def decode_gzip_utf8(body: bytes | None) -> tuple[str | None, str | None]:

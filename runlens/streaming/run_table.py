@@ -25,10 +25,9 @@ SUMMARY_SCHEMA = (
     "last struct<observed_at:timestamp_ntz, poll_id:bigint, state:string>, hash_bucket int"
 )
 
-COMBINE = (
-    F.min("first_terminal").alias("first_terminal"),
-    F.max("last").alias("last"),
-)
+def combine_summaries() -> list:
+    """Aggregates merging summaries of one run: earliest terminal, latest poll."""
+    return [F.min("first_terminal").alias("first_terminal"), F.max("last").alias("last")]
 
 
 def poll_summary(polls: DataFrame) -> DataFrame:
@@ -55,7 +54,7 @@ def status_from_summary(summary: DataFrame) -> DataFrame:
 
 def merge_polls(spark: SparkSession, table: str, polls: DataFrame) -> None:
     """Upsert a batch of polls into the runs summary table."""
-    merge_into(spark, table, poll_summary(polls), RUN_KEYS, COMBINE)
+    merge_into(spark, table, poll_summary(polls), RUN_KEYS, combine_summaries())
 
 
 def read_runs(spark: SparkSession, table: str) -> DataFrame:
