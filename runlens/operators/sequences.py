@@ -77,11 +77,10 @@ def with_previous(
     for c in cols:
         rows = rows.withColumn(f"_lag_{c}", F.lag(F.col(c)).over(w))
 
-    last_in_bucket = (
-        df.select(*keys, *cols)
-        .withColumn(BUCKET, time_bucket(ts, unit))
-        .groupBy(*keys, BUCKET)
-        .agg(F.max_by(F.struct(*cols), F.struct(ts, tiebreak)).alias("_last"))
+    # The windowed rows are already partitioned by (key, bucket), so the
+    # per-bucket summary needs no shuffle and no second pass over the input.
+    last_in_bucket = rows.groupBy(*keys, BUCKET).agg(
+        F.max_by(F.struct(*cols), F.struct(ts, tiebreak)).alias("_last")
     )
     wb = Window.partitionBy(*keys).orderBy(BUCKET)
     before = last_in_bucket.select(
@@ -125,7 +124,7 @@ def running_agg(
         Window.unboundedPreceding, upper
     )
     inner = df.withColumn("_inner", agg(F.col(value)).over(w))
-    totals = df.groupBy(*keys, BUCKET).agg(agg(F.col(value)).alias("_total"))
+    totals = inner.groupBy(*keys, BUCKET).agg(agg(F.col(value)).alias("_total"))
     wb = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, BUCKET, agg("_total").over(wb).alias("_offset"))
     joined = join_on_keys(inner, offsets, [*keys, BUCKET])
