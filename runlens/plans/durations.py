@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runlens.functions.timecols import seconds_between
+from runlens.operators.quantiles import exact_median, lower_median
 from runlens.operators.run_status import distinct_runs, run_status, submitted_run_status
 from runlens.operators.sequences import distinct_in_order, running_agg
 from runlens.sources.tables import read_table
@@ -94,17 +95,16 @@ def duration_anomaly_flags(
     """Runs slower than their job's median plus ``spread`` median absolute deviations.
 
     Only job names with at least ``min_runs`` durations are judged, and a job
-    whose deviation is 0 flags nothing.
+    whose deviation is 0 flags nothing.  Medians are exact but gathered in
+    bounded memory (:mod:`runlens.operators.quantiles`).
     """
     runs = _timed_runs(spark, data_dir, "job_name").where(F.col("duration_s").isNotNull())
     runs = runs.select("job_name", "job_run_id", "duration_s")
-    med = runs.groupBy("job_name").agg(
-        F.count(F.lit(1)).alias("_n"), F.median("duration_s").alias("median_s")
-    ).where(F.col("_n") >= min_runs)
-    with_med = runs.join(med, "job_name")
-    mad = with_med.groupBy("job_name").agg(
-        F.median(F.abs(F.col("duration_s") - F.col("median_s"))).alias("mad_s")
+    med = exact_median(runs, ["job_name"], "duration_s", "median_s").where(F.col("n") >= min_runs)
+    with_med = runs.join(med.select("job_name", "median_s"), "job_name").withColumn(
+        "_dev", F.abs(F.col("duration_s") - F.col("median_s"))
     )
+    mad = exact_median(with_med, ["job_name"], "_dev", "mad_s").select("job_name", "mad_s")
     return (
         with_med.join(mad, "job_name")
         .where(
@@ -142,12 +142,15 @@ def queue_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     started = polls.groupBy("job_run_id").agg(F.min("observed_at").alias("started_at"))
     runs = distinct_runs(job_runs, "application_id", "submitted_at").join(started, "job_run_id")
     delays = runs.select("application_id", seconds_between("submitted_at", "started_at").alias("d"))
-    return delays.groupBy("application_id").agg(
+    stats = delays.groupBy("application_id").agg(
         F.count(F.lit(1)).alias("runs"),
         F.min("d").alias("min_delay_s"),
         F.max("d").alias("max_delay_s"),
         F.avg("d").alias("avg_delay_s"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY d)").alias("median_delay_s"),
+    )
+    median = lower_median(delays, ["application_id"], "d", "median_delay_s").drop("n")
+    return stats.join(median, "application_id").select(
+        "application_id", "runs", "min_delay_s", "max_delay_s", "avg_delay_s", "median_delay_s"
     )
 
 
