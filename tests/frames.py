@@ -9,7 +9,10 @@ import math
 import duckdb
 from pyspark.sql import DataFrame, Row
 
-HISTORY = ("applications", "workflow_tasks", "job_runs", "run_polls", "store_objects", "events")
+HISTORY = (
+    "applications", "workflow_tasks", "job_runs", "run_polls", "store_objects",
+    "events", "orders", "customer", "nation", "documents",
+)
 
 
 def norm(v):
