@@ -41,7 +41,7 @@ def gaps_between(
     merged: DataFrame, keys: Sequence[str], start: str = "start", end: str = "end"
 ) -> DataFrame:
     """Gaps between consecutive merged intervals: ``keys, gap_start, gap_end``."""
-    prev = with_previous(merged, keys, start, end, carry=[end])
+    prev = with_previous(merged, keys, start, end, carry=[end], copies=False)
     return prev.where(F.col(f"prev_{end}").isNotNull()).select(
         *keys, F.col(f"prev_{end}").alias("gap_start"), F.col(start).alias("gap_end")
     )
@@ -94,6 +94,6 @@ def peak_overlap_per_day(
         F.struct((-F.col("_ev.delta")).alias("o"), F.col("_ev.iv").alias("iv")).alias("_tb"),
     )
     group = [*keys, "day"]
-    ordered = distinct_in_order(events, group, "_t", "_tb", unit="hour")
+    ordered = distinct_in_order(events, group, "_t", "_tb", unit="hour", copies=False)
     swept = running_agg(ordered, group, "_t", "_tb", "_delta", "_open", how="sum")
     return swept.groupBy(*group).agg(F.max("_open").cast("long").alias("peak"))

@@ -12,8 +12,9 @@ so the sequence operators here split each key by a time bucket:
 4. the first row of each bucket takes its predecessor from there.
 
 The result equals an unsplit window ordered by ``(ts, tiebreak)``.  Exact
-copies (rows sharing the tie-break id) are removed on the way, since they sit
-next to each other in that order.
+copies (rows sharing the tie-break id) are removed first with a partially
+aggregated de-duplication, so a huge group of copies is collapsed per task
+before it is shuffled.
 """
 
 from __future__ import annotations
@@ -42,17 +43,24 @@ def time_bucket(ts: str, unit: str = "day") -> Column:
 
 
 def distinct_in_order(
-    df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str, unit: str = "day"
+    df: DataFrame,
+    keys: Sequence[str],
+    ts: str,
+    tiebreak: str,
+    unit: str = "day",
+    copies: bool = True,
 ) -> DataFrame:
-    """Drop exact copies (same ``tiebreak`` id) and add the ``_bucket`` column."""
-    w = Window.partitionBy(*keys, BUCKET).orderBy(ts, tiebreak)
-    with_bucket = df.withColumn(BUCKET, time_bucket(ts, unit))
-    prev_id = F.lag(F.col(tiebreak)).over(w)
-    return (
-        with_bucket.withColumn("_prev_id", prev_id)
-        .where(F.col("_prev_id").isNull() | (F.col("_prev_id") != F.col(tiebreak)))
-        .drop("_prev_id")
-    )
+    """Add the ``_bucket`` column; with ``copies``, first drop exact copies
+    (rows sharing key, ``ts`` and the ``tiebreak`` id).
+
+    Copies are dropped by an aggregate whose map-side partial step collapses
+    them before any shuffle, so even a group of copies holding a large share
+    of all rows never lands whole in one task.  Pass ``copies=False`` when
+    the rows are known to be distinct.
+    """
+    if copies:
+        df = df.dropDuplicates([*keys, ts, tiebreak])
+    return df.withColumn(BUCKET, time_bucket(ts, unit))
 
 
 def with_previous(
@@ -62,6 +70,7 @@ def with_previous(
     tiebreak: str,
     carry: Sequence[str] = (),
     unit: str = "day",
+    copies: bool = True,
 ) -> DataFrame:
     """Add ``prev_<c>`` for ``ts``, ``tiebreak`` and every ``carry`` column:
     the value on the previous distinct row of the same key, ordered by
@@ -72,7 +81,7 @@ def with_previous(
     """
     keys = list(keys)
     cols = list(dict.fromkeys([ts, tiebreak, *carry]))
-    rows = distinct_in_order(df, keys, ts, tiebreak, unit)
+    rows = distinct_in_order(df, keys, ts, tiebreak, unit, copies)
     w = Window.partitionBy(*keys, BUCKET).orderBy(ts, tiebreak)
     for c in cols:
         rows = rows.withColumn(f"_lag_{c}", F.lag(F.col(c)).over(w))

@@ -165,7 +165,7 @@ def consecutive_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame
     rows = runs.select(
         "job_name", "job_run_id", "submitted_at", F.col("success").cast("int").alias("_ok")
     )
-    ordered = distinct_in_order(rows, ["job_name"], "submitted_at", "job_run_id")
+    ordered = distinct_in_order(rows, ["job_name"], "submitted_at", "job_run_id", copies=False)
     labelled = running_agg(ordered, ["job_name"], "submitted_at", "job_run_id", "_ok", "_oks")
     streaks = (
         labelled.where(F.col("_ok") == 0)

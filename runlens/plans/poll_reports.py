@@ -1,7 +1,7 @@
 """Reports over the state-poll log: cadence, sessions, transitions, lateness.
 
 Per-run sequences use :mod:`runlens.operators.sequences`, which splits each
-run by day so the long-running streaming run (a large share of all polls)
+run by hour so the long-running streaming run (a large share of all polls)
 is processed by many tasks instead of one.
 """
 
@@ -23,7 +23,7 @@ RUN = ["application_id", "job_run_id"]
 def poll_interval_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps between consecutive distinct polls of each run (runs with 2+ polls)."""
     polls = read_table(spark, data_dir, "run_polls").select(*RUN, "observed_at", "poll_id")
-    seq = with_previous(polls, RUN, "observed_at", "poll_id")
+    seq = with_previous(polls, RUN, "observed_at", "poll_id", unit="hour")
     gaps = seq.where(F.col("prev_poll_id").isNotNull()).select(
         *RUN, seconds_between("prev_observed_at", "observed_at").alias("gap")
     )
@@ -38,7 +38,7 @@ def poll_interval_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def poll_sessions(spark: SparkSession, data_dir: str, silence_s: float = 300.0) -> DataFrame:
     """Split each run's polls into sessions separated by silences over ``silence_s``."""
     polls = read_table(spark, data_dir, "run_polls").select(*RUN, "observed_at", "poll_id")
-    seq = with_previous(polls, RUN, "observed_at", "poll_id")
+    seq = with_previous(polls, RUN, "observed_at", "poll_id", unit="hour")
     starts = seq.withColumn(
         "_start",
         F.when(
@@ -59,7 +59,7 @@ def _state_changes(polls: DataFrame) -> DataFrame:
     """Distinct polls with a state, keeping only those whose state differs
     from the previous such poll of the run (the first poll always stays)."""
     stated = polls.where(F.col("state").isNotNull()).select(*RUN, "observed_at", "poll_id", "state")
-    seq = with_previous(stated, RUN, "observed_at", "poll_id", carry=["state"])
+    seq = with_previous(stated, RUN, "observed_at", "poll_id", carry=["state"], unit="hour")
     return seq.where(F.col("prev_poll_id").isNull() | (F.col("prev_state") != F.col("state")))
 
 

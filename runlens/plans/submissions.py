@@ -84,7 +84,7 @@ def executor_resource_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def conf_drift_per_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs whose option string differs from the previous submission of the same job."""
     runs = _runs(spark, data_dir, "job_name", "submitted_at", "spark_conf")
-    seq = with_previous(runs, ["job_name"], "submitted_at", "job_run_id", carry=["spark_conf"])
+    seq = with_previous(runs, ["job_name"], "submitted_at", "job_run_id", carry=["spark_conf"], copies=False)
     return seq.where(
         F.col("prev_job_run_id").isNotNull() & ~F.col("prev_spark_conf").eqNullSafe(F.col("spark_conf"))
     ).select(
