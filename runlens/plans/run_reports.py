@@ -120,8 +120,10 @@ def runs_without_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = read_table(spark, data_dir, "job_runs").select(
         "job_run_id", "application_id", "job_name", "submitted_at"
     ).dropDuplicates(["job_run_id"])
-    polls = read_table(spark, data_dir, "run_polls").select("job_run_id")
-    return runs.join(polls, "job_run_id", "left_anti")
+    # One row per observed run before the join: the partial aggregate folds a
+    # run with very many polls into one row per task.
+    observed = read_table(spark, data_dir, "run_polls").select("job_run_id").distinct()
+    return runs.join(observed, "job_run_id", "left_anti")
 
 
 def polls_without_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,16 +132,14 @@ def polls_without_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     polls = read_table(spark, data_dir, "run_polls").select(
         "job_run_id", "poll_id", "observed_at", "application_id"
     )
-    return (
-        polls.join(runs, "job_run_id", "left_anti")
-        .groupBy("job_run_id")
-        .agg(
-            F.count_distinct("poll_id").alias("polls"),
-            F.min("observed_at").alias("first_observed_at"),
-            F.max("observed_at").alias("last_observed_at"),
-            F.array_sort(F.collect_set("application_id")).alias("application_ids"),
-        )
+    # Summarise per run first (partial aggregates), then keep unknown runs.
+    per_run = polls.groupBy("job_run_id").agg(
+        F.count_distinct("poll_id").alias("polls"),
+        F.min("observed_at").alias("first_observed_at"),
+        F.max("observed_at").alias("last_observed_at"),
+        F.array_sort(F.collect_set("application_id")).alias("application_ids"),
     )
+    return per_run.join(runs.distinct(), "job_run_id", "left_anti")
 
 
 def stuck_runs(
