@@ -1,0 +1,62 @@
+"""A mergeable frequent-items summary (Misra-Gries) for one-pass heavy hitters.
+
+Each task folds its rows, one Arrow batch at a time, into at most ``k``
+counters: the batch's exact counts are added, and whenever more than ``k``
+items remain, the ``(k+1)``-th largest count is subtracted from all of them
+and non-positive ones are dropped.  A task's counter for an item is then
+at most ``n_task / (k + 1)`` below its true count.  Summing the task
+summaries gives counts at most ``N / (k + 1)`` below the truth, so adding
+that bound yields an estimate between the true count and the true count
+plus ``N / (k + 1)``; every item more frequent than ``N / (k + 1)`` is kept
+by at least one task.  Only the summaries (``k`` rows per task) are shuffled.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from runlens.session import ensure_checkpoint_dir
+
+# Ship this module's code with the tasks so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+SUMMARY_SCHEMA = "item string, count long, rows long"
+
+
+def _fold(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
+    summary = pd.Series(dtype="int64")
+    rows = 0
+    for batch in batches:
+        items = batch["item"].dropna()
+        rows += len(items)
+        summary = summary.add(items.value_counts(), fill_value=0)
+        if len(summary) > k:
+            cut = summary.nlargest(k + 1).iloc[-1]
+            summary = summary[summary > cut] - cut
+    out = pd.DataFrame({"item": summary.index.astype(str), "count": summary.values.astype("int64")})
+    out["rows"] = 0
+    yield pd.concat([out, pd.DataFrame({"item": [None], "count": [0], "rows": [rows]})], ignore_index=True)
+
+
+def frequent_items(items: DataFrame, column: str, k: int = 1000) -> DataFrame:
+    """``item, count_estimate`` for every item a task summary kept.
+
+    ``true count <= count_estimate <= true count + N / (k + 1)`` where ``N`` is
+    the number of non-null values of ``column``.  The task summaries are
+    checkpointed so the single pass over the input also yields ``N``.
+    """
+    ensure_checkpoint_dir(items.sparkSession)
+    summaries = (
+        items.select(F.col(column).cast("string").alias("item"))
+        .mapInPandas(lambda it: _fold(it, k), SUMMARY_SCHEMA)
+        .checkpoint()
+    )
+    total = summaries.agg(F.sum("rows")).first()[0] or 0
+    merged = summaries.where(F.col("item").isNotNull()).groupBy("item").agg(F.sum("count").alias("c"))
+    return merged.select("item", (F.col("c") + F.lit(total // (k + 1))).cast("long").alias("count_estimate"))

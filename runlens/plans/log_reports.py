@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runlens.functions.sketches import frequent_items
 from runlens.functions.states import FAILED
 from runlens.functions.text import lines, tail_lines, words
 from runlens.operators.logs import fetch_logs, log_locations
@@ -111,17 +112,22 @@ def log_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_top_error_signatures(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    """The ``k`` most frequent error lines of driver stderr logs.
+def approx_top_error_signatures(
+    spark: SparkSession, data_dir: str, k: int = 20, counters: int = 1000
+) -> DataFrame:
+    """The ``k`` most frequent error lines of driver stderr logs, in one pass.
 
-    Counting is exact (a partial aggregate per task, then a top-k), which
-    meets any heavy-hitter error bound.
+    Each task keeps a bounded frequent-items summary of its error lines
+    (:mod:`runlens.functions.sketches`); only those summaries are shuffled.
+    Every estimate lies between the true count and the true count plus
+    ``1 / (counters + 1)`` of all error lines, and every line above that share
+    is found.
     """
     logs = readable_driver_logs(_objects(spark, data_dir)).where(F.col("log_type") == "stderr")
     err = logs.select(F.explode(lines(F.col("content"))).alias("line")).where(
         F.col("line").rlike(ERROR_LINE)
     )
-    counts = err.groupBy("line").agg(F.count(F.lit(1)).alias("count_estimate"))
+    counts = frequent_items(err, "line", counters).withColumnRenamed("item", "line")
     return counts.orderBy(F.col("count_estimate").desc(), F.col("line")).limit(k)
 
 
