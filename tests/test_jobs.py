@@ -170,3 +170,28 @@ def test_approx_duration_quantiles_ranks(spark, sf001):
             exact_rank = math.ceil(q * len(values))
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(k - exact_rank) for k in ranks) <= max(1, 0.01 * len(values))
+
+
+def printer(value):
+    """The printer's cell in plain Python: NULL, escapes, then a 20-unit cut."""
+    if value is None:
+        return "NULL"
+    for ch, letter in (("\n", "n"), ("\t", "t"), ("\r", "r"), ("\f", "f"), ("\b", "b"), ("\x0b", "v"), ("\x07", "a")):
+        value = value.replace(ch, "\\" + letter)
+    units = value.encode("utf-16-be")
+    if len(units) // 2 <= 20:
+        return value
+    return units[:34].decode("utf-16-be", errors="replace") + "..."
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_preview_matches_printer_rules(spark, dataset):
+    from tests.conftest import DATA_ROOT
+
+    data_dir = f"{DATA_ROOT}/{dataset}"
+    rows = sorted(
+        pq.read_table(f"{data_dir}/job_runs.parquet").to_pylist(), key=lambda r: (r["submitted_at"], r["job_run_id"])
+    )[:20]
+    got = [tuple(r) for r in submission_jobs.preview_job_runs(spark, data_dir).collect()]
+    exp = [(i + 1, printer(r["job_run_id"]), printer(r["job_name"]), printer(r["sql_text"])) for i, r in enumerate(rows)]
+    assert got == exp

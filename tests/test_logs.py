@@ -9,6 +9,12 @@ import pytest
 from runlens.functions.gzip_text import decode_gzip_utf8
 from runlens.plans import log_reports
 from tests import logs_reference as ref
+from tests.conftest import DATA_ROOT
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def logdata(request):
+    return f"{DATA_ROOT}/{request.param}"
 
 
 def test_decoder_cases():
@@ -24,16 +30,16 @@ def test_decoder_cases():
     assert decode_gzip_utf8(good + gzip.compress(b"more")) == (None, text + "more")
 
 
-def test_driver_log_ingest(spark, sf001):
-    got = {(r.bucket, r.object_key): r.content for r in log_reports.driver_log_ingest(spark, sf001).collect()}
-    exp = {(o["bucket"], o["object_key"]): o["content"] for o in ref.driver_logs(sf001) if o["content"] is not None}
+def test_driver_log_ingest(spark, logdata):
+    got = {(r.bucket, r.object_key): r.content for r in log_reports.driver_log_ingest(spark, logdata).collect()}
+    exp = {(o["bucket"], o["object_key"]): o["content"] for o in ref.driver_logs(logdata) if o["content"] is not None}
     assert got == exp
 
 
-def test_corrupt_log_objects(spark, sf001):
-    got = {(r.object_key, r.version_id): r.reason for r in log_reports.corrupt_log_objects(spark, sf001).collect()}
+def test_corrupt_log_objects(spark, logdata):
+    got = {(r.object_key, r.version_id): r.reason for r in log_reports.corrupt_log_objects(spark, logdata).collect()}
     exp = {}
-    for o in ref.objects(sf001):
+    for o in ref.objects(logdata):
         if o["object_key"].endswith(".gz"):
             reason, _ = ref.decode(o["body"])
             if reason:
@@ -45,11 +51,11 @@ def readable(data_dir):
     return [o for o in ref.driver_logs(data_dir) if o["reason"] is None]
 
 
-def test_log_level_counts(spark, sf001):
-    got = {(r.job_run_id, r.log_type, r.level): r.lines for r in log_reports.log_level_counts(spark, sf001).collect()}
+def test_log_level_counts(spark, logdata):
+    got = {(r.job_run_id, r.log_type, r.level): r.lines for r in log_reports.log_level_counts(spark, logdata).collect()}
     pat = re.compile(r"^\d\d/\d\d/\d\d \d\d:\d\d:\d\d (INFO|WARN|ERROR|DEBUG|TRACE) ")
     exp = collections.Counter()
-    for o in readable(sf001):
+    for o in readable(logdata):
         for line in o["content"].split("\n"):
             m = pat.match(line)
             if m:
@@ -57,20 +63,20 @@ def test_log_level_counts(spark, sf001):
     assert got == dict(exp)
 
 
-def test_log_word_count(spark, sf001):
-    got = {r.word: r.n for r in log_reports.log_word_count(spark, sf001).collect()}
+def test_log_word_count(spark, logdata):
+    got = {r.word: r.n for r in log_reports.log_word_count(spark, logdata).collect()}
     exp = collections.Counter()
-    for o in readable(sf001):
+    for o in readable(logdata):
         exp.update(w for w in re.split(r"[ \t\n\r\f]+", o["content"]) if w)
     assert got == dict(exp)
 
 
-def test_log_error_signatures(spark, sf001):
-    got = {r.signature: r.runs for r in log_reports.log_error_signatures(spark, sf001).collect()}
-    status = ref.run_status(sf001)
+def test_log_error_signatures(spark, logdata):
+    got = {r.signature: r.runs for r in log_reports.log_error_signatures(spark, logdata).collect()}
+    status = ref.run_status(logdata)
     line = re.compile(r"^([A-Za-z_][A-Za-z0-9_.]*(?:Exception|Error))(?:: (.*))?$")
     exp = collections.Counter()
-    for o in readable(sf001):
+    for o in readable(logdata):
         if o["log_type"] != "stderr" or status.get((o["application_id"], o["job_run_id"])) != "FAILED":
             continue
         sig = "unknown"
@@ -88,33 +94,33 @@ def failed_runs(data_dir):
     return {k: r for k, r in ref.job_runs(data_dir).items() if status.get((k,), "PENDING") == "FAILED"}
 
 
-def test_failed_run_log_report(spark, sf001):
-    got = {(r.job_run_id, r.log_order): (r.log_type, r.content) for r in log_reports.failed_run_log_report(spark, sf001).collect()}
-    fetched = ref.fetch(sf001)
+def test_failed_run_log_report(spark, logdata):
+    got = {(r.job_run_id, r.log_order): (r.log_type, r.content) for r in log_reports.failed_run_log_report(spark, logdata).collect()}
+    fetched = ref.fetch(logdata)
     exp = {}
-    for run_id, run in failed_runs(sf001).items():
+    for run_id, run in failed_runs(logdata).items():
         for order, kind in enumerate(("stderr", "stdout")):
             reason, text = fetched.get(ref.stderr_address(run) + f"{kind}.gz", ("missing", None))
             exp[(run_id, order)] = (kind, text if reason is None else "")
     assert got == exp
 
 
-def test_failed_runs_without_logs(spark, sf001):
-    got = {r.job_run_id: r.reason for r in log_reports.failed_runs_without_logs(spark, sf001).collect()}
-    fetched = ref.fetch(sf001)
+def test_failed_runs_without_logs(spark, logdata):
+    got = {r.job_run_id: r.reason for r in log_reports.failed_runs_without_logs(spark, logdata).collect()}
+    fetched = ref.fetch(logdata)
     exp = {}
-    for run_id, run in failed_runs(sf001).items():
+    for run_id, run in failed_runs(logdata).items():
         reason, _ = fetched.get(ref.stderr_address(run) + "stderr.gz", ("missing", None))
         if reason:
             exp[run_id] = reason if reason in ("missing", "not_utf8") else "corrupt"
     assert got == exp and "missing" in exp.values()
 
 
-def test_failed_batch_log_report(spark, sf001):
-    got = {r.job_run_id: r.tail for r in log_reports.failed_batch_log_report(spark, sf001).collect()}
-    fetched = ref.fetch(sf001)
+def test_failed_batch_log_report(spark, logdata):
+    got = {r.job_run_id: r.tail for r in log_reports.failed_batch_log_report(spark, logdata).collect()}
+    fetched = ref.fetch(logdata)
     exp = {}
-    for run_id, run in failed_runs(sf001).items():
+    for run_id, run in failed_runs(logdata).items():
         if run["batch_id"] is None:
             continue
         reason, text = fetched.get(ref.stderr_address(run) + "stderr.gz", ("missing", None))
@@ -125,11 +131,11 @@ def test_failed_batch_log_report(spark, sf001):
     assert got == exp
 
 
-def test_approx_top_error_signatures(spark, sf001):
-    got = [(r.line, r.count_estimate) for r in log_reports.approx_top_error_signatures(spark, sf001).collect()]
+def test_approx_top_error_signatures(spark, logdata):
+    got = [(r.line, r.count_estimate) for r in log_reports.approx_top_error_signatures(spark, logdata).collect()]
     pat = re.compile(r" ERROR |[A-Za-z_][A-Za-z0-9_.]*(?:Exception|Error): ")
     counts = collections.Counter()
-    for o in readable(sf001):
+    for o in readable(logdata):
         if o["log_type"] == "stderr":
             counts.update(l for l in o["content"].split("\n") if pat.search(l))
     total = sum(counts.values())
