@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from runlens.functions.conf import settings
 from runlens.functions.states import FAILED
 from runlens.operators.run_status import run_status, submitted_run_status
-from runlens.plans.log_reports import EXCEPTION_LINE, exception_signature
+from runlens.plans.log_reports import exception_signature
 from runlens.session import new_job_dir
 from runlens.sources.objects import readable_driver_logs
 from runlens.sources.tables import read_table

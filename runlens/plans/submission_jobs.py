@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlens.functions.timecols import ntz
-from runlens.operators.sampling import limit_rows, preview
+from runlens.operators.sampling import preview
 from runlens.operators.slices import grid_slices, time_slice, validate_slice
 from runlens.operators.sql import run_job, run_script, run_sql, submit
 from runlens.operators.wordcount import read_text_folder, word_count

@@ -3,7 +3,6 @@
 import collections
 import re
 
-from pyspark.sql import functions as F
 
 from runlens.plans import log_templates, models
 from tests import logs_reference as ref

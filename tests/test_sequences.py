@@ -7,7 +7,6 @@ and include a null key and exact copies, as the poll log does.
 import datetime as dt
 import random
 
-from pyspark.sql import functions as F
 
 from runlens.operators.intervals import gaps_between, merge_intervals, peak_overlap_per_day
 from runlens.operators.sequences import running_agg, with_previous
