@@ -14,7 +14,7 @@ from runlens.operators.sql import FAILED, SUCCESS, literal_query, run_job, run_s
 from runlens.operators.wordcount import word_count
 from runlens.operators.writes import write_table
 from runlens.plans import durations, run_reports, submission_jobs
-from tests import logs_reference as ref
+from tests import plain_logs as ref
 
 
 def test_sql_text_reaches_spark_unchanged(spark):

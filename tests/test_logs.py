@@ -8,7 +8,7 @@ import pytest
 
 from runlens.functions.gzip_text import decode_gzip_utf8
 from runlens.plans import log_reports
-from tests import logs_reference as ref
+from tests import plain_logs as ref
 from tests.conftest import DATA_ROOT
 
 

@@ -5,7 +5,7 @@ import re
 
 
 from runlens.plans import log_templates, models
-from tests import logs_reference as ref
+from tests import plain_logs as ref
 
 
 def test_failure_risk_learns_a_pattern(spark):
