@@ -15,12 +15,16 @@ from runlens.functions.states import CANCELLED_STATES, FAILED, SUCCESS
 from runlens.functions.timecols import hours, seconds_between
 from runlens.operators.intervals import gaps_between, merge_intervals
 from runlens.operators.run_status import submitted_run_status
+from runlens.session import ensure_checkpoint_dir
 from runlens.sources.tables import read_table
 
 FAILED_TASK_STATES = (FAILED, *CANCELLED_STATES)
 
 
 def _batch_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scheduled runs with status, materialised once: the verdict reads them
+    three times (names, per-task flags, expected tasks)."""
+    ensure_checkpoint_dir(spark)
     runs = submitted_run_status(
         read_table(spark, data_dir, "job_runs"),
         read_table(spark, data_dir, "run_polls"),
@@ -30,7 +34,7 @@ def _batch_runs(spark: SparkSession, data_dir: str) -> DataFrame:
         "task_name",
         "schedule_time",
     )
-    return runs.where(F.col("batch_id").isNotNull())
+    return runs.where(F.col("batch_id").isNotNull()).checkpoint()
 
 
 def batch_verdicts(batch_runs: DataFrame, workflow_tasks: DataFrame) -> DataFrame:
@@ -134,10 +138,15 @@ def slice_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         & F.col("offset_hour").isNotNull()
         & (F.col("status") == SUCCESS)
     )
-    covered = runs.select(
-        "workflow_id",
-        (F.col("schedule_time") - hours("offset_hour")).alias("start"),
-        F.col("schedule_time").alias("end"),
-    ).where(F.col("start") < F.col("end"))
+    ensure_checkpoint_dir(spark)
+    covered = (
+        runs.select(
+            "workflow_id",
+            (F.col("schedule_time") - hours("offset_hour")).alias("start"),
+            F.col("schedule_time").alias("end"),
+        )
+        .where(F.col("start") < F.col("end"))
+        .checkpoint()
+    )
     gaps = gaps_between(merge_intervals(covered, ["workflow_id"]), ["workflow_id"])
     return gaps.withColumn("hours", seconds_between("gap_start", "gap_end") / F.lit(3600.0))

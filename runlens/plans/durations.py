@@ -14,6 +14,7 @@ from runlens.functions.timecols import seconds_between
 from runlens.operators.quantiles import exact_median, lower_median
 from runlens.operators.run_status import distinct_runs, run_status, submitted_run_status
 from runlens.operators.sequences import distinct_in_order, running_agg
+from runlens.session import ensure_checkpoint_dir
 from runlens.sources.tables import read_table
 
 # Origin of the day axis of the duration trend fit.
@@ -98,8 +99,15 @@ def duration_anomaly_flags(
     whose deviation is 0 flags nothing.  Medians are exact but gathered in
     bounded memory (:mod:`runlens.operators.quantiles`).
     """
-    runs = _timed_runs(spark, data_dir, "job_name").where(F.col("duration_s").isNotNull())
-    runs = runs.select("job_name", "job_run_id", "duration_s")
+    ensure_checkpoint_dir(spark)
+    # One row per finished run, reused by both median passes: materialise it
+    # once instead of resolving run status from the poll log again per branch.
+    runs = (
+        _timed_runs(spark, data_dir, "job_name")
+        .where(F.col("duration_s").isNotNull())
+        .select("job_name", "job_run_id", "duration_s")
+        .checkpoint()
+    )
     med = exact_median(runs, ["job_name"], "duration_s", "median_s").where(F.col("n") >= min_runs)
     with_med = runs.join(med.select("job_name", "median_s"), "job_name").withColumn(
         "_dev", F.abs(F.col("duration_s") - F.col("median_s"))
@@ -141,7 +149,10 @@ def queue_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     polls = read_table(spark, data_dir, "run_polls").where(F.col("state") == "RUNNING")
     started = polls.groupBy("job_run_id").agg(F.min("observed_at").alias("started_at"))
     runs = distinct_runs(job_runs, "application_id", "submitted_at").join(started, "job_run_id")
-    delays = runs.select("application_id", seconds_between("submitted_at", "started_at").alias("d"))
+    ensure_checkpoint_dir(spark)
+    delays = runs.select(
+        "application_id", seconds_between("submitted_at", "started_at").alias("d")
+    ).checkpoint()
     stats = delays.groupBy("application_id").agg(
         F.count(F.lit(1)).alias("runs"),
         F.min("d").alias("min_delay_s"),
@@ -161,10 +172,11 @@ def consecutive_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame
     of successes so far (a bucketed running sum) labels each streak, so the
     streaks are plain groups and no job name is processed in one task.
     """
+    ensure_checkpoint_dir(spark)
     runs = _timed_runs(spark, data_dir, "job_name").where(F.col("is_terminal"))
     rows = runs.select(
         "job_name", "job_run_id", "submitted_at", F.col("success").cast("int").alias("_ok")
-    )
+    ).checkpoint()
     ordered = distinct_in_order(rows, ["job_name"], "submitted_at", "job_run_id", copies=False)
     labelled = running_agg(ordered, ["job_name"], "submitted_at", "job_run_id", "_ok", "_oks")
     streaks = (
