@@ -163,6 +163,9 @@ def log_location_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _failed_runs(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Failed submitted runs, materialised once: their log addresses are used
+    both to pick objects and to attach the decoded text."""
+    ensure_checkpoint_dir(spark)
     runs = submitted_run_status(
         read_table(spark, data_dir, "job_runs"),
         read_table(spark, data_dir, "run_polls"),
@@ -170,7 +173,7 @@ def _failed_runs(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame
         "log_uri",
         *columns,
     )
-    return runs.where(F.col("status") == FAILED)
+    return runs.where(F.col("status") == FAILED).checkpoint()
 
 
 def failed_run_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
