@@ -1,5 +1,6 @@
 """Incremental driver-log ingest: each run takes objects modified after the
-previous run's high-water mark and upserts them into the logs table.
+previous run's high-water mark, upserts them into the logs table and
+appends the unreadable ones to a quarantine table with the reason.
 
 The table keeps, per ``(bucket, object_key)``, the version with the latest
 ``(last_modified, version_id)`` together with its decoded text and decode
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlens.functions.timecols import ntz
+from runlens.session import ensure_checkpoint_dir
 from runlens.sources.objects import decoded, latest_versions, with_driver_log_key
 from runlens.streaming.tables import merge_into, read_existing, read_mark, write_mark
 
@@ -22,6 +24,7 @@ LOG_KEYS = ("bucket", "object_key")
 def ingest_new_driver_logs(spark: SparkSession, objects: DataFrame, root: str) -> int:
     """One ingest run over the object inventory ``objects``; returns the
     number of new object versions taken."""
+    ensure_checkpoint_dir(spark)
     mark_path = f"{root}/_mark"
     mark = read_mark(spark, mark_path).get("last_modified")
     logs = with_driver_log_key(objects)
@@ -30,7 +33,7 @@ def ingest_new_driver_logs(spark: SparkSession, objects: DataFrame, root: str) -
     top = logs.agg(F.count(F.lit(1)).alias("n"), F.max("last_modified").alias("hi")).first()
     if not top["n"]:
         return 0
-    newest = decoded(latest_versions(logs))
+    newest = decoded(latest_versions(logs)).checkpoint()
     delta = newest.select(
         "bucket",
         "object_key",
@@ -46,7 +49,19 @@ def ingest_new_driver_logs(spark: SparkSession, objects: DataFrame, root: str) -
         LOG_KEYS,
         [F.max_by("latest", F.struct("latest.last_modified", "latest.version_id")).alias("latest")],
     )
-    write_mark(spark, mark_path, {"last_modified": top["hi"].strftime("%Y-%m-%d %H:%M:%S.%f")})
+    run_mark = top["hi"].strftime("%Y-%m-%d %H:%M:%S.%f")
+    # This run's unreadable versions, in a partition named by its mark: a
+    # replayed run rewrites the same partition.
+    (
+        newest.where(F.col("reason").isNotNull())
+        .select("bucket", "object_key", "version_id", "last_modified", "reason")
+        .withColumn("ingest_mark", F.lit(run_mark))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("ingest_mark")
+        .parquet(f"{root}/quarantine")
+    )
+    write_mark(spark, mark_path, {"last_modified": run_mark})
     return int(top["n"])
 
 
@@ -94,13 +109,12 @@ def read_logs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Latest versions that could not be read, with the reason."""
-    stored = read_existing(spark, f"{root}/logs")
-    if stored is None:
-        return spark.createDataFrame([], "bucket string, object_key string, version_id string, reason string")
-    return stored.where(F.col("latest.reason").isNotNull()).select(
-        "bucket",
-        "object_key",
-        F.col("latest.version_id").alias("version_id"),
-        F.col("latest.reason").alias("reason"),
+    """Every object version an ingest run could not read, with the reason."""
+    schema = (
+        "bucket string, object_key string, version_id string, last_modified timestamp_ntz, "
+        "reason string, ingest_mark string"
     )
+    stored = read_existing(spark, f"{root}/quarantine", schema)
+    if stored is None:
+        return spark.createDataFrame([], schema)
+    return stored
