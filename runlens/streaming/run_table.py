@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from runlens.functions.states import INITIAL_STATE, SUCCESS, is_terminal
 from runlens.functions.timecols import ntz
 from runlens.operators.run_status import RUN_KEYS
-from runlens.streaming.tables import merge_into, read_existing, read_mark, write_mark
+from runlens.streaming.tables import DEFAULT_BUCKETS, merge_into, read_existing, read_mark, write_mark
 
 SUMMARY_SCHEMA = (
     "application_id string, job_run_id string, "
@@ -52,9 +52,16 @@ def status_from_summary(summary: DataFrame) -> DataFrame:
     )
 
 
-def merge_polls(spark: SparkSession, table: str, polls: DataFrame) -> None:
-    """Upsert a batch of polls into the runs summary table."""
-    merge_into(spark, table, poll_summary(polls), RUN_KEYS, combine_summaries())
+def merge_polls(
+    spark: SparkSession, table: str, polls: DataFrame, buckets: int = DEFAULT_BUCKETS
+) -> None:
+    """Upsert a batch of polls into the runs summary table.
+
+    ``buckets`` (hash partitions of the table) should grow with the number of
+    runs, so that one bucket stays a comfortable file and task.  Keep it
+    fixed for the life of a table.
+    """
+    merge_into(spark, table, poll_summary(polls), RUN_KEYS, combine_summaries(), buckets)
 
 
 def read_runs(spark: SparkSession, table: str) -> DataFrame:
@@ -68,7 +75,11 @@ def read_runs(spark: SparkSession, table: str) -> DataFrame:
 
 
 def upsert_increments(
-    spark: SparkSession, polls: DataFrame, root: str, increment_hours: int = 24
+    spark: SparkSession,
+    polls: DataFrame,
+    root: str,
+    increment_hours: int = 24,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Merge ``polls`` into the runs table under ``root`` one increment of
     ``ingested_at`` at a time, resuming after the recorded high-water mark.
@@ -87,14 +98,18 @@ def upsert_increments(
         while start <= span["hi"]:
             end = start + step
             batch = pending.where((F.col("ingested_at") >= ntz(start)) & (F.col("ingested_at") < ntz(end)))
-            merge_polls(spark, table, batch)
+            merge_polls(spark, table, batch, buckets)
             write_mark(spark, mark_path, {"ingested_before": end.strftime("%Y-%m-%d %H:%M:%S")})
             start = end
     return read_runs(spark, table)
 
 
 def status_stream(
-    spark: SparkSession, landing: str, root: str, files_per_batch: int = 10
+    spark: SparkSession,
+    landing: str,
+    root: str,
+    files_per_batch: int = 10,
+    buckets: int = DEFAULT_BUCKETS,
 ):
     """Start a stream over poll files landing in ``landing`` that keeps the
     runs table under ``root`` current; returns the StreamingQuery.
@@ -111,7 +126,7 @@ def status_stream(
         .parquet(landing)
     )
     return (
-        stream.writeStream.foreachBatch(lambda df, _bid: merge_polls(spark, table, df))
+        stream.writeStream.foreachBatch(lambda df, _bid: merge_polls(spark, table, df, buckets))
         .option("checkpointLocation", f"{root}/_stream")
         .trigger(availableNow=True)
         .start()
