@@ -18,6 +18,9 @@ Sub-packages:
 ``operators``  reusable DataFrame operators (run status, sequences, ...)
 ``plans``      named jobs: one function of ``(spark, data_dir)`` each
 ``streaming``  Structured Streaming and incremental jobs
+
+``runlens.jobs.all_jobs()`` lists the named jobs; ``python -m runlens`` runs
+them from the command line.
 """
 
 __version__ = "0.1.0"
