@@ -33,6 +33,7 @@ def _batch_runs(spark: SparkSession, data_dir: str) -> DataFrame:
         "task_seq",
         "task_name",
         "schedule_time",
+        "submitted_at",
     )
     return runs.where(F.col("batch_id").isNotNull()).checkpoint()
 
@@ -150,3 +151,32 @@ def slice_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     gaps = gaps_between(merge_intervals(covered, ["workflow_id"]), ["workflow_id"])
     return gaps.withColumn("hours", seconds_between("gap_start", "gap_end") / F.lit(3600.0))
+
+
+def run_retry_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scheduled slots re-run in several batches, and which try succeeded.
+
+    A slot is a workflow and schedule time; its batches are ordered by their
+    first submission (then batch id).  One row per slot with a schedule
+    time: ``batches`` in that order, ``tries`` (their number),
+    ``succeeded`` (some batch succeeded) and ``first_success_try`` (1-based
+    position of the first successful batch, null if none).
+    """
+    runs = _batch_runs(spark, data_dir)
+    verdicts = batch_verdicts(runs, read_table(spark, data_dir, "workflow_tasks"))
+    started = runs.groupBy("batch_id").agg(F.min("submitted_at").alias("first_submitted_at"))
+    slots = (
+        verdicts.where(F.col("workflow_id").isNotNull() & F.col("schedule_time").isNotNull())
+        .join(started, "batch_id")
+        .groupBy("workflow_id", "schedule_time")
+        .agg(F.array_sort(F.collect_list(F.struct("first_submitted_at", "batch_id", "success"))).alias("_b"))
+    )
+    position = F.array_position(F.transform("_b", lambda b: b["success"]), True)
+    return slots.select(
+        "workflow_id",
+        "schedule_time",
+        F.transform("_b", lambda b: b["batch_id"]).alias("batches"),
+        F.size("_b").cast("long").alias("tries"),
+        F.exists("_b", lambda b: b["success"]).alias("succeeded"),
+        F.when(position > 0, position.cast("int")).alias("first_success_try"),
+    )
