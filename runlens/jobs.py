@@ -41,7 +41,7 @@ _MODULES = (
 _NOT_JOBS = {"resolve_runs", "batch_verdicts", "classify_states", "validation_reasons", "sql_fingerprint",
              "exception_signature", "workflow_task_batches", "orders_by_segment", "wordcount_job",
              "train_failure_risk", "submission_tokens", "held_out", "failure_cause", "mine_templates", "mask",
-             "table_references"}
+             "table_references", "staged_sql"}
 
 
 def all_jobs() -> dict[str, Job]:

@@ -9,7 +9,7 @@ from runlens.functions.conf import CONF, memory_mib, settings
 from runlens.operators.run_status import distinct_runs, submitted_run_status
 from runlens.operators.sequences import with_previous
 from runlens.session import new_job_dir
-from runlens.sources.objects import object_uri
+from runlens.sources.objects import latest_versions, object_uri
 from runlens.sources.tables import read_table
 
 SPARK_APP_TYPE = "Spark"
@@ -215,3 +215,36 @@ def default_application_pick(spark: SparkSession, data_dir: str) -> DataFrame:
     if pick.isEmpty():
         raise LookupError("no Spark application in the listing")
     return pick
+
+
+# The generated driver script wraps the statement as spark.sql("...") with
+# each double quote escaped as \" and everything else kept as is.
+EMBEDDED_SQL = '(?s)spark\\.sql\\("(.*)"\\)\\s*\\ndf\\.show\\(\\)'
+
+
+def staged_sql(body) -> "F.Column":
+    """The SQL a staged driver script runs, recovered from its bytes (null if
+    the bytes are not UTF-8 or hold no ``spark.sql("...")`` call)."""
+    text = F.try_validate_utf8(body.cast("string"))
+    found = F.regexp_extract(text, EMBEDDED_SQL, 1)
+    return F.when(text.rlike(EMBEDDED_SQL), F.replace(found, F.lit('\\"'), F.lit('"')))
+
+
+def staged_script_sql_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SQL runs whose staged script (latest version) runs another statement
+    than the run submitted, so a same-second submission overwrote it."""
+    objects = read_table(spark, data_dir, "store_objects").select(
+        "bucket", "object_key", "version_id", "last_modified", "body"
+    ).where(F.col("object_key").rlike(STAGED_SCRIPT))
+    scripts = latest_versions(objects).select(
+        object_uri().alias("entry_point"), staged_sql(F.col("body")).alias("staged_sql")
+    )
+    runs = distinct_runs(
+        read_table(spark, data_dir, "job_runs").where(F.col("job_kind") == "SQL"),
+        "entry_point",
+        "submitted_at",
+        "sql_text",
+    )
+    return runs.join(scripts, "entry_point").where(
+        ~F.col("staged_sql").eqNullSafe(F.col("sql_text"))
+    ).select("job_run_id", "entry_point", "submitted_at", "sql_text", "staged_sql")
