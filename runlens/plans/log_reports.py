@@ -20,6 +20,7 @@ from runlens.sources.objects import (
     EXECUTOR_PART,
     decoded,
     latest_driver_logs,
+    latest_versions,
     readable_driver_logs,
 )
 from runlens.sources.tables import read_table
@@ -225,3 +226,45 @@ def failed_runs_set_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     g = F.coalesce(F.col("in_logged"), F.lit(False))
     category = F.when(f & g, "both").when(f, "failed_only").otherwise("logged_only")
     return both.select("job_run_id", f.alias("in_failed"), g.alias("in_logged"), category.alias("category"))
+
+
+# Executor stderr: .../applications/<application_id>/jobs/<job_run_id>/SPARK_EXECUTOR/<n>/stderr.gz
+EXECUTOR_STDERR_KEY = "/applications/([^/]+)/jobs/([^/]+)/SPARK_EXECUTOR/([^/]+)/stderr\\.gz$"
+
+
+def executor_log_error_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run: its executor stderr logs (latest versions), how many carry an
+    error line, the share, and the run's status from the poll log.
+
+    Unreadable logs are counted apart and left out of the share.
+    """
+    objects = _objects(spark, data_dir).select(
+        "bucket", "object_key", "version_id", "last_modified", "body"
+    ).where(F.col("object_key").rlike(EXECUTOR_STDERR_KEY))
+    k = F.col("object_key")
+    logs = decoded(latest_versions(objects)).select(
+        F.regexp_extract(k, EXECUTOR_STDERR_KEY, 1).alias("application_id"),
+        F.regexp_extract(k, EXECUTOR_STDERR_KEY, 2).alias("job_run_id"),
+        "reason",
+        "content",
+    )
+    readable = F.col("reason").isNull()
+    per_run = logs.groupBy("application_id", "job_run_id").agg(
+        F.count(F.when(readable, 1)).alias("executor_logs"),
+        F.count(F.when(~readable, 1)).alias("unreadable_logs"),
+        F.count(F.when(readable & F.col("content").rlike(ERROR_LINE), 1)).alias("logs_with_errors"),
+    )
+    status = run_status(read_table(spark, data_dir, "run_polls")).select(
+        "application_id", "job_run_id", "status"
+    )
+    return per_run.join(status, ["application_id", "job_run_id"], "left").select(
+        "application_id",
+        "job_run_id",
+        "executor_logs",
+        "unreadable_logs",
+        "logs_with_errors",
+        F.when(
+            F.col("executor_logs") > 0, F.col("logs_with_errors") / F.col("executor_logs")
+        ).alias("error_share"),
+        F.coalesce(F.col("status"), F.lit("PENDING")).alias("status"),
+    )

@@ -161,3 +161,23 @@ def test_frequent_items_bounds(spark):
     for item, est in got.items():
         assert true[item] <= est <= true[item] + n / 51
     assert {f"hot{i}" for i in range(5)} <= set(got)
+
+
+def test_executor_log_error_share(spark, logdata):
+    got = {(r.application_id, r.job_run_id): (r.executor_logs, r.unreadable_logs, r.logs_with_errors, r.error_share, r.status)
+           for r in log_reports.executor_log_error_share(spark, logdata).collect()}
+    key = re.compile(r"/applications/([^/]+)/jobs/([^/]+)/SPARK_EXECUTOR/([^/]+)/stderr\.gz$")
+    err = re.compile(r" ERROR |[A-Za-z_][A-Za-z0-9_.]*(?:Exception|Error): ")
+    status = ref.run_status(logdata)
+    counts = collections.defaultdict(lambda: [0, 0, 0])
+    for o in ref.latest([o for o in ref.objects(logdata) if key.search(o["object_key"])]):
+        app, run, _ = key.search(o["object_key"]).groups()
+        reason, text = ref.decode(o["body"])
+        c = counts[(app, run)]
+        if reason is None:
+            c[0] += 1
+            c[2] += 1 if err.search(text) else 0
+        else:
+            c[1] += 1
+    exp = {k: (a, b, e, (e / a if a else None), status.get(k, "PENDING")) for k, (a, b, e) in counts.items()}
+    assert got == exp and exp
