@@ -180,3 +180,27 @@ def run_retry_chains(spark: SparkSession, data_dir: str) -> DataFrame:
         F.exists("_b", lambda b: b["success"]).alias("succeeded"),
         F.when(position > 0, position.cast("int")).alias("first_success_try"),
     )
+
+
+def schedule_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late scheduled batches start: per workflow, the delay from each
+    batch's schedule time to its first submission, summarised.
+
+    Columns: workflow_id, batches, avg_delay_s, max_delay_s, late_batches
+    (batches first submitted more than a minute after their schedule time).
+    """
+    runs = read_table(spark, data_dir, "job_runs").where(
+        F.col("batch_id").isNotNull() & F.col("schedule_time").isNotNull()
+    )
+    per_batch = runs.groupBy("batch_id").agg(
+        F.min("workflow_id").alias("workflow_id"),
+        F.min("schedule_time").alias("schedule_time"),
+        F.min("submitted_at").alias("first_submitted_at"),
+    ).where(F.col("workflow_id").isNotNull())
+    delay = seconds_between("schedule_time", "first_submitted_at")
+    return per_batch.groupBy("workflow_id").agg(
+        F.count(F.lit(1)).alias("batches"),
+        F.avg(delay).alias("avg_delay_s"),
+        F.max(delay).alias("max_delay_s"),
+        F.count(F.when(delay > F.lit(60.0), 1)).alias("late_batches"),
+    )
