@@ -268,3 +268,38 @@ def executor_log_error_share(spark: SparkSession, data_dir: str) -> DataFrame:
         ).alias("error_share"),
         F.coalesce(F.col("status"), F.lit("PENDING")).alias("status"),
     )
+
+
+# Log lines that report lost capacity: a lost executor or a preempted container.
+LOST_CAPACITY = "(?i)executor \\S+ lost|ExecutorLostFailure|container preempted"
+
+
+def executor_lost_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs whose driver or executor logs (latest versions, readable) report
+    lost executors or preempted containers, with how often, beside the
+    run's status: capacity trouble rather than code failures."""
+    objects = _objects(spark, data_dir).select(
+        "bucket", "object_key", "version_id", "last_modified", "body"
+    ).where(F.col("object_key").rlike(RUN_LOG_KEY) & F.col("object_key").endswith(".gz"))
+    k = F.col("object_key")
+    logs = decoded(latest_versions(objects)).where(F.col("reason").isNull()).select(
+        F.regexp_extract(k, RUN_LOG_KEY, 1).alias("application_id"),
+        F.regexp_extract(k, RUN_LOG_KEY, 2).alias("job_run_id"),
+        F.size(
+            F.filter(lines(F.col("content")), lambda line: line.rlike(LOST_CAPACITY))
+        ).alias("_events"),
+    )
+    per_run = logs.groupBy("application_id", "job_run_id").agg(
+        F.sum("_events").cast("long").alias("lost_events"),
+        F.count(F.when(F.col("_events") > 0, 1)).alias("logs_reporting"),
+    ).where(F.col("lost_events") > 0)
+    status = run_status(read_table(spark, data_dir, "run_polls")).select(
+        "application_id", "job_run_id", "status"
+    )
+    return per_run.join(status, ["application_id", "job_run_id"], "left").select(
+        "application_id",
+        "job_run_id",
+        "lost_events",
+        "logs_reporting",
+        F.coalesce(F.col("status"), F.lit("PENDING")).alias("status"),
+    )

@@ -181,3 +181,25 @@ def test_executor_log_error_share(spark, logdata):
             c[1] += 1
     exp = {k: (a, b, e, (e / a if a else None), status.get(k, "PENDING")) for k, (a, b, e) in counts.items()}
     assert got == exp and exp
+
+
+def test_executor_lost_runs(spark, logdata):
+    got = {(r.application_id, r.job_run_id): (r.lost_events, r.logs_reporting, r.status)
+           for r in log_reports.executor_lost_runs(spark, logdata).collect()}
+    key = re.compile(r"/applications/([^/]+)/jobs/([^/]+)/(SPARK_DRIVER|SPARK_EXECUTOR)/")
+    lost = re.compile(r"(?i)executor \S+ lost|ExecutorLostFailure|container preempted")
+    status = ref.run_status(logdata)
+    counts = collections.defaultdict(lambda: [0, 0])
+    for o in ref.latest([o for o in ref.objects(logdata) if key.search(o["object_key"]) and o["object_key"].endswith(".gz")]):
+        reason, text = ref.decode(o["body"])
+        if reason is not None:
+            continue
+        parts = text.split("\n")
+        if parts and parts[-1] == "":
+            parts = parts[:-1]
+        n = sum(1 for line in parts if lost.search(line))
+        app, run, _ = key.search(o["object_key"]).groups()
+        counts[(app, run)][0] += n
+        counts[(app, run)][1] += 1 if n else 0
+    exp = {k: (a, b, status.get(k, "PENDING")) for k, (a, b) in counts.items() if a > 0}
+    assert got == exp and exp
