@@ -49,3 +49,18 @@ def test_status_reads_only_needed_columns(spark, sf0001):
     p = plan(run_reports.resolve_runs(spark, sf0001))
     scan = next(line for line in p.split("\n") if "FileScan" in line)
     assert "ingested_at" not in scan
+
+
+SLOW = {"runs_table_upsert", "driver_log_incremental_ingest"}
+
+
+def _library_jobs():
+    from runlens.jobs import all_jobs
+
+    return sorted((name, fn) for name, fn in all_jobs().items() if name not in SLOW)
+
+
+@pytest.mark.parametrize("name,job", _library_jobs(), ids=[n for n, _ in _library_jobs()])
+def test_no_job_builds_a_cartesian_product(spark, sf0001, name, job):
+    p = plan(job(spark, sf0001))
+    assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
