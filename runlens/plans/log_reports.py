@@ -303,3 +303,27 @@ def executor_lost_runs(spark: SparkSession, data_dir: str) -> DataFrame:
         "logs_reporting",
         F.coalesce(F.col("status"), F.lit("PENDING")).alias("status"),
     )
+
+
+def log_retention_candidates(
+    spark: SparkSession, data_dir: str, as_of: str = "2025-06-01 00:00:00", retention_days: int = 30
+) -> DataFrame:
+    """Log object versions a cleanup job may delete: those of finished runs
+    (terminal status in the poll log) last modified more than
+    ``retention_days`` before ``as_of``.  Only the light columns are read.
+    """
+    k = F.col("object_key")
+    cutoff = F.to_timestamp_ntz(F.lit(as_of)) - F.make_dt_interval(F.lit(retention_days))
+    objects = (
+        _objects(spark, data_dir)
+        .select("bucket", "object_key", "version_id", "size_bytes", "last_modified")
+        .where(k.rlike(RUN_LOG_KEY) & (F.col("last_modified") < cutoff))
+        .withColumn("application_id", F.regexp_extract(k, RUN_LOG_KEY, 1))
+        .withColumn("job_run_id", F.regexp_extract(k, RUN_LOG_KEY, 2))
+    )
+    finished = run_status(read_table(spark, data_dir, "run_polls")).where(F.col("is_terminal")).select(
+        "application_id", "job_run_id", "status"
+    )
+    return objects.join(finished, ["application_id", "job_run_id"]).select(
+        "bucket", "object_key", "version_id", "size_bytes", "last_modified", "job_run_id", "status"
+    )
