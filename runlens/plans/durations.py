@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from runlens.functions.conf import CONF, memory_mib, settings
 from runlens.functions.timecols import seconds_between
 from runlens.operators.quantiles import exact_median, lower_median
 from runlens.operators.run_status import distinct_runs, run_status, submitted_run_status
@@ -193,3 +194,33 @@ def consecutive_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame
         F.coalesce(F.col("_b.len"), F.lit(0)).cast("long").alias("longest_streak"),
         F.col("_b.start").alias("streak_start"),
     )
+
+
+def run_cost_by_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charge-back per workflow and submission day: runs, finished runs,
+    run-hours, and run-hours weighted by the executor cores and memory (GiB)
+    each run requested (the last ``--conf`` value of each setting; runs
+    without it add nothing to that weighted sum).
+    """
+    runs = _timed_runs(spark, data_dir, "workflow_id", "spark_conf").where(F.col("workflow_id").isNotNull())
+    confs = F.filter(settings(F.col("spark_conf")), lambda x: x["kind"] == F.lit(CONF))
+
+    def last_value(key: str):
+        vals = F.filter(confs, lambda x: x["conf_key"] == F.lit(key))
+        return F.try_element_at(F.transform(vals, lambda x: x["conf_value"]), F.lit(-1))
+
+    hours_run = F.col("duration_s") / F.lit(3600.0)
+    sized = runs.select(
+        "workflow_id",
+        F.to_date("submitted_at").alias("day"),
+        hours_run.alias("_h"),
+        last_value("spark.executor.cores").alias("_cores_text"),
+        (memory_mib(last_value("spark.executor.memory")) / F.lit(1024.0)).alias("_gib"),
+    ).withColumn("_cores", F.expr("try_cast(_cores_text AS INT)"))
+    return sized.groupBy("workflow_id", "day").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.count("_h").alias("finished"),
+        F.coalesce(F.sum("_h"), F.lit(0.0)).alias("run_hours"),
+        F.coalesce(F.sum(F.col("_h") * F.col("_cores")), F.lit(0.0)).alias("executor_core_hours"),
+        F.coalesce(F.sum(F.col("_h") * F.col("_gib")), F.lit(0.0)).alias("executor_gib_hours"),
+    )
