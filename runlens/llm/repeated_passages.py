@@ -72,9 +72,9 @@ def _windows(window: int):
                 places.append(at.astype(np.int32))
                 hashes.append(window_hashes(own, window)[at].view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("digest"), pa.array(texts, pa.string()),
+                [batch.column("id"), batch.column("number"), pa.array(texts, pa.string()),
                  pa.array(places, pa.list_(pa.int32())), pa.array(hashes, pa.list_(pa.int64()))],
-                ["id", "digest", "words", "starts", "hashes"],
+                ["id", "number", "words", "starts", "hashes"],
             )
 
     return run
@@ -104,10 +104,10 @@ def _cut(window: int):
                 kept_texts.append(" ".join(kept))
                 spans.append([{"start": a, "end": b} for a, b in found])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("digest"), pa.array(removed, pa.int64()),
+                [batch.column("number"), pa.array(removed, pa.int64()),
                  pa.array(kept_texts, pa.string()),
                  pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))],
-                ["digest", "n_removed", "kept_text", "spans"],
+                ["number", "n_removed", "kept_text", "spans"],
             )
 
     return run
@@ -139,26 +139,26 @@ def find_repeats(
         sketches.where(F.col("id").isNotNull() & (F.col("n_words") >= window))
         .groupBy("digest")
         .agg(F.min(F.struct("id", "text_key", "anchors")).alias("o"))
-        .select("digest", "o.*"),
+        .select("digest", "o.*", F.monotonically_increasing_id().alias("number")),
         "distinct-texts",
     )
 
-    anchors = originals.select("digest", F.explode("anchors").alias("anchor"))
+    anchors = originals.select("number", F.explode("anchors").alias("anchor"))
     shared = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
-    wanted = originals.select("digest", "id", "text_key").join(
-        anchors.join(shared, "anchor").groupBy("digest").agg(F.collect_list("anchor").alias("shared")),
-        "digest",
+    wanted = originals.select("number", "id", "text_key").join(
+        anchors.join(shared, "anchor").groupBy("number").agg(F.collect_list("anchor").alias("shared")),
+        "number",
     )
     windows = stored(
         texts.join(wanted, ["id", "text_key"]).mapInArrow(
             _windows(window),
-            f"id {id_type}, digest string, words string, starts array<int>, hashes array<long>",
+            f"id {id_type}, number long, words string, starts array<int>, hashes array<long>",
         ),
         "shared-windows",
     )
 
-    each = windows.select("id", "digest", F.explode(F.arrays_zip("starts", "hashes")).alias("w")).select(
-        "id", "digest", F.col("w.starts").alias("start"), F.col("w.hashes").alias("hash")
+    each = windows.select("id", "number", F.explode(F.arrays_zip("starts", "hashes")).alias("w")).select(
+        "id", "number", F.col("w.starts").alias("start"), F.col("w.hashes").alias("hash")
     )
     first_seen = (
         each.groupBy("hash")
@@ -169,24 +169,24 @@ def find_repeats(
     repeats = (
         each.join(first_seen, "hash")
         .where("id > first")
-        .groupBy("digest")
+        .groupBy("number")
         .agg(F.collect_set("start").alias("starts"))
     )
     changed = (
-        windows.select("digest", "words")
-        .join(repeats, "digest")
+        windows.select("number", "words")
+        .join(repeats, "number")
         .mapInArrow(
             _cut(window),
-            "digest string, n_removed long, kept_text string,"
+            "number long, n_removed long, kept_text string,"
             " spans array<struct<start: long, end: long>>",
         )
-        .dropDuplicates(["digest"])
+        .dropDuplicates(["number"])
     )
 
     result = (
         sketches.drop("anchors")
-        .join(originals.select("digest", F.col("id").alias("first")), "digest", "left")
-        .join(changed, "digest", "left")
+        .join(originals.select("digest", "number", F.col("id").alias("first")), "digest", "left")
+        .join(changed, "number", "left")
     )
     copy, own = F.col("id") > F.col("first"), F.col("id") == F.col("first")
     whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("n_words").alias("end")))
