@@ -144,7 +144,8 @@ def find_repeats(
     )
 
     anchors = originals.select("number", F.explode("anchors").alias("anchor"))
-    shared = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Stored first, so that Spark can split the joins by frequent hashes.
+    shared = stored(anchors.groupBy("anchor").count().where("count > 1").select("anchor"), "shared-anchors")
     wanted = originals.select("number", "id", "text_key").join(
         anchors.join(shared, "anchor").groupBy("number").agg(F.collect_list("anchor").alias("shared")),
         "number",
@@ -160,11 +161,12 @@ def find_repeats(
     each = windows.select("id", "number", F.explode(F.arrays_zip("starts", "hashes")).alias("w")).select(
         "id", "number", F.col("w.starts").alias("start"), F.col("w.hashes").alias("hash")
     )
-    first_seen = (
+    first_seen = stored(
         each.groupBy("hash")
         .agg(F.min("id").alias("first"), F.max("id").alias("last"))
         .where("first < last")
-        .select("hash", "first")
+        .select("hash", "first"),
+        "first-seen",
     )
     repeats = (
         each.join(first_seen, "hash")

@@ -209,7 +209,9 @@ def link_texts(
     )
 
     firsts = originals.select("id", F.explode("firsts").alias("first"))
-    shared = firsts.groupBy("first").agg(F.count("*").alias("size")).where("size > 1")
+    shared = stored(  # first, so that Spark can split the join by frequent shingles
+        firsts.groupBy("first").agg(F.count("*").alias("size")).where("size > 1"), "shared-shingles"
+    )
     tiles = meet(firsts.join(shared, "first"), F.col("size"), "first", "id", 4 * block).select("id", "tile", "side")
     maybe = by_tile(tiles.join(originals.select("id", "counts"), "id")).mapInArrow(_may_link(percent), "a long, b long")
     clusters = components(maybe).withColumnRenamed("component", "cluster")
