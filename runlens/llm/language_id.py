@@ -71,16 +71,18 @@ class LanguageModel:
 def fit(texts: list[np.ndarray], labels: list[str], landmarks: int = 200, ridge: float = 1e-2) -> LanguageModel:
     """Learn from texts given as the indices of their runs."""
     languages = sorted(set(labels))
-    present = np.zeros((len(texts), _RUNS), np.float32)
+    if not languages:
+        return LanguageModel([], np.empty(0, np.int64), np.empty((0, 0)), np.empty(0))
+    every = max(1, len(texts) // landmarks)
+    runs = np.unique(np.concatenate([*texts[::every], np.empty(0, np.int64)]))
+    present = np.zeros((len(texts), runs.size))
     for row, own in zip(present, texts, strict=True):
-        row[own] = 1 / np.sqrt(max(1, len(own)))
-    marks = present[:: max(1, len(texts) // landmarks)]
-    runs = np.flatnonzero(marks.any(axis=0))
-    marks = marks[:, runs].astype(np.float64)
+        row[np.isin(runs, own, assume_unique=True)] = 1 / np.sqrt(max(1, len(own)))
+    marks = present[::every]
     values, vectors = np.linalg.eigh(marks @ marks.T)
     good = values > 1e-6 * values.max(initial=1e-12)
     root = vectors[:, good] / np.sqrt(values[good])
-    features = (present[:, runs] @ marks.T) @ root
+    features = (present @ marks.T) @ root
     targets = np.array([[x == k for k in languages] for x in labels], float)
     center, mean = features.mean(axis=0), targets.mean(axis=0)
     left = features - center
