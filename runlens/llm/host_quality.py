@@ -132,7 +132,10 @@ def keep_good_documents(
     failed = base_failed(failed["n_words"], failed["n_repeat_words"])
     flagged = stored(docs.withColumn("_failed", failed), "flagged-documents")
     judged = flagged.select(F.col(host_col).alias("host"), F.col("_failed").alias("base_failed"))
-    bad = host_rates(judged).where(F.col("host_rate") > max_host_rate).select(F.col("host").alias("_host"))
+    # A stored table has a known size: where it is small, the texts aren't shuffled by host.
+    bad = stored(
+        host_rates(judged).where(F.col("host_rate") > max_host_rate).select(F.col("host").alias("_host")), "bad-hosts"
+    )
     return (
         flagged.where(~F.col("_failed"))
         .join(bad, F.col(host_col) == F.col("_host"), "left_anti")

@@ -85,7 +85,7 @@ def pack_by_length(
     chosen = best_lengths(histogram, buckets)
     padded = F.lit(None).cast("int")
     groups = F.lit(1)
-    for size, under in zip(reversed(chosen), reversed([0, *chosen[:-1]]), strict=True):
+    for under, size in reversed(list(zip([0, *chosen], chosen, strict=False))):
         rows = sum(c for n, c in histogram.items() if under < n <= size)
         padded = F.when(F.col("length") <= size, size).otherwise(padded)
         groups = F.when(F.col("length") <= size, -(-rows // group_rows)).otherwise(groups)
