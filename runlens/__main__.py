@@ -1,4 +1,4 @@
-"""Command line: ``python -m runlens list`` and ``python -m runlens run JOB DATA_DIR``."""
+"""Command line: ``python -m runlens list``, ``run JOB DATA_DIR`` and ``sql STATEMENT DATA_DIR``."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ import sys
 from pyspark.sql import SparkSession
 
 from runlens.jobs import all_jobs
+from runlens.operators.sql import run_sql
+from runlens.sources.tables import HISTORY_TABLES, register_tables
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -17,8 +19,14 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run one job over a folder of Parquet tables")
     run.add_argument("job")
     run.add_argument("data_dir")
-    run.add_argument("--show", type=int, default=20, help="rows to print (0: none)")
-    run.add_argument("--out", help="also write the result as Parquet here")
+    own = sub.add_parser("sql", help="run one SQL statement over a folder of Parquet tables")
+    own.add_argument("statement", help="may hold :name markers")
+    own.add_argument("data_dir")
+    own.add_argument("--arg", action="append", default=[], metavar="NAME=VALUE", help="value bound to :NAME, as text")
+    own.add_argument("--table", action="append", help="table to register (default: the job-history tables)")
+    for command in (run, own):
+        command.add_argument("--show", type=int, default=20, help="rows to print (0: none)")
+        command.add_argument("--out", help="also write the result as Parquet here")
     args = parser.parse_args(argv)
 
     jobs = all_jobs()
@@ -27,12 +35,16 @@ def main(argv: list[str] | None = None) -> int:
             first = (fn.__doc__ or "").strip().splitlines()
             print(f"{name:36s} {first[0] if first else ''}")
         return 0
-    if args.job not in jobs:
+    if args.command == "run" and args.job not in jobs:
         print(f"unknown job {args.job!r}; see 'python -m runlens list'", file=sys.stderr)
         return 2
-    spark = SparkSession.builder.appName(f"runlens-{args.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"runlens-{getattr(args, 'job', 'sql')}").getOrCreate()
     try:
-        result = jobs[args.job](spark, args.data_dir)
+        if args.command == "sql":
+            register_tables(spark, args.data_dir, args.table or HISTORY_TABLES)
+            result = run_sql(spark, args.statement, dict(a.split("=", 1) for a in args.arg))
+        else:
+            result = jobs[args.job](spark, args.data_dir)
         if args.out:
             result.write.mode("overwrite").parquet(args.out)
         if args.show:

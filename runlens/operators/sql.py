@@ -48,8 +48,10 @@ def run_script(
     if not statements:
         raise ValueError("no statements to run")
     result = None
-    for statement in statements:
+    for i, statement in enumerate(statements):
         result = run_sql(spark, statement, args)
+        if i < len(statements) - 1:  # a query is lazy: run it now, so that its failure stops the script
+            result.write.format("noop").mode("overwrite").save()
     return result
 
 

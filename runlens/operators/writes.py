@@ -18,6 +18,20 @@ def table_columns(spark: SparkSession, path: str) -> list[str] | None:
         return None
 
 
+def replace_slices(df: DataFrame, path: str, column: str, owned: Sequence[str]) -> None:
+    """Overwrite the partitions ``owned`` of the table at ``path`` with ``df``.
+
+    Owned partitions for which ``df`` has no rows become empty; others stay.
+    """
+    df = df.persist()
+    present = {str(r[0]) for r in df.select(column).distinct().collect()}  # one per slice
+    write_table(df, path, "overwrite_partitions", partition_by=[column])
+    kept = df.sparkSession.read.schema(df.schema).parquet(path).select(column).distinct().collect()
+    for name in sorted({str(r[0]) for r in kept} & set(owned) - present):
+        df.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{column}={name}")
+    df.unpersist()
+
+
 def write_table(
     df: DataFrame,
     path: str,

@@ -1,9 +1,10 @@
 """Table lineage of submitted SQL: which catalog tables each statement reads and writes.
 
 Names are found with regular expressions on the JVM (no SQL parser): the
-text after ``FROM``/``JOIN`` is read, the target of ``INSERT``, ``CREATE
+text after ``FROM``/``JOIN``, further names after commas and the source of a
+``MERGE`` are read, the target of ``INSERT``, ``CREATE
 TABLE/VIEW``, ``MERGE INTO``, ``UPDATE``, ``DELETE FROM``, ``DROP``,
-``TRUNCATE`` and ``ALTER TABLE`` is written.  Comments are removed first,
+``TRUNCATE`` and ``ALTER TABLE`` is written.  Comments and string literals are removed first,
 common-table-expression names are not tables, and names are compared
 without back-quotes and in lower case, as Spark resolves them.
 """
@@ -26,8 +27,13 @@ WRITE = (
     + NAME
 )
 READ = r"(?is)\b(?:FROM|JOIN)\s+" + NAME
+PLAIN_NAME = "(?:" + NAME[1:]
+MERGE_SOURCE = r"(?is)\bMERGE\s+INTO\s+" + PLAIN_NAME + r"(?:\s+(?:AS\s+)?\w+)?\s+USING\s+" + NAME
+# FROM a x, b AS y: every item is a name with an optional alias.
+ITEM = r"(?!LATERAL\b)" + PLAIN_NAME + r"(?:\s+(?:AS\s+)?\w+)?"
+SOURCE_LIST = r"(?is)\bFROM\s+(" + ITEM + r"(?:\s*,\s*" + ITEM + ")+)"
 CTE = r"(?is)(?:\bWITH\s+(?:RECURSIVE\s+)?|,\s*)([A-Za-z_][A-Za-z0-9_]*)\s+AS\s*\("
-COMMENTS = r"(?s)--[^\n]*|/\*.*?\*/"
+COMMENTS = r"(?s)--[^\n]*|/\*.*?\*/|'[^'\\]*+(?:\\.[^'\\]*+)*+'|\"[^\"\\]*+(?:\\.[^\"\\]*+)*+\""
 
 
 def _clean(names: Column) -> Column:
@@ -41,7 +47,13 @@ def table_references(sql: Column) -> Column:
     ctes = _clean(F.regexp_extract_all(text, F.lit(CTE), 1))
     # A DELETE's FROM names its target, not a source.
     reads_text = F.regexp_replace(text, r"(?i)\bDELETE\s+FROM\b", "DELETE ")
-    reads = F.array_except(_clean(F.regexp_extract_all(reads_text, F.lit(READ), 1)), ctes)
+    listed = F.flatten(F.transform(F.regexp_extract_all(reads_text, F.lit(SOURCE_LIST), 1), lambda x: F.split(x, r"\s*,\s*")))
+    sources = F.concat(
+        F.regexp_extract_all(reads_text, F.lit(READ), 1),
+        F.regexp_extract_all(reads_text, F.lit(MERGE_SOURCE), 1),
+        F.transform(listed, lambda x: F.regexp_extract(x, NAME, 1)),
+    )
+    reads = F.array_except(_clean(sources), ctes)
     return F.concat(_as_refs(reads, "read"), _as_refs(writes, "write"))
 
 

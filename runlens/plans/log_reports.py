@@ -30,9 +30,9 @@ LOG_COLUMNS = ["bucket", "object_key", "application_id", "job_run_id", "log_type
 # A log line: 'yy/MM/dd HH:mm:ss LEVEL ...'; only '\n' ends a line.
 LEVEL_LINE = "(?md)^\\d\\d/\\d\\d/\\d\\d \\d\\d:\\d\\d:\\d\\d (INFO|WARN|ERROR|DEBUG|TRACE) "
 # The last line of a traceback: '<qualified.Name>: message' or just the name.
-EXCEPTION_LINE = "(?md)^[A-Za-z_][A-Za-z0-9_.]*(?:Exception|Error)(?:: .*)?$"
-EXCEPTION_NAME = "^([A-Za-z_][A-Za-z0-9_.]*(?:Exception|Error))"
-EXCEPTION_CODE = "^[A-Za-z_][A-Za-z0-9_.]*(?:Exception|Error): (\\[[^\\]]+\\])"
+EXCEPTION_LINE = "(?md)^(?:[A-Za-z_][A-Za-z0-9_.]*)?(?:Exception|Error)(?:: .*)?$"
+EXCEPTION_NAME = "^((?:[A-Za-z_][A-Za-z0-9_.]*)?(?:Exception|Error))"
+EXCEPTION_CODE = "^(?:[A-Za-z_][A-Za-z0-9_.]*)?(?:Exception|Error): (\\[[^\\]]+\\])"
 # An error line for the heavy-hitter report.
 ERROR_LINE = " ERROR |[A-Za-z_][A-Za-z0-9_.]*(?:Exception|Error): "
 

@@ -69,8 +69,12 @@ def _merge_round(templates: DataFrame) -> DataFrame:
     )
 
 
-def mine_templates(messages: DataFrame, max_rounds: int = 10) -> DataFrame:
-    """``template, lines, example`` from a DataFrame of ``message`` strings."""
+def mine_templates(messages: DataFrame) -> DataFrame:
+    """``template, lines, example`` from a DataFrame of ``message`` strings.
+
+    Rounds go on until one changes no template.  Each change adds a wildcard,
+    so they end.
+    """
     spark = messages.sparkSession
     ensure_checkpoint_dir(spark)
     templates = (
@@ -79,21 +83,22 @@ def mine_templates(messages: DataFrame, max_rounds: int = 10) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("lines"), F.min("message").alias("example"))
         .checkpoint()
     )
-    count = templates.count()
-    for _ in range(max_rounds):
-        merged = _merge_round(templates).checkpoint()
-        new_count = merged.count()
-        templates = merged
-        if new_count == count:
-            break
-        count = new_count
-    return templates
-
-
-def log_template_mining(spark: SparkSession, data_dir: str, max_rounds: int = 10) -> DataFrame:
+    state = _fingerprint(templates)
+    while True:
+        templates = _merge_round(templates).checkpoint()
+        before, state = state, _fingerprint(templates)
+        if state == before:
+            return templates
+
+
+def _fingerprint(templates: DataFrame) -> tuple:
+    return tuple(templates.agg(F.count("*"), F.sum(F.xxhash64("template").cast("decimal(38,0)"))).first())
+
+
+def log_template_mining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Message templates of every readable driver log line, with line counts."""
     logs = readable_driver_logs(read_table(spark, data_dir, "store_objects"))
     messages = logs.select(F.explode(lines(F.col("content"))).alias("line")).where(
         F.col("line").rlike(PREFIX)
     ).select(F.regexp_replace("line", PREFIX, "").alias("message"))
-    return mine_templates(messages, max_rounds)
+    return mine_templates(messages)

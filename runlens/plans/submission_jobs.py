@@ -19,7 +19,7 @@ from runlens.operators.sampling import preview
 from runlens.operators.slices import grid_slices, time_slice, validate_slice
 from runlens.operators.sql import run_job, run_script, run_sql, submit
 from runlens.operators.wordcount import read_text_folder, word_count
-from runlens.operators.writes import write_table
+from runlens.operators.writes import replace_slices, write_table
 from runlens.session import new_job_dir
 from runlens.sources.tables import read_table, register_tables
 
@@ -137,7 +137,7 @@ def scheduled_slice_job(
         .agg(F.count(F.lit(1)).alias("n"))
         .select(F.lit(t.date()).alias("slice_date"), "event_type", "n")
     )
-    write_table(counts, path, "overwrite_partitions", partition_by=["slice_date"])
+    replace_slices(counts, path, "slice_date", [str(t.date())])
     return spark.read.schema("event_type string, n bigint, slice_date date").parquet(path).select(
         "slice_date", "event_type", "n"
     )
@@ -173,7 +173,8 @@ def schedule_backfill(
     counts = assigned.groupBy("schedule_time", "state").agg(F.count(F.lit(1)).alias("polls")).withColumn(
         "schedule_day", F.date_format("schedule_time", "yyyy-MM-dd'T'HH")
     )
-    write_table(counts, path, "overwrite_partitions", partition_by=["schedule_day"])
+    times = [t0 + dt.timedelta(hours=step_hours * i) for i in range(count)]
+    replace_slices(counts, path, "schedule_day", [t.strftime("%Y-%m-%dT%H") for t in times])
     return spark.read.schema(
         "schedule_time timestamp_ntz, state string, polls bigint, schedule_day string"
     ).parquet(path).select("schedule_time", "state", "polls")

@@ -1,11 +1,9 @@
 """Streaming dashboard: polls per one-hour window of ``observed_at`` and state.
 
-Repeated deliveries are dropped by ``poll_id`` within a watermark on the
-arrival time (``ingested_at``); copies arrive together, so the watermark
-bounds the de-duplication state without dropping late observations: the
-windows are on ``observed_at``, which has no watermark, so a poll observed
-long ago still lands in its hour.  The aggregate runs in update mode and each
-micro-batch upserts the changed counts by key.
+Each micro-batch adds the polls it brought as a folder of its own, and a
+repeated micro-batch replaces just that folder.  Counts are taken on reading,
+over distinct ``poll_id``.  So a poll counts once however late it arrives and
+however often it is delivered, and a restart neither loses nor repeats any.
 """
 
 from __future__ import annotations
@@ -13,41 +11,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.functions.timecols import as_utc_instant
-from runlens.streaming.tables import merge_into, read_existing
+from runlens.streaming.tables import read_existing
 
-KEYS = ("window_start", "state")
-COUNTS_SCHEMA = "window_start timestamp_ntz, state string, polls bigint, version bigint, hash_bucket int"
+SEEN_SCHEMA = "poll_id bigint, observed_at timestamp_ntz, state string, batch_id bigint"
 
 
-def _upsert_counts(spark: SparkSession, table: str, counts: DataFrame, batch_id: int) -> None:
-    delta = counts.withColumn("version", F.lit(batch_id).cast("long"))
-    merge_into(
-        spark,
-        table,
-        delta,
-        KEYS,
-        [F.max_by("polls", "version").alias("polls"), F.max("version").alias("version")],
-    )
-
-
-def hourly_counts_stream(
-    spark: SparkSession, landing: str, root: str, files_per_batch: int = 10, arrival_delay: str = "1 hour"
-):
+def hourly_counts_stream(spark: SparkSession, landing: str, root: str, files_per_batch: int = 10):
     """Start the hourly state-count stream over poll files in ``landing``."""
     schema = spark.read.parquet(landing).schema
     polls = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
-    counts = (
-        polls.withColumn("_arrival", as_utc_instant("ingested_at"))
-        .withWatermark("_arrival", arrival_delay)
-        .dropDuplicatesWithinWatermark(["poll_id"])
-        .groupBy(F.window("observed_at", "1 hour").start.alias("window_start"), "state")
-        .agg(F.count(F.lit(1)).alias("polls"))
-    )
-    table = f"{root}/counts"
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        batch.dropDuplicates(["poll_id"]).write.mode("overwrite").parquet(f"{root}/seen/batch_id={batch_id}")
+
     return (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(lambda df, bid: _upsert_counts(spark, table, df, bid))
+        polls.select("poll_id", "observed_at", "state")
+        .writeStream.foreachBatch(add)
         .option("checkpointLocation", f"{root}/_stream")
         .trigger(availableNow=True)
         .start()
@@ -55,7 +34,11 @@ def hourly_counts_stream(
 
 
 def read_counts(spark: SparkSession, root: str) -> DataFrame:
-    counts = read_existing(spark, f"{root}/counts", COUNTS_SCHEMA)
-    if counts is None:
+    seen = read_existing(spark, f"{root}/seen", SEEN_SCHEMA)
+    if seen is None:
         return spark.createDataFrame([], "window_start timestamp_ntz, state string, polls bigint")
-    return counts.select("window_start", "state", "polls")
+    return (
+        seen.dropDuplicates(["poll_id"])
+        .groupBy(F.window("observed_at", "1 hour").start.alias("window_start"), "state")
+        .agg(F.count("*").alias("polls"))
+    )

@@ -11,7 +11,10 @@ CASES = [
     ("WITH recent AS (SELECT * FROM lake.clicks) SELECT * FROM recent", {("lake.clicks", "read")}),
     ("CREATE TABLE IF NOT EXISTS mart.x_bak AS SELECT * FROM mart.x; DELETE FROM mart.tmp WHERE a = 1",
      {("mart.x_bak", "write"), ("mart.x", "read"), ("mart.tmp", "write")}),
-    ("MERGE INTO t USING s ON t.k = s.k WHEN MATCHED THEN UPDATE SET v = s.v", {("t", "write")}),
+    ("MERGE INTO t USING s ON t.k = s.k WHEN MATCHED THEN UPDATE SET v = s.v", {("t", "write"), ("s", "read")}),
+    ("SELECT * FROM a x, lake.b AS y, c WHERE x.k = y.k ORDER BY 1, 2", {("a", "read"), ("lake.b", "read"), ("c", "read")}),
+    ("SELECT 'x FROM hidden' FROM a", {("a", "read")}),
+    ("CREATE TABLE t USING parquet AS SELECT * FROM a JOIN b USING (k)", {("t", "write"), ("a", "read"), ("b", "read")}),
     ("SELECT 1 /* FROM not_a_table */", set()),
     ("SELECT * FROM (SELECT * FROM ods.订单明细) q", {("ods.订单明细", "read")}),
 ]
