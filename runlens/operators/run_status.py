@@ -6,7 +6,7 @@ its latest one: ``CANCELLING`` then ``CANCELLED`` resolves to ``CANCELLING``.
 A run that never reached a terminal state reports its latest state, or
 ``PENDING`` when that is null or when it has no polls at all.
 
-The plan is one hash aggregate with ``min_by``/``max_by``.  Both are
+The plan is one aggregate with ``min_by``/``max_by``.  Both are
 insensitive to repeated deliveries (copies share every column), so no
 de-duplication shuffle is needed, and the map-side partial aggregate folds
 even a run that holds a large share of all polls into one row per task
@@ -28,15 +28,14 @@ RUN_KEYS = ("application_id", "job_run_id")
 def terminal_summary(polls: DataFrame, keys: Sequence[str] = RUN_KEYS) -> DataFrame:
     """Per run: the first terminal poll (as a struct) and the last poll's state.
 
-    Columns: ``keys``, ``first_terminal`` struct<state, observed_at, poll_id,
-    state_details> (null when the run has no terminal poll), ``last_state``.
+    Columns: ``keys``, ``first_terminal`` struct<state, observed_at> (null when
+    the run has no terminal poll), ``last_state``, ``first_observed_at``.
     """
     terminal_order = F.when(is_terminal(F.col("state")), poll_order())
     return polls.groupBy(*keys).agg(
-        F.min_by(
-            F.struct("state", "observed_at", "poll_id", "state_details"), terminal_order
-        ).alias("first_terminal"),
+        F.min_by(F.struct("state", "observed_at"), terminal_order).alias("first_terminal"),
         F.max_by(F.col("state"), poll_order()).alias("last_state"),
+        F.min("observed_at").alias("first_observed_at"),
     )
 
 
@@ -51,7 +50,7 @@ def status_columns(summary: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.col("first_terminal").isNotNull().alias("is_terminal"),
         (status == F.lit(SUCCESS)).alias("success"),
         F.col("first_terminal.observed_at").alias("terminal_at"),
-        F.col("first_terminal.state_details").alias("terminal_details"),
+        "first_observed_at",
     )
 
 
@@ -59,9 +58,9 @@ def run_status(polls: DataFrame, keys: Sequence[str] = RUN_KEYS) -> DataFrame:
     """One row per run key present in ``polls`` with its resolved status.
 
     Columns: ``keys``, ``status``, ``is_terminal``, ``success``, ``terminal_at``
-    (observed_at of the first terminal poll) and ``terminal_details``.
+    (observed_at of the first terminal poll) and ``first_observed_at``.
     """
-    cols = list(dict.fromkeys([*keys, "observed_at", "poll_id", "state", "state_details"]))
+    cols = list(dict.fromkeys([*keys, "observed_at", "poll_id", "state"]))
     return status_columns(terminal_summary(polls.select(*cols), keys), keys)
 
 
@@ -75,8 +74,8 @@ def submitted_run_status(job_runs: DataFrame, polls: DataFrame, *columns: str) -
     """Submitted runs with the status resolved from their polls.
 
     One row per distinct ``job_run_id`` of ``job_runs`` carrying ``columns``
-    from its record plus ``status``, ``is_terminal``, ``success``,
-    ``terminal_at`` and ``terminal_details``.  A run without polls is
+    from its record plus ``status``, ``is_terminal``, ``success`` and
+    ``terminal_at``.  A run without polls is
     ``PENDING`` and not terminal.  Both sides are grouped by ``job_run_id``,
     so the join reuses that partitioning instead of shuffling again.
     """
@@ -89,5 +88,4 @@ def submitted_run_status(job_runs: DataFrame, polls: DataFrame, *columns: str) -
         F.coalesce(F.col("is_terminal"), F.lit(False)).alias("is_terminal"),
         F.coalesce(F.col("success"), F.lit(False)).alias("success"),
         "terminal_at",
-        "terminal_details",
     )

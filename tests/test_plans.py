@@ -64,3 +64,8 @@ def _library_jobs():
 def test_no_job_builds_a_cartesian_product(spark, sf0001, name, job):
     p = plan(job(spark, sf0001))
     assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
+
+
+def test_durations_scan_slim_polls_once(spark, sf0001):
+    scans = [x for x in plan(durations.run_durations(spark, sf0001)).splitlines() if "run_polls.parquet" in x]
+    assert len(scans) == 1 and "state_details" not in scans[0]
