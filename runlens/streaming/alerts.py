@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from runlens.functions.states import FAILED
 from runlens.operators.run_status import RUN_KEYS
-from runlens.streaming.run_table import SUMMARY_SCHEMA, merge_polls, status_from_summary
+from runlens.streaming.run_table import SUMMARY_SCHEMA, merge_polls
 from runlens.streaming.tables import read_existing, rows_for_keys
 
 ALERT_SCHEMA = (
@@ -70,9 +70,9 @@ def alert_stream(spark: SparkSession, landing: str, root: str, files_per_batch:
 def current_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Alerts of runs whose status is FAILED now.
 
-    A poll that arrives late can move a run's first terminal state earlier;
-    its alert then stays in the append-only alerts table but is no longer
-    current.
+    A poll that arrives late can move a run's first terminal state earlier.
+    Time and details are therefore those the run has now, and an alert whose
+    run no longer counts as failed stays in the table but isn't current.
     """
     alerts = read_existing(spark, f"{root}/alerts", ALERT_SCHEMA)
     if alerts is None:
@@ -80,5 +80,4 @@ def current_alerts(spark: SparkSession, root: str) -> DataFrame:
             [], "application_id string, job_run_id string, failed_at timestamp_ntz, details string"
         )
     summary = read_existing(spark, f"{root}/runs", SUMMARY_SCHEMA)
-    failed_now = status_from_summary(summary).where(F.col("status") == FAILED).select(*RUN_KEYS)
-    return alerts.join(failed_now, list(RUN_KEYS), "left_semi").select(*RUN_KEYS, "failed_at", "details")
+    return _alerts_of(summary).join(alerts, list(RUN_KEYS), "left_semi")

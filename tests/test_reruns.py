@@ -10,6 +10,7 @@ from runlens.operators.sql import run_script, submit
 from runlens.plans.log_reports import EXCEPTION_NAME
 from runlens.plans.log_templates import _merge_round, mine_templates
 from runlens.plans.submission_jobs import scheduled_slice_job
+from runlens.streaming.alerts import alert_batch, current_alerts
 from runlens.streaming.hourly import hourly_counts_stream, read_counts
 
 
@@ -39,6 +40,20 @@ def test_polls_far_out_of_order_all_count(spark):
     assert read_counts(spark, root).agg(F.sum("polls")).first()[0] == 4
 
 
+def test_alert_takes_an_earlier_failure_that_arrives_late(spark):
+    root = tempfile.mkdtemp(prefix="runlens-alert-")
+    start = dt.datetime(2025, 3, 1, 10)
+    for i, (minute, details) in enumerate([(9, "second"), (4, "first")]):
+        seen = start + dt.timedelta(minutes=minute)
+        polls = spark.createDataFrame(
+            [(i, "app", "run", seen, "FAILED", details, start + dt.timedelta(days=i))],
+            "poll_id long, application_id string, job_run_id string, observed_at timestamp_ntz, state string,"
+            " state_details string, ingested_at timestamp_ntz",
+        )
+        alert_batch(spark, root, polls, i)
+    assert [tuple(r) for r in current_alerts(spark, root).collect()] == [("app", "run", start + dt.timedelta(minutes=4), "first")]
+
+
 def test_failing_query_stops_the_script(spark):
     outcome = submit(lambda: run_script(spark, ["SELECT raise_error('no')", "CREATE OR REPLACE TEMP VIEW after_failure AS SELECT 1", "SELECT 1"]))
     assert outcome.status == "FAILED"
