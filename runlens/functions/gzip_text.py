@@ -62,6 +62,11 @@ def _decode_batch(bodies: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(pairs, columns=["reason", "text"])
 
 
+# Marked as non-deterministic so that Spark neither repeats the decoding for a
+# filter on its result nor moves it ahead of the choice of objects.
+_decode_once = _decode_batch.asNondeterministic()
+
+
 def gunzip_utf8(body: Column | str) -> Column:
     """``struct<reason string, text string>`` for a gzip body column."""
-    return _decode_batch(F.col(body) if isinstance(body, str) else body)
+    return _decode_once(F.col(body) if isinstance(body, str) else body)

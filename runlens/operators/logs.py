@@ -9,6 +9,8 @@ object inventory with joins.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,13 +69,16 @@ def log_locations(runs: DataFrame, log_types=LOG_ORDER) -> DataFrame:
     )
 
 
-def fetch_logs(locations: DataFrame, objects: DataFrame) -> DataFrame:
+def fetch_logs(
+    locations: DataFrame, objects: DataFrame, reduce: Callable[[Column], Column] = lambda text: text
+) -> DataFrame:
     """Attach the decoded latest object at each location's ``uri``.
 
     Adds ``reason`` (``missing`` when no object exists at the address,
     otherwise the decoder's reason or null) and ``content`` (``''`` whenever
     the text cannot be read).  Only driver-log objects at wanted addresses
     are decoded, and bodies are joined in after the version choice.
+    ``reduce`` is applied to a text before it is joined to its location.
     """
     wanted = locations.select("uri").distinct()
     light = objects.select("bucket", "object_key", "version_id", "last_modified").where(
@@ -84,11 +89,11 @@ def fetch_logs(locations: DataFrame, objects: DataFrame) -> DataFrame:
         newest.select("bucket", "object_key", "version_id", "uri"),
         ["bucket", "object_key", "version_id"],
     )
-    texts = decoded(bodies).select("uri", F.col("reason").alias("_reason"), F.col("content").alias("_content"))
+    texts = decoded(bodies).select("uri", F.col("reason").alias("_reason"), reduce(F.col("content")).alias("_content"))
     joined = locations.join(texts, "uri", "left")
     found = F.col("_content").isNotNull() | F.col("_reason").isNotNull()
     return joined.withColumn(
         "reason", F.when(~found, F.lit("missing")).otherwise(F.col("_reason"))
     ).withColumn(
-        "content", F.when(F.col("_reason").isNull() & found, F.col("_content")).otherwise(F.lit(""))
+        "content", F.when(F.col("_reason").isNull() & found, F.col("_content")).otherwise(reduce(F.lit("")))
     ).drop("_reason", "_content")

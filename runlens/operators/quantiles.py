@@ -2,19 +2,19 @@
 
 An exact median with Spark's ``percentile`` keeps every distinct value of a
 group in one buffer, which fails for a group with tens of millions of
-values.  Here an approximate quantile sketch (``percentile_approx``, rank
-error at most ``n / accuracy``) first brackets the wanted ranks by two
-values per group; then one pass counts the values below the bracket and
-gathers only the values inside it, about ``8 n / accuracy`` per group,
-from which the exact ranks are read.  A group whose bracket misses a
-wanted rank (the sketch bound rules this out) is redone exactly on its own.
+values.  Here equal values are counted first.  A quantile sketch
+(``percentile_approx``) then cuts each group into slots: every twentieth of
+the group, with a narrow one around the wanted quantile, and one for each cut
+itself.  The slots' exact sizes tell which slot holds a wanted rank, and only
+that slot's distinct values are gathered, about ``8 n / accuracy`` of them.
+Any rank is found exactly; one far from ``quantile`` only gathers more.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -29,49 +29,53 @@ def values_at_ranks(
     """Per group of ``keys``: ``n`` (non-null values) and, for each name in
     ``ranks``, the value at the 1-based rank that ``ranks[name](n)`` gives.
 
-    All ranks should lie near ``quantile * n`` (for instance the two middle
-    ranks of a median).
+    Ranks near ``quantile * n`` (for instance the two middle ranks of a
+    median) are the cheapest.
     """
     keys = list(keys)
     vals = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
+    kind = vals.schema["_v"].dataType
     delta = 4.0 / accuracy
-    lo_q, hi_q = max(0.0, quantile - delta), min(1.0, quantile + delta)
-    bounds = vals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("_v", [lo_q, hi_q], accuracy).alias("_b"),
-    ).select(*keys, "n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
-    for name, rank in ranks.items():
-        bounds = bounds.withColumn(f"_k_{name}", rank(F.col("n")).cast("long"))
-    rank_cols = [f"_k_{name}" for name in ranks]
-
-    joined = vals.join(bounds, keys)
-    inside = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
-    gathered = joined.groupBy(*keys, "n", "_lo", "_hi", *rank_cols).agg(
-        F.count(F.when(F.col("_v") < F.col("_lo"), 1)).alias("_below"),
-        F.array_sort(F.collect_list(F.when(inside, F.col("_v")))).alias("_c"),
+    cuts = sorted({i / 20 for i in range(1, 20)} | {max(0.0, quantile - delta), min(1.0, quantile + delta)})
+    groups = vals.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx("_v", cuts, accuracy).alias("_cuts")
     )
-    covered = F.lit(True)
-    for c in rank_cols:
-        covered = covered & (F.col(c) > F.col("_below")) & (F.col(c) <= F.col("_below") + F.size("_c"))
-    checked = gathered.withColumn("_ok", covered)
-
-    ok = checked.where(F.col("_ok")).select(
-        *keys,
-        "n",
-        *[F.element_at("_c", (F.col(f"_k_{name}") - F.col("_below")).cast("int")).alias(name) for name in ranks],
+    for name, rank in ranks.items():
+        groups = groups.withColumn(f"_k_{name}", rank(F.col("n")).cast("long"))
+    group = [*keys, "n", *[f"_k_{name}" for name in ranks]]
+
+    below = F.size(F.filter("_cuts", lambda c: c < F.col("_v")))
+    up_to = F.size(F.filter("_cuts", lambda c: c <= F.col("_v")))
+    counted = vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_n"))
+    slotted = counted.join(groups, keys).select(*group, "_v", "_n", (below + up_to).alias("_slot"))
+
+    earlier = Window.partitionBy(*keys).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
+    slots = slotted.groupBy(*group, "_slot").agg(F.sum("_n").alias("_size"))
+    slots = slots.withColumn("_before", F.coalesce(F.sum("_size").over(earlier), F.lit(0)))
+    holds_a_rank = F.lit(False)
+    for name in ranks:
+        k = F.col(f"_k_{name}")
+        holds_a_rank = holds_a_rank | ((k > F.col("_before")) & (k <= F.col("_before") + F.col("_size")))
+    wanted = slots.where(holds_a_rank).select(*keys, "_slot", "_before")
+
+    gathered = slotted.join(wanted, [*keys, "_slot"]).groupBy(*group, "_slot", "_before").agg(
+        F.array_sort(F.collect_list(F.struct("_v", "_n"))).alias("_values")
     )
-    missed = checked.where(~F.col("_ok")).select(*keys, *rank_cols)
-    redo = (
-        vals.join(missed, keys)
-        .groupBy(*keys, *rank_cols)
-        .agg(F.count(F.lit(1)).alias("n"), F.array_sort(F.collect_list("_v")).alias("_all"))
-        .select(
-            *keys,
-            "n",
-            *[F.element_at("_all", F.col(f"_k_{name}").cast("int")).alias(name) for name in ranks],
+
+    def value_at(rank: Column) -> Column:
+        """Walk the sorted values until ``rank`` is used up; null if it lies in another slot."""
+        start = F.struct((rank - F.col("_before")).alias("left"), F.lit(None).cast(kind).alias("v"))
+        return F.aggregate(
+            "_values",
+            start,
+            lambda at, x: F.when(
+                at["left"] > 0, F.struct((at["left"] - x["_n"]).alias("left"), x["_v"].alias("v"))
+            ).otherwise(at),
+            lambda at: F.when(at["left"] <= 0, at["v"]),
         )
-    )
-    return ok.unionByName(redo)
+
+    found = gathered.select(*keys, "n", *[value_at(F.col(f"_k_{name}")).alias(name) for name in ranks])
+    return found.groupBy(*keys, "n").agg(*[F.max(name).alias(name) for name in ranks])
 
 
 def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "median") -> DataFrame:

@@ -11,6 +11,10 @@ so the sequence operators here split each key by a time bucket:
    each bucket the last row of the bucket before it;
 4. the first row of each bucket takes its predecessor from there.
 
+Keys and bucket travel as one struct column.  Structs with equal or null
+fields are equal, so null is a key too, and every window, aggregate and join
+on that column uses the same partitioning: the rows are shuffled once.
+
 The result equals an unsplit window ordered by ``(ts, tiebreak)``.  Exact
 copies (rows sharing the tie-break id) are removed first with a partially
 aggregated de-duplication, so a huge group of copies is collapsed per task
@@ -21,25 +25,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
 
 
-def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Equi-join on ``keys`` where null keys match each other (null is a key too)."""
-    renamed = right
-    for k in keys:
-        renamed = renamed.withColumnRenamed(k, f"_r_{k}")
-    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
-    joined = left.join(renamed, cond, how)
-    return joined.drop(*[f"_r_{k}" for k in keys])
+def time_bucket(keys: Sequence[str], ts: str, unit: str = "day") -> Column:
+    """The bucket a row falls in: its keys and its timestamp truncated to ``unit``."""
+    named = [F.col(k).alias(f"key{i}") for i, k in enumerate(keys)]
+    return F.struct(*named, F.date_trunc(unit, F.col(ts)).alias("time"))
 
 
-def time_bucket(ts: str, unit: str = "day") -> Column:
-    """The bucket a row falls in: its timestamp truncated to ``unit``."""
-    return F.date_trunc(unit, F.col(ts))
+def _buckets_of_a_key(keys: Sequence[str]) -> WindowSpec:
+    """One key's buckets in order of time."""
+    return Window.partitionBy(*[F.col(f"{BUCKET}.key{i}") for i in range(len(keys))]).orderBy(f"{BUCKET}.time")
 
 
 def distinct_in_order(
@@ -60,7 +60,7 @@ def distinct_in_order(
     """
     if copies:
         df = df.dropDuplicates([*keys, ts, tiebreak])
-    return df.withColumn(BUCKET, time_bucket(ts, unit))
+    return df.withColumn(BUCKET, time_bucket(keys, ts, unit))
 
 
 def with_previous(
@@ -76,26 +76,23 @@ def with_previous(
     the value on the previous distinct row of the same key, ordered by
     ``(ts, tiebreak)``; null on a key's first row.
 
-    The output keeps ``_bucket`` (the day of ``ts`` by default) so callers can
+    The output keeps ``_bucket`` (by day of ``ts`` unless told otherwise) so callers can
     continue with bucketed windows such as :func:`running_sum`.
     """
     keys = list(keys)
     cols = list(dict.fromkeys([ts, tiebreak, *carry]))
     rows = distinct_in_order(df, keys, ts, tiebreak, unit, copies)
-    w = Window.partitionBy(*keys, BUCKET).orderBy(ts, tiebreak)
+    w = Window.partitionBy(BUCKET).orderBy(ts, tiebreak)
     for c in cols:
         rows = rows.withColumn(f"_lag_{c}", F.lag(F.col(c)).over(w))
 
-    # The windowed rows are already partitioned by (key, bucket), so the
-    # per-bucket summary needs no shuffle and no second pass over the input.
-    last_in_bucket = rows.groupBy(*keys, BUCKET).agg(
+    # The windowed rows are already partitioned by bucket, so neither the
+    # per-bucket summary nor the join back shuffles them again.
+    last_in_bucket = rows.groupBy(BUCKET).agg(
         F.max_by(F.struct(*cols), F.struct(ts, tiebreak)).alias("_last")
     )
-    wb = Window.partitionBy(*keys).orderBy(BUCKET)
-    before = last_in_bucket.select(
-        *keys, BUCKET, F.lag(F.col("_last")).over(wb).alias("_before")
-    )
-    joined = join_on_keys(rows, before, [*keys, BUCKET])
+    before = last_in_bucket.select(BUCKET, F.lag("_last").over(_buckets_of_a_key(keys)).alias("_before"))
+    joined = rows.join(before, BUCKET, "left")
     first_in_bucket = F.col(f"_lag_{tiebreak}").isNull()
     for c in cols:
         joined = joined.withColumn(
@@ -129,14 +126,14 @@ def running_agg(
     agg = F.sum if how == "sum" else F.max
     keys = list(keys)
     upper = Window.currentRow if inclusive else -1
-    w = Window.partitionBy(*keys, BUCKET).orderBy(ts, tiebreak).rowsBetween(
+    w = Window.partitionBy(BUCKET).orderBy(ts, tiebreak).rowsBetween(
         Window.unboundedPreceding, upper
     )
     inner = df.withColumn("_inner", agg(F.col(value)).over(w))
-    totals = inner.groupBy(*keys, BUCKET).agg(agg(F.col(value)).alias("_total"))
-    wb = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, BUCKET, agg("_total").over(wb).alias("_offset"))
-    joined = join_on_keys(inner, offsets, [*keys, BUCKET])
+    totals = inner.groupBy(BUCKET).agg(agg(F.col(value)).alias("_total"))
+    earlier = _buckets_of_a_key(keys).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(BUCKET, agg("_total").over(earlier).alias("_offset"))
+    joined = inner.join(offsets, BUCKET, "left")
     if how == "sum":
         combined = F.coalesce(F.col("_inner"), F.lit(0)) + F.coalesce(F.col("_offset"), F.lit(0))
     else:

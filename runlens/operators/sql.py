@@ -18,6 +18,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from runlens.session import ensure_checkpoint_dir
+
 SUCCESS, FAILED = "SUCCESS", "FAILED"
 
 
@@ -92,6 +94,8 @@ def submit(job: Callable[[], DataFrame], show_rows: int = 20) -> JobOutcome:
     does, and report the outcome instead of raising."""
     try:
         df = job()
+        ensure_checkpoint_dir(df.sparkSession)
+        df = df.checkpoint()  # printing and later readers take the stored rows: the job runs once
         buf = io.StringIO()
         with redirect_stdout(buf):
             df.show(show_rows)

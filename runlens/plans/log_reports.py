@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.functions.sketches import frequent_items
 from runlens.functions.states import FAILED
 from runlens.functions.text import lines, tail_lines, words
 from runlens.operators.logs import fetch_logs, log_locations
@@ -49,15 +48,16 @@ def driver_log_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     quarantined.  Returns the logs table.
     """
     root = out_dir or new_job_dir(spark, "driver_logs")
-    ensure_checkpoint_dir(spark)
-    logs = decoded(latest_driver_logs(_objects(spark, data_dir))).checkpoint()
-    logs.where(F.col("content").isNotNull()).select(*LOG_COLUMNS).write.mode("overwrite").parquet(
-        f"{root}/logs"
+    logs = decoded(latest_driver_logs(_objects(spark, data_dir))).select(
+        *LOG_COLUMNS, "version_id", "size_bytes", "reason"
     )
-    logs.where(F.col("reason").isNotNull()).select(
+    # The text is written once; each reason is a partition of its own.
+    logs.write.mode("overwrite").partitionBy("reason").parquet(f"{root}/logs")
+    stored = spark.read.schema(logs.schema).parquet(f"{root}/logs")
+    stored.where(F.col("reason").isNotNull()).select(
         "bucket", "object_key", "version_id", "size_bytes", "reason"
     ).write.mode("overwrite").parquet(f"{root}/quarantine")
-    return spark.read.parquet(f"{root}/logs")
+    return stored.where(F.col("reason").isNull() | (F.col("reason") == "not_utf8")).select(*LOG_COLUMNS)
 
 
 def corrupt_log_objects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -96,11 +96,11 @@ def exception_signature(content) -> "F.Column":
 def log_error_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed runs per exception signature of their driver stderr."""
     failed = run_status(read_table(spark, data_dir, "run_polls")).where(F.col("status") == FAILED)
-    logs = readable_driver_logs(_objects(spark, data_dir)).where(F.col("log_type") == "stderr")
-    runs = logs.join(failed.select("application_id", "job_run_id"), ["application_id", "job_run_id"])
-    return runs.groupBy(exception_signature(F.col("content")).alias("signature")).agg(
-        F.count(F.lit(1)).alias("runs")
+    logs = readable_driver_logs(_objects(spark, data_dir), ["stderr"]).select(
+        "application_id", "job_run_id", exception_signature(F.col("content")).alias("signature")
     )
+    runs = logs.join(failed.select("application_id", "job_run_id"), ["application_id", "job_run_id"])
+    return runs.groupBy("signature").agg(F.count(F.lit(1)).alias("runs"))
 
 
 def log_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,23 +113,24 @@ def log_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_top_error_signatures(
-    spark: SparkSession, data_dir: str, k: int = 20, counters: int = 1000
-) -> DataFrame:
-    """The ``k`` most frequent error lines of driver stderr logs, in one pass.
+def top_items(items: DataFrame, column: str, k: int, counters: int = 1000) -> DataFrame:
+    """``item, count_estimate`` of the ``k`` most frequent values, in one pass.
 
-    Each task keeps a bounded frequent-items summary of its error lines
-    (:mod:`runlens.functions.sketches`); only those summaries are shuffled.
-    Every estimate lies between the true count and the true count plus
-    ``1 / (counters + 1)`` of all error lines, and every line above that share
-    is found.
+    Each task keeps a sketch of at most ``counters`` values, and only the
+    sketches are merged.  An estimate is never below the true count, and
+    exceeds it by less than 1% of all values with 1000 counters.
     """
-    logs = readable_driver_logs(_objects(spark, data_dir)).where(F.col("log_type") == "stderr")
+    top = items.agg(F.expr(f"approx_top_k(`{column}`, {k}, {counters})").alias("top"))
+    return top.select(F.explode("top").alias("t")).select("t.item", F.col("t.count").alias("count_estimate"))
+
+
+def approx_top_error_signatures(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` most frequent error lines of driver stderr logs, in one pass."""
+    logs = readable_driver_logs(_objects(spark, data_dir), ["stderr"])
     err = logs.select(F.explode(lines(F.col("content"))).alias("line")).where(
         F.col("line").rlike(ERROR_LINE)
     )
-    counts = frequent_items(err, "line", counters).withColumnRenamed("item", "line")
-    return counts.orderBy(F.col("count_estimate").desc(), F.col("line")).limit(k)
+    return top_items(err, "line", k).withColumnRenamed("item", "line")
 
 
 def executor_log_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,10 +206,8 @@ def failed_batch_log_report(spark: SparkSession, data_dir: str, tail: int = 5) -
         F.col("batch_id").isNotNull()
     )
     stderr = log_locations(failed, log_types=(("stderr", 0),))
-    logs = fetch_logs(stderr, _objects(spark, data_dir))
-    return logs.select(
-        "batch_id", "task_seq", "task_name", "job_run_id", tail_lines(F.col("content"), tail).alias("tail")
-    )
+    logs = fetch_logs(stderr, _objects(spark, data_dir), lambda text: tail_lines(text, tail))
+    return logs.select("batch_id", "task_seq", "task_name", "job_run_id", F.col("content").alias("tail"))
 
 
 def failed_runs_set_compare(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -133,9 +133,7 @@ def log_failure_classifier(
     of training, on which accuracy is measured).
     """
     failed = run_status(read_table(spark, data_dir, "run_polls")).where(F.col("status") == FAILED)
-    logs = readable_driver_logs(read_table(spark, data_dir, "store_objects")).where(
-        F.col("log_type") == "stderr"
-    )
+    logs = readable_driver_logs(read_table(spark, data_dir, "store_objects"), ["stderr"])
     runs = logs.join(failed.select("application_id", "job_run_id"), ["application_id", "job_run_id"])
     data = runs.select(
         "job_run_id",

@@ -14,6 +14,7 @@ from runlens.functions.states import VALID_STATES
 from runlens.functions.timecols import seconds_between
 from runlens.operators.intervals import peak_overlap_per_day
 from runlens.operators.sequences import running_agg, with_previous
+from runlens.operators.writes import split_by
 from runlens.session import new_job_dir
 from runlens.sources.tables import read_table
 
@@ -126,19 +127,14 @@ def classify_states(polls: DataFrame) -> DataFrame:
 def invalid_state_quarantine(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Split distinct polls into a clean table and a quarantine table with reasons.
+    """Split distinct polls into clean and quarantined ones, with reasons.
 
     Returns the quarantine rows: poll_id, job_run_id, state, reason.
     """
     root = out_dir or new_job_dir(spark, "poll_states")
     polls = classify_states(read_table(spark, data_dir, "run_polls").dropDuplicates(["poll_id"]))
-    polls.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(
-        f"{root}/clean"
-    )
-    polls.where(F.col("reason").isNotNull()).select(
-        "poll_id", "job_run_id", "state", "reason"
-    ).write.mode("overwrite").parquet(f"{root}/quarantine")
-    return spark.read.parquet(f"{root}/quarantine")
+    stored = split_by(polls, F.col("reason").isNull(), "clean", root)
+    return stored.where(~F.col("clean")).select("poll_id", "job_run_id", "state", "reason")
 
 
 def limit_rows_ordered(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from runlens.functions.conf import CONF, memory_mib, settings
 from runlens.operators.run_status import distinct_runs, submitted_run_status
 from runlens.operators.sequences import with_previous
+from runlens.operators.writes import split_by
 from runlens.session import new_job_dir
 from runlens.sources.objects import latest_versions, object_uri
 from runlens.sources.tables import read_table
@@ -196,11 +197,8 @@ def job_submission_validation(spark: SparkSession, data_dir: str, out_dir: str |
     root = out_dir or new_job_dir(spark, "submissions")
     runs = read_table(spark, data_dir, "job_runs").dropDuplicates(["job_run_id"])
     checked = validation_reasons(runs, read_table(spark, data_dir, "applications"))
-    checked.where(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(f"{root}/clean")
-    checked.where(F.size("reasons") > 0).select("job_run_id", "reasons").write.mode("overwrite").parquet(
-        f"{root}/quarantine"
-    )
-    return spark.read.parquet(f"{root}/quarantine")
+    stored = split_by(checked, F.size("reasons") == 0, "clean", root)
+    return stored.where(~F.col("clean")).select("job_run_id", "reasons")
 
 
 def default_application_pick(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,19 @@
 """The object-store inventory (``store_objects``): versions, log keys, bodies.
 
 Bodies are the heavy column.  Every helper here narrows by key and picks
-versions on the light columns first, then brings bodies in with a semi join,
-so a scan never drags bodies through a shuffle it does not need.
+versions on the light columns first, so a scan never drags bodies through a
+shuffle it does not need.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runlens.functions.gzip_text import gunzip_utf8
+from runlens.session import new_job_dir
 
 OBJECT_KEYS = ("bucket", "object_key", "version_id")
 
@@ -34,16 +37,28 @@ def latest_versions(objects: DataFrame) -> DataFrame:
     """Keep, per ``(bucket, object_key)``, the version with the latest
     ``last_modified`` (ties: the greatest ``version_id``).
 
-    The choice is made on the light columns only; bodies join back through a
-    left-semi join on the full version key.
+    Objects without a full version key are left out.  The choice is made on
+    the light columns only.  The superseded versions, mostly few, are stored
+    first: Spark then knows their size, and where they are small enough to
+    broadcast, bodies are filtered in place.
     """
-    newest = (
-        objects.select("bucket", "object_key", "version_id", "last_modified")
-        .groupBy("bucket", "object_key")
-        .agg(F.max(F.struct("last_modified", "version_id")).alias("m"))
-        .select("bucket", "object_key", F.col("m.version_id").alias("version_id"))
+    versions = objects.select("bucket", "object_key", "version_id", "last_modified")
+    newest = versions.groupBy("bucket", "object_key").agg(
+        F.max(F.struct("last_modified", "version_id"))["version_id"].alias("_newest"),
+        F.min("version_id").alias("_least"),
+        F.max("version_id").alias("_greatest"),
+    )
+    several = newest.where(~F.col("_least").eqNullSafe(F.col("_greatest")) | F.col("_newest").isNull())
+    superseded = (
+        versions.join(several, ["bucket", "object_key"])
+        .where(~F.col("version_id").eqNullSafe(F.col("_newest")))
+        .select(*OBJECT_KEYS)
+        .distinct()
     )
-    return objects.join(newest, list(OBJECT_KEYS), "left_semi")
+    path = new_job_dir(objects.sparkSession, "superseded_versions")
+    superseded.write.parquet(path)
+    stored = objects.sparkSession.read.schema(superseded.schema).parquet(path)
+    return objects.dropna(subset=list(OBJECT_KEYS)).join(stored, list(OBJECT_KEYS), "left_anti")
 
 
 def with_driver_log_key(objects: DataFrame) -> DataFrame:
@@ -77,15 +92,16 @@ def decoded(objects: DataFrame, body: str = "body") -> DataFrame:
     )
 
 
-def readable_driver_logs(objects: DataFrame) -> DataFrame:
+def readable_driver_logs(objects: DataFrame, log_types: Sequence[str] = LOG_TYPES) -> DataFrame:
     """Decoded text of the latest driver logs whose gzip and UTF-8 both decode.
 
+    Only logs of ``log_types`` are decoded.
+
     Columns: ``bucket, object_key, application_id, job_run_id, log_type,
     content``.
     """
-    logs = latest_driver_logs(
-        objects.select("bucket", "object_key", "version_id", "last_modified", "body")
-    )
+    logs = with_driver_log_key(objects.select("bucket", "object_key", "version_id", "last_modified", "body"))
+    logs = latest_versions(logs.where(F.col("log_type").isin(*log_types)))
     return (
         decoded(logs)
         .where(F.col("reason").isNull())

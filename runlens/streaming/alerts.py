@@ -1,9 +1,9 @@
 """Streaming alert: each run once, the first time its status resolves to FAILED.
 
-Every micro-batch upserts the poll summaries of the runs it touches; runs
+Every micro-batch adds the poll summaries of the runs it touches; runs
 whose merged status is FAILED and that have no alert yet are appended to
 the alerts table under the micro-batch id.  A replayed micro-batch rewrites
-the same partition with the same rows (alerts written by earlier batches
+the same folder with the same rows (alerts written by earlier batches
 are excluded), so a restart neither loses nor repeats alerts.
 """
 
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from runlens.functions.states import FAILED
 from runlens.operators.run_status import RUN_KEYS
-from runlens.streaming.run_table import SUMMARY_SCHEMA, merge_polls
-from runlens.streaming.tables import read_existing, rows_for_keys
+from runlens.streaming.run_table import merge_polls, read_summaries
+from runlens.streaming.tables import read_existing
 
 ALERT_SCHEMA = (
     "application_id string, job_run_id string, failed_at timestamp_ntz, details string, batch_id bigint"
@@ -32,24 +32,17 @@ def _alerts_of(merged: DataFrame) -> DataFrame:
 
 
 def alert_batch(spark: SparkSession, root: str, polls: DataFrame, batch_id: int) -> None:
-    """Process one micro-batch of polls: upsert summaries, append new alerts."""
+    """Process one micro-batch of polls: add summaries, append new alerts."""
     polls = polls.persist()
-    merge_polls(spark, f"{root}/runs", polls)
-    merged = rows_for_keys(spark, f"{root}/runs", polls, RUN_KEYS, SUMMARY_SCHEMA)
+    merge_polls(f"{root}/runs", polls, batch_id)
     alerts_path = f"{root}/alerts"
-    new = _alerts_of(merged)
+    new = _alerts_of(read_summaries(spark, f"{root}/runs", only=polls))
     earlier = read_existing(spark, alerts_path, ALERT_SCHEMA)
     if earlier is not None:
         new = new.join(
             earlier.where(F.col("batch_id") != batch_id).select(*RUN_KEYS), list(RUN_KEYS), "left_anti"
         )
-    (
-        new.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(alerts_path)
-    )
+    new.write.mode("overwrite").parquet(f"{alerts_path}/batch_id={batch_id}")
     polls.unpersist()
 
 
@@ -79,5 +72,4 @@ def current_alerts(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame(
             [], "application_id string, job_run_id string, failed_at timestamp_ntz, details string"
         )
-    summary = read_existing(spark, f"{root}/runs", SUMMARY_SCHEMA)
-    return _alerts_of(summary).join(alerts, list(RUN_KEYS), "left_semi")
+    return _alerts_of(read_summaries(spark, f"{root}/runs", only=alerts)).join(alerts, list(RUN_KEYS), "left_semi")

@@ -1,67 +1,44 @@
-"""Incremental driver-log ingest: each run takes objects modified after the
-previous run's high-water mark, upserts them into the logs table and
-appends the unreadable ones to a quarantine table with the reason.
+"""Incremental driver-log ingest: each run takes the objects modified after the
+previous run's high-water mark and adds them, decoded, to the logs table.
 
-The table keeps, per ``(bucket, object_key)``, the version with the latest
-``(last_modified, version_id)`` together with its decoded text and decode
-reason; readers see only the readable ones.  A newer unreadable version
-therefore replaces an older readable one, and is quarantined with its reason.
+An increment writes its own objects only.  Readers take the version with the
+latest ``(last_modified, version_id)`` per ``(bucket, object_key)``, so a newer
+unreadable version replaces an older readable one.  Unreadable objects stay in
+the table with the reason, apart from the logs: that is the quarantine list.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlens.functions.timecols import ntz
-from runlens.session import ensure_checkpoint_dir
 from runlens.sources.objects import decoded, latest_versions, with_driver_log_key
-from runlens.streaming.tables import merge_into, read_existing, read_mark, write_mark
+from runlens.streaming.tables import read_increments, read_mark, write_increment, write_mark
 
-LOG_KEYS = ("bucket", "object_key")
+OBJECT_SCHEMA = (
+    "bucket string, object_key string, version_id string, last_modified timestamp_ntz, size_bytes bigint, "
+    "application_id string, job_run_id string, log_type string, reason string, content string"
+)
+OBJECT_COLUMNS = [field.split()[0] for field in OBJECT_SCHEMA.split(", ")]
 
 
 def ingest_new_driver_logs(spark: SparkSession, objects: DataFrame, root: str) -> int:
     """One ingest run over the object inventory ``objects``; returns the
     number of new object versions taken."""
-    ensure_checkpoint_dir(spark)
-    mark_path = f"{root}/_mark"
-    mark = read_mark(spark, mark_path).get("last_modified")
+    number, mark = read_mark(spark, f"{root}/marks")
     logs = with_driver_log_key(objects)
     if mark is not None:
         logs = logs.where(F.col("last_modified") > ntz(mark))
     top = logs.agg(F.count(F.lit(1)).alias("n"), F.max("last_modified").alias("hi")).first()
     if not top["n"]:
         return 0
-    newest = decoded(latest_versions(logs)).checkpoint()
-    delta = newest.select(
-        "bucket",
-        "object_key",
-        F.struct(
-            "last_modified", "version_id", "application_id", "job_run_id", "log_type",
-            "size_bytes", "reason", "content",
-        ).alias("latest"),
-    )
-    merge_into(
-        spark,
-        f"{root}/logs",
-        delta,
-        LOG_KEYS,
-        [F.max_by("latest", F.struct("latest.last_modified", "latest.version_id")).alias("latest")],
-    )
-    run_mark = top["hi"].strftime("%Y-%m-%d %H:%M:%S.%f")
-    # This run's unreadable versions, in a partition named by its mark: a
-    # replayed run rewrites the same partition.
-    (
-        newest.where(F.col("reason").isNotNull())
-        .select("bucket", "object_key", "version_id", "last_modified", "reason")
-        .withColumn("ingest_mark", F.lit(run_mark))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("ingest_mark")
-        .parquet(f"{root}/quarantine")
-    )
-    write_mark(spark, mark_path, {"last_modified": run_mark})
+    # What arrives from here on belongs to the next run.
+    logs = logs.where(F.col("last_modified") <= ntz(top["hi"]))
+    write_increment(decoded(latest_versions(logs)).select(*OBJECT_COLUMNS), f"{root}/logs", number + 1)
+    write_mark(spark, f"{root}/marks", number + 1, top["hi"].strftime("%Y-%m-%d %H:%M:%S.%f"))
     return int(top["n"])
 
 
@@ -73,9 +50,7 @@ def ingest_driver_logs_incrementally(
 
     Returns the logs table.
     """
-    import datetime as dt
-
-    mark = read_mark(spark, f"{root}/_mark").get("last_modified")
+    _, mark = read_mark(spark, f"{root}/marks")
     pending = with_driver_log_key(objects)
     if mark is not None:
         pending = pending.where(F.col("last_modified") > ntz(mark))
@@ -93,28 +68,15 @@ def ingest_driver_logs_incrementally(
 
 def read_logs(spark: SparkSession, root: str) -> DataFrame:
     """The logs table: readable latest versions with their decoded text."""
-    stored = read_existing(spark, f"{root}/logs")
-    if stored is None:
-        return spark.createDataFrame(
-            [], "bucket string, object_key string, application_id string, job_run_id string, log_type string, content string"
-        )
-    return stored.where(F.col("latest.content").isNotNull()).select(
-        "bucket",
-        "object_key",
-        F.col("latest.application_id").alias("application_id"),
-        F.col("latest.job_run_id").alias("job_run_id"),
-        F.col("latest.log_type").alias("log_type"),
-        F.col("latest.content").alias("content"),
+    stored = latest_versions(read_increments(spark, f"{root}/logs", OBJECT_SCHEMA))
+    return stored.where(F.col("content").isNotNull()).select(
+        "bucket", "object_key", "application_id", "job_run_id", "log_type", "content"
     )
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Every object version an ingest run could not read, with the reason."""
-    schema = (
-        "bucket string, object_key string, version_id string, last_modified timestamp_ntz, "
-        "reason string, ingest_mark string"
+    stored = read_increments(spark, f"{root}/logs", OBJECT_SCHEMA)
+    return stored.where(F.col("reason").isNotNull()).select(
+        "bucket", "object_key", "version_id", "last_modified", "reason", "increment"
     )
-    stored = read_existing(spark, f"{root}/quarantine", schema)
-    if stored is None:
-        return spark.createDataFrame([], schema)
-    return stored

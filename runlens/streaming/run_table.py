@@ -17,14 +17,15 @@ from pyspark.sql import functions as F
 from runlens.functions.states import INITIAL_STATE, SUCCESS, is_terminal
 from runlens.functions.timecols import ntz
 from runlens.operators.run_status import RUN_KEYS
-from runlens.streaming.tables import DEFAULT_BUCKETS, merge_into, read_existing, read_mark, write_mark
+from runlens.streaming.tables import COMPACT_EVERY, merge_increment, read_combined, read_mark, write_mark
 
 SUMMARY_SCHEMA = (
     "application_id string, job_run_id string, "
     "first_terminal struct<observed_at:timestamp_ntz, poll_id:bigint, state:string, state_details:string>, "
-    "last struct<observed_at:timestamp_ntz, poll_id:bigint, state:string>, hash_bucket int"
+    "last struct<observed_at:timestamp_ntz, poll_id:bigint, state:string>"
 )
 
+
 def combine_summaries() -> list:
     """Aggregates merging summaries of one run: earliest terminal, latest poll."""
     return [F.min("first_terminal").alias("first_terminal"), F.max("last").alias("last")]
@@ -53,25 +54,25 @@ def status_from_summary(summary: DataFrame) -> DataFrame:
 
 
 def merge_polls(
-    spark: SparkSession, table: str, polls: DataFrame, buckets: int = DEFAULT_BUCKETS
+    table: str, polls: DataFrame, number: int, compact_every: int = COMPACT_EVERY
 ) -> None:
-    """Upsert a batch of polls into the runs summary table.
+    """Merge increment ``number`` of polls into the runs summary table.
 
-    ``buckets`` (hash partitions of the table) should grow with the number of
-    runs, so that one bucket stays a comfortable file and task.  Keep it
-    fixed for the life of a table.
+    Numbers count up from 0.  An increment that runs again changes nothing.
     """
-    merge_into(spark, table, poll_summary(polls), RUN_KEYS, combine_summaries(), buckets)
+    merge_increment(
+        poll_summary(polls), table, number, SUMMARY_SCHEMA, RUN_KEYS, combine_summaries(), compact_every
+    )
+
+
+def read_summaries(spark: SparkSession, table: str, only: DataFrame | None = None) -> DataFrame:
+    """Summaries of all runs, or of the runs in ``only``."""
+    return read_combined(spark, table, SUMMARY_SCHEMA, RUN_KEYS, combine_summaries(), only)
 
 
 def read_runs(spark: SparkSession, table: str) -> DataFrame:
     """The runs table (status view of the summaries)."""
-    summary = read_existing(spark, table, SUMMARY_SCHEMA)
-    if summary is None:
-        return spark.createDataFrame(
-            [], "application_id string, job_run_id string, status string, is_terminal boolean, success boolean"
-        )
-    return status_from_summary(summary)
+    return status_from_summary(read_summaries(spark, table))
 
 
 def upsert_increments(
@@ -79,17 +80,15 @@ def upsert_increments(
     polls: DataFrame,
     root: str,
     increment_hours: int = 24,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Merge ``polls`` into the runs table under ``root`` one increment of
     ``ingested_at`` at a time, resuming after the recorded high-water mark.
 
-    After each increment the table is upserted, then the increment's end is
-    recorded; a crash between the two only replays an increment, which
-    changes nothing.  Returns the runs table.
+    Each increment adds its own rows to the table, then its end is recorded;
+    a stop between the two only repeats an increment, which changes nothing.  Returns the runs table.
     """
-    table, mark_path = f"{root}/runs", f"{root}/_mark"
-    mark = read_mark(spark, mark_path).get("ingested_before")
+    table, marks = f"{root}/runs", f"{root}/marks"
+    number, mark = read_mark(spark, marks)
     pending = polls if mark is None else polls.where(F.col("ingested_at") >= ntz(mark))
     span = pending.agg(F.min("ingested_at").alias("lo"), F.max("ingested_at").alias("hi")).first()
     if span["lo"] is not None:
@@ -98,8 +97,9 @@ def upsert_increments(
         while start <= span["hi"]:
             end = start + step
             batch = pending.where((F.col("ingested_at") >= ntz(start)) & (F.col("ingested_at") < ntz(end)))
-            merge_polls(spark, table, batch, buckets)
-            write_mark(spark, mark_path, {"ingested_before": end.strftime("%Y-%m-%d %H:%M:%S")})
+            number += 1
+            merge_polls(table, batch, number)
+            write_mark(spark, marks, number, end.strftime("%Y-%m-%d %H:%M:%S"))
             start = end
     return read_runs(spark, table)
 
@@ -109,13 +109,12 @@ def status_stream(
     landing: str,
     root: str,
     files_per_batch: int = 10,
-    buckets: int = DEFAULT_BUCKETS,
 ):
     """Start a stream over poll files landing in ``landing`` that keeps the
     runs table under ``root`` current; returns the StreamingQuery.
 
     The streaming checkpoint records which files were processed, and each
-    micro-batch's upsert is idempotent, so a restarted stream neither loses
+    micro-batch's merge is idempotent, so a restarted stream neither loses
     nor double-counts polls.  Runs until the files present are processed.
     """
     table = f"{root}/runs"
@@ -126,7 +125,7 @@ def status_stream(
         .parquet(landing)
     )
     return (
-        stream.writeStream.foreachBatch(lambda df, _bid: merge_polls(spark, table, df, buckets))
+        stream.writeStream.foreachBatch(lambda df, batch_id: merge_polls(table, df, batch_id))
         .option("checkpointLocation", f"{root}/_stream")
         .trigger(availableNow=True)
         .start()

@@ -149,17 +149,15 @@ def test_approx_top_error_signatures(spark, logdata):
 def test_frequent_items_bounds(spark):
     import random
 
-    from runlens.functions.sketches import frequent_items
-
     rng = random.Random(2)
     items = [f"hot{i}" for i in range(5) for _ in range(400)] + [f"cold{rng.randrange(5000)}" for _ in range(8000)]
     rng.shuffle(items)
     df = spark.createDataFrame([(x,) for x in items], "v string").repartition(6)
-    got = {r.item: r.count_estimate for r in frequent_items(df, "v", k=50).collect()}
+    got = {r.item: r.count_estimate for r in log_reports.top_items(df, "v", 20).collect()}
     true = collections.Counter(items)
     n = len(items)
     for item, est in got.items():
-        assert true[item] <= est <= true[item] + n / 51
+        assert true[item] <= est <= true[item] + n / 100
     assert {f"hot{i}" for i in range(5)} <= set(got)
 
 

@@ -69,3 +69,35 @@ def test_no_job_builds_a_cartesian_product(spark, sf0001, name, job):
 def test_durations_scan_slim_polls_once(spark, sf0001):
     scans = [x for x in plan(durations.run_durations(spark, sf0001)).splitlines() if "run_polls.parquet" in x]
     assert len(scans) == 1 and "state_details" not in scans[0]
+
+
+LOG_TEXT_JOBS = [
+    log_reports.log_level_counts,
+    log_reports.log_error_signatures,
+    log_reports.log_word_count,
+    log_reports.approx_top_error_signatures,
+    log_reports.executor_log_error_share,
+    log_reports.executor_lost_runs,
+    log_reports.failed_run_log_report,
+    log_reports.failed_runs_without_logs,
+    log_reports.failed_batch_log_report,
+]
+
+
+@pytest.mark.parametrize("job", LOG_TEXT_JOBS, ids=lambda j: j.__name__)
+def test_log_text_is_decoded_once(spark, sf0001, job):
+    assert plan(job(spark, sf0001)).count("ArrowEvalPython") == 1
+
+
+def test_sequence_rows_are_shuffled_once(spark, sf0001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        lines = plan(poll_reports.poll_sessions(spark, sf0001)).splitlines()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    joins = [i for i, line in enumerate(lines) if "SortMergeJoin" in line]
+    assert len(joins) >= 2
+    for i in joins:  # the rows come straight from their window, sorted and partitioned
+        left = [line for line in lines[i + 1:] if ":- " in line or ":  " in line]
+        before_window = left[: next(k for k, line in enumerate(left) if "Window" in line)]
+        assert not any("Exchange" in line for line in before_window)

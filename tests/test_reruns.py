@@ -1,17 +1,21 @@
 """Reruns, late arrivals and failures that must not leave old or partial results."""
 
 import datetime as dt
+import glob
 import tempfile
 
 from pyspark.sql import functions as F
 
 from runlens.__main__ import main
+from runlens.operators.run_status import run_status
 from runlens.operators.sql import run_script, submit
+from runlens.operators.writes import write_table
 from runlens.plans.log_reports import EXCEPTION_NAME
 from runlens.plans.log_templates import _merge_round, mine_templates
 from runlens.plans.submission_jobs import scheduled_slice_job
 from runlens.streaming.alerts import alert_batch, current_alerts
 from runlens.streaming.hourly import hourly_counts_stream, read_counts
+from runlens.streaming.run_table import merge_polls, read_runs
 
 
 def test_rerun_of_an_emptied_slice_returns_nothing(spark):
@@ -77,3 +81,48 @@ def test_sql_from_the_command_line(sf0001, capfd):
     assert main(["sql", "SELECT count(*) AS n FROM applications WHERE app_type <> :kind", sf0001, "--arg", "kind=Hive"]) == 0
     assert "SUCCESS" in capfd.readouterr().out
     assert main(["sql", "SELECT nothing FROM applications", sf0001]) == 1
+
+
+def test_increments_write_only_their_own_rows_and_may_stop_anywhere(spark):
+    root = tempfile.mkdtemp(prefix="runlens-increments-")
+    start = dt.datetime(2025, 3, 1, 10)
+    schema = (
+        "poll_id long, application_id string, job_run_id string, observed_at timestamp_ntz, state string, state_details string"
+    )
+    rows = [(i, "app", f"run{i % 3}", start - dt.timedelta(hours=i), state, None)
+            for i, state in enumerate(["SUCCESS", "RUNNING", "FAILED", "PENDING", "CANCELLED", "RUNNING", "FAILED", "RUNNING"])]
+    polls = spark.createDataFrame(rows, schema)
+    for number in range(8):
+        before = set(glob.glob(f"{root}/t/rows/*/*.parquet"))
+        for _ in range(2):  # the second time as after a stop
+            merge_polls(f"{root}/t", polls.where(F.col("poll_id") == number), number, compact_every=3)
+        new = set(glob.glob(f"{root}/t/rows/*/*.parquet")) - before
+        assert before <= set(glob.glob(f"{root}/t/rows/*/*.parquet"))
+        assert new and all(f"increment={number}/" in name for name in new)
+        expected = run_status(polls.where(F.col("poll_id") <= number)).select("job_run_id", "status").collect()
+        assert sorted(read_runs(spark, f"{root}/t").select("job_run_id", "status").collect()) == sorted(expected)
+    assert glob.glob(f"{root}/t/compacted/upto=5/*.parquet")
+
+
+def test_named_tables(spark):
+    location = tempfile.mkdtemp(prefix="runlens-named-") + "/t"
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "n int, part string")
+    try:
+        write_table(rows, "named_rows", "create", partition_by=["part"], location=location)
+        write_table(rows.select("part", "n"), "named_rows", "append", partition_by=["part"])
+        write_table(spark.createDataFrame([("b", 7)], "part string, n int"), "named_rows", "overwrite_partitions")
+        assert sorted(map(tuple, spark.table("named_rows").select("n", "part").collect())) == [(1, "a"), (1, "a"), (7, "b")]
+    finally:
+        spark.sql("DROP TABLE IF EXISTS named_rows")
+
+
+def test_a_job_runs_once(spark):
+    runs = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        runs.add(1)
+        yield from batches
+
+    outcome = submit(lambda: spark.range(3).coalesce(1).mapInPandas(counted, "id long"))
+    assert outcome.success and outcome.result.count() == 3
+    assert runs.value == 1

@@ -64,7 +64,7 @@ def test_upsert_increments_equal_batch_and_replay_changes_nothing(spark):
     df = polls(spark)
     expected = as_set(run_status(df))
     assert as_set(upsert_increments(spark, df, root, increment_hours=24)) == expected
-    merge_polls(spark, f"{root}/runs", df.where(F.col("poll_id") <= 6))
+    merge_polls(f"{root}/runs", df.where(F.col("poll_id") <= 6), 1000)
     assert as_set(read_runs(spark, f"{root}/runs")) == expected
     assert as_set(upsert_increments(spark, df, root, increment_hours=24)) == expected
 
