@@ -47,6 +47,7 @@ def main(argv: list[str] | None = None) -> int:
             result = jobs[args.job](spark, args.data_dir)
         if args.out:
             result.write.mode("overwrite").parquet(args.out)
+            result = spark.read.parquet(args.out)  # don't run the job again to print it
         if args.show:
             result.show(args.show, truncate=False)
         print("SUCCESS")

@@ -67,6 +67,12 @@ def settings(options: Column) -> Column:
     return F.aggregate(tokens(options), init, step, lambda acc: acc["out"])
 
 
+def last_conf(options: Column, key: str) -> Column:
+    """Value of the last ``--conf`` pair for ``key``; null if there is none."""
+    pairs = F.filter(settings(options), lambda x: (x["kind"] == F.lit(CONF)) & (x["conf_key"] == F.lit(key)))
+    return F.try_element_at(pairs, F.lit(-1))["conf_value"]
+
+
 def memory_mib(text: Column) -> Column:
     """MiB for a size such as ``32g``, ``32768m`` or ``512K``; null if unparsable."""
     m = F.regexp_extract(text, "^\\s*([0-9]+(?:\\.[0-9]+)?)\\s*([kKmMgGtT]?)\\s*$", 1)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runlens.plans import (
     batches,
+    capacity,
     catalog_jobs,
     durations,
     incremental,
@@ -26,6 +27,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 _MODULES = (
     run_reports,
     durations,
+    capacity,
     batches,
     poll_reports,
     log_reports,
@@ -39,7 +41,7 @@ _MODULES = (
 )
 
 _NOT_JOBS = {"resolve_runs", "batch_verdicts", "classify_states", "validation_reasons", "sql_fingerprint",
-             "exception_signature", "workflow_task_batches", "orders_by_segment", "wordcount_job",
+             "exception_signature", "workflow_task_batches", "orders_by_segment", "orders_by_month", "wordcount_job",
              "train_failure_risk", "submission_tokens", "held_out", "failure_cause", "mine_templates", "mask",
              "table_references", "staged_sql"}
 

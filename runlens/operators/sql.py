@@ -26,9 +26,16 @@ SUCCESS, FAILED = "SUCCESS", "FAILED"
 def run_sql(spark: SparkSession, sql: str, args: Mapping[str, Any] | None = None) -> DataFrame:
     """One Spark SQL statement with named parameters (``:name``) bound from ``args``.
 
-    Parse and analysis errors propagate as Spark exceptions.
+    Parse and analysis errors propagate as Spark exceptions.  ``${...}`` in the
+    text is left as it is, where Spark would put in settings and variables.
     """
-    return spark.sql(sql, args=dict(args) if args else None)
+    setting = "spark.sql.variable.substitute"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        return spark.sql(sql, args=dict(args) if args else None)
+    finally:
+        spark.conf.set(setting, usual)
 
 
 def literal_query(spark: SparkSession, value: str = "Hello, Spark SQL!", name: str = "greeting") -> DataFrame:
@@ -104,3 +111,18 @@ def submit(job: Callable[[], DataFrame], show_rows: int = 20) -> JobOutcome:
         return JobOutcome(SUCCESS, df, printed)
     except Exception as exc:
         return JobOutcome(FAILED, None, "", f"{type(exc).__name__}: {exc}", {"trace": traceback.format_exc()})
+
+
+def run_workflow(tasks: Sequence[tuple[str, Callable[[], DataFrame]]]) -> JobOutcome:
+    """Run named tasks in order; each starts only if the one before succeeded.
+
+    Returns the last task's outcome, or that of the one that failed, which
+    ``details["task"]`` names.
+    """
+    outcome = JobOutcome(SUCCESS)
+    for name, task in tasks:
+        outcome = submit(task)
+        outcome.details["task"] = name
+        if not outcome.success:
+            break
+    return outcome

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from runlens.operators.sampling import limit_rows
 from runlens.operators.slices import time_slice
-from runlens.operators.sql import run_job, run_script, run_sql
+from runlens.operators.sql import run_job, run_script, run_sql, run_workflow
 from runlens.operators.wordcount import word_count
 from runlens.operators.writes import write_table
 from runlens.session import new_job_dir
@@ -97,3 +97,37 @@ def events_in_slice(
 ) -> DataFrame:
     """The events one daily scheduled run processes."""
     return time_slice(read_table(spark, data_dir, "events"), "ts", schedule_time, offset_hour)
+
+
+DAILY_ORDERS_SQL = """SELECT CAST(o_orderdate AS DATE) AS order_day, count(*) AS orders, sum(o_totalprice) AS revenue
+FROM orders
+GROUP BY 1"""
+
+
+def orders_by_month(daily_orders: DataFrame) -> DataFrame:
+    """A user function: daily totals summed by month."""
+    return daily_orders.groupBy(F.trunc("order_day", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("days"), F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue")
+    )
+
+
+def daily_orders_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scheduled two-task workflow: a SQL task stores daily totals as the
+    catalog table ``daily_orders``, and a script task sums that table by month.
+
+    Raises with the name of the failed task if one fails.
+    """
+    register_tables(spark, data_dir, ("orders",))
+
+    def store_days() -> DataFrame:
+        days = run_sql(spark, DAILY_ORDERS_SQL)
+        write_table(days, "daily_orders", "overwrite", location=new_job_dir(spark, "daily_orders"))
+        return spark.table("daily_orders")
+
+    outcome = run_workflow([
+        ("SQL task", store_days),
+        ("Script task", lambda: run_job(spark, orders_by_month, {"daily_orders": "daily_orders"})),
+    ])
+    if not outcome.success:
+        raise RuntimeError(f"{outcome.details['task']} FAILED: {outcome.error}")
+    return outcome.result

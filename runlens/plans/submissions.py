@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.functions.conf import CONF, memory_mib, settings
+from runlens.functions.conf import CONF, last_conf, memory_mib, settings
+from runlens.functions.python_literal import pasted
 from runlens.operators.run_status import distinct_runs, submitted_run_status
 from runlens.operators.sequences import with_previous
 from runlens.operators.writes import split_by
@@ -63,14 +64,10 @@ def executor_resource_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     s = settings(F.col("spark_conf"))
     confs = F.filter(s, lambda x: x["kind"] == F.lit(CONF))
 
-    def last_value(key: str):
-        vals = F.filter(confs, lambda x: x["conf_key"] == F.lit(key))
-        return F.try_element_at(F.transform(vals, lambda x: x["conf_value"]), F.lit(-1))
-
     per_run = runs.select(
         "application_id",
-        last_value("spark.executor.cores").alias("_cores"),
-        last_value("spark.executor.memory").alias("_mem"),
+        last_conf(F.col("spark_conf"), "spark.executor.cores").alias("_cores"),
+        last_conf(F.col("spark_conf"), "spark.executor.memory").alias("_mem"),
         (F.size(F.filter(confs, lambda x: x["conf_key"] == F.lit("spark.executor.cores"))) > 0).alias("_has_cores"),
         (F.size(F.filter(confs, lambda x: x["conf_key"] == F.lit("spark.executor.memory"))) > 0).alias("_has_mem"),
     )
@@ -246,3 +243,18 @@ def staged_script_sql_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.join(scripts, "entry_point").where(
         ~F.col("staged_sql").eqNullSafe(F.col("sql_text"))
     ).select("job_run_id", "entry_point", "submitted_at", "sql_text", "staged_sql")
+
+
+def sql_quoting_damage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per SQL run, whether quoting its text into a driver script broke it
+    (``broken``), altered it (``changed``) or left it alone (``same``), and the
+    text that Spark was given."""
+    runs = distinct_runs(
+        read_table(spark, data_dir, "job_runs").where((F.col("job_kind") == "SQL") & F.col("sql_text").isNotNull()),
+        "sql_text",
+    )
+    given = F.col("delivered_sql")
+    outcome = F.when(given.isNull(), "broken").when(given == F.col("sql_text"), "same").otherwise("changed")
+    return runs.withColumn("delivered_sql", pasted(F.col("sql_text"))).select(
+        "job_run_id", outcome.alias("outcome"), "delivered_sql"
+    )
