@@ -131,6 +131,10 @@ def log_failure_classifier(
     Returns job_run_id, cause (the rule's label, null if none),
     predicted_cause, confidence and held_out (true for labelled runs kept out
     of training, on which accuracy is measured).
+
+    The text includes the exception line that a label comes from.  Held-out
+    accuracy therefore tells how well the rules are reproduced, not how well
+    causes are recognised without them.
     """
     failed = run_status(read_table(spark, data_dir, "run_polls")).where(F.col("status") == FAILED)
     logs = readable_driver_logs(read_table(spark, data_dir, "store_objects"), ["stderr"])
