@@ -1,36 +1,94 @@
-"""Let all members of a group meet in pairs of blocks of bounded size."""
+"""Find the linked members of groups of any size, in blocks of bounded size."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WITHIN = 2  # the side of rows that meet their own block
+from runlens.llm.components import components
+from runlens.llm.storage import stored
 
+WITHIN = 2  # the side of rows that are compared with all of their tile
 
-def meet(rows: DataFrame, size: Column, key: str, member: str, block: int) -> DataFrame:
-    """Repeat each row for every task in which its block meets another.
 
-    ``size`` is the number of rows with the same ``key``.  Adds ``tile``, which
-    names the task, and ``side``: rows of different sides are to be compared,
-    or all rows where it is ``WITHIN``.
+def _block(member: str, blocks: Column) -> Column:
+    return F.pmod(F.xxhash64(member), blocks).cast("int")
+
+
+def _upto(n: Column) -> Column:
+    return F.sequence(F.lit(0), n - 1)
+
+
+def _meet_first_block(members: DataFrame, block: int) -> DataFrame:
+    """One task for each block, which the first block of its group visits."""
+    task = lambda k: F.struct(
+        F.xxhash64("key", k).alias("tile"), F.when(F.col("_own") == k, WITHIN).otherwise(0).alias("side")
+    )
+    own = F.array(task(F.col("_own")))
+    return (
+        members.withColumn("_blocks", F.ceil(F.col("size") / block).cast("int"))
+        .withColumn("_own", _block("id", F.col("_blocks")))
+        .select("id", F.explode(F.when(F.col("_own") == 0, F.transform(_upto(F.col("_blocks")), task)).otherwise(own)).alias("t"))
+        .select("id", "t.*")
+    )
+
+
+def _meet_outsiders(members: DataFrame, block: int) -> DataFrame:
+    """Tasks in which all members of a group meet those outside its main part.
+
+    ``in_main`` and ``size`` count the members of that part and of the group.
     """
-    blocks = F.ceil(size / block).cast("int")
-    own = F.pmod(F.xxhash64(member), F.col("_blocks")).cast("int")
-    other = lambda k: F.struct(
-        F.xxhash64(key, F.least("_own", k), F.greatest("_own", k)).alias("tile"),
-        F.when(F.col("_own") == k, WITHIN).otherwise((F.col("_own") > k).cast("int")).alias("side"),
+    task = lambda kind, i, j, side: F.struct(F.xxhash64("key", F.lit(kind), i, j).alias("tile"), side.alias("side"))
+    is_main, own = F.col("root") == F.col("main"), F.col("_own")
+    among = F.transform(
+        _upto(F.col("_outer")),
+        lambda k: task("outer", F.least(own, k), F.greatest(own, k), F.when(own == k, WITHIN).otherwise((own > k).cast("int"))),
     )
+    to_main = F.transform(_upto(F.col("_inner")), lambda k: task("main", own, k, F.lit(1)))
+    to_outer = F.transform(_upto(F.col("_outer")), lambda k: task("main", k, own, F.lit(0)))
     return (
-        rows.withColumn("_blocks", blocks)
-        .withColumn("_own", own)
-        .withColumn("_meet", F.explode(F.transform(F.sequence(F.lit(0), F.col("_blocks") - 1), other)))
-        .select(*rows.columns, "_meet.*")
+        members.withColumn("_inner", F.ceil(F.col("in_main") / block).cast("int"))
+        .withColumn("_outer", F.ceil((F.col("size") - F.col("in_main")) / block).cast("int"))
+        .withColumn("_own", _block("id", F.when(is_main, F.col("_inner")).otherwise(F.col("_outer"))))
+        .select("id", F.explode(F.when(is_main, to_outer).otherwise(F.concat(among, to_main))).alias("t"))
+        .select("id", "t.*")
+    )
+
+
+def connect(members: DataFrame, sizes: DataFrame, find: Callable[[DataFrame], DataFrame], block: int) -> DataFrame:
+    """Components of ids that ``find`` links within groups.
+
+    ``members`` holds ``key`` and ``id``, and ``sizes`` the ``size`` of each
+    ``key``.  ``find`` gets rows of ``id``, ``tile`` and ``side`` and returns
+    links within tiles: rows of different sides are to be compared, and rows
+    whose side is ``WITHIN`` with all.
+
+    First each block meets the first block of its group, which joins most of a
+    group of near copies at a cost that grows with its size.  Then only members
+    outside the largest part so found meet all others, so no pair is missed.
+    """
+    found = components(find(_meet_first_block(members.join(sizes, "key"), block)))
+    large = stored(sizes.where(F.col("size") > block).select("key"), "large-groups")
+    if large.isEmpty():
+        return found
+    placed = stored(
+        members.join(large, "key").join(found, F.col("id") == F.col("node"), "left")
+        .select("key", "id", F.coalesce("component", "id").alias("root")),
+        "members-of-large-groups",
+    )
+    split = stored(
+        placed.groupBy("key", "root").agg(F.count("*").alias("n"))
+        .groupBy("key").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.max("n").alias("in_main"), F.sum("n").alias("size"))
+        .where("in_main < size"),
+        "split-groups",
     )
+    if split.isEmpty():
+        return found
+    return components(found.union(find(_meet_outsiders(placed.join(split, "key"), block))))
 
 
 def by_tile(rows: DataFrame) -> DataFrame:

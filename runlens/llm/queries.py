@@ -92,8 +92,8 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of documents that share nine tenths of their shingles."""
-    return link_texts(read_table(spark, data_dir, "documents")).select(
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return link_texts(read_table(spark, data_dir, "documents"), size=3, percent=90).select(
         F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id")
     )
 

@@ -1,4 +1,4 @@
-"""Find documents that share almost all of their three-word shingles.
+"""Find documents that share almost all of their shingles, runs of ``size`` words.
 
 Two documents link when their shingle sets have a Jaccard similarity of at
 least ``percent`` / 100.  The join is exact:
@@ -12,10 +12,10 @@ least ``percent`` / 100.  The join is exact:
    counts bounds the overlap of two texts, or of a text and all below a node.
 4. Texts that this leaves connected are compared by their whole sets.
 
-Tasks return spanning forests, never all pairs, and large groups meet in
-blocks.
+Tasks return spanning forests, never all pairs.  Large groups are split in
+blocks; those that turn out linked early aren't compared any further.
 
-Rows: letters A-Z count as lower-case.  A text of one or two words has one
+Rows: letters A-Z count as lower-case.  A text of fewer words has one
 shingle; a null or blank text has none and links with nothing, as does a row
 without an id.  Rows of one id count as one document.  An empty table gives an
 empty result.
@@ -31,7 +31,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runlens.llm.blocks import WITHIN, Groups, by_tile, meet, whole_tiles
+from runlens.llm.blocks import WITHIN, Groups, by_tile, connect, whole_tiles
 from runlens.llm.components import components
 from runlens.llm.storage import stored
 from runlens.llm.words import hash_words, split_words, window_hashes
@@ -40,7 +40,7 @@ _GROUPS = 64
 _LEAF = 32
 
 
-def shingles(text: str | None, size: int = 3) -> np.ndarray:
+def shingles(text: str | None, size: int) -> np.ndarray:
     """Hashes of the distinct runs of ``size`` words, in order."""
     words = [w.lower() for w in split_words(text)]
     return np.unique(window_hashes(hash_words(words), min(size, len(words)))) if words else np.empty(0, np.uint64)
@@ -50,20 +50,24 @@ def _list(rows: list[np.ndarray], kind: pa.DataType) -> pa.Array:
     return pa.array(rows, pa.list_(kind))
 
 
-def _all_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _all_shingles(size: int):
     """Replace ``text`` by its shingles."""
-    for batch in batches:
-        sets = [shingles(t.as_py()).view(np.int64) for t in batch.column("text")]
-        kept = [n for n in batch.schema.names if n != "text"]
-        yield pa.RecordBatch.from_arrays([*[batch.column(n) for n in kept], _list(sets, pa.int64())], [*kept, "shingles"])
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingles(t.as_py(), size).view(np.int64) for t in batch.column("text")]
+            kept = [n for n in batch.schema.names if n != "text"]
+            yield pa.RecordBatch.from_arrays([*[batch.column(n) for n in kept], _list(sets, pa.int64())], [*kept, "shingles"])
+
+    return run
 
-def _common_shingles(texts: DataFrame, sample: int, most: int = 1 << 18) -> np.ndarray:
+
+def _common_shingles(texts: DataFrame, size: int, sample: int, most: int = 1 << 18) -> np.ndarray:
     """Shingles that several of about ``sample`` texts hold; at most ``most``."""
     share = min(1.0, sample / max(1, texts.count()))
     rows = (
         texts.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) <= share * (1 << 30)).select("text")
-        .mapInArrow(_all_shingles, "shingles array<long>")
+        .mapInArrow(_all_shingles(size), "shingles array<long>")
         .select(F.explode("shingles").alias("shingle"))
         .groupBy("shingle").count().where("count >= 3")
         .orderBy(F.desc("count"), "shingle").limit(most)
@@ -71,12 +75,12 @@ def _common_shingles(texts: DataFrame, sample: int, most: int = 1 << 18) -> np.n
     return np.sort(rows.select("shingle").toArrow()["shingle"].to_numpy().view(np.uint64))
 
 
-def _sketch(common: np.ndarray, percent: int):
+def _sketch(common: np.ndarray, size: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, sizes, firsts, counts = [], [], [], []
             for text in batch.column("text"):
-                own = shingles(text.as_py())
+                own = shingles(text.as_py(), size)
                 late = common[np.minimum(np.searchsorted(common, own), common.size - 1)] == own if common.size else np.zeros(own.size, bool)
                 must_share = -(-percent * own.size // 100)
                 keys.append(xxhash.xxh3_128_digest(own.tobytes()))
@@ -186,18 +190,18 @@ def _link(percent: int):
 
 
 def link_texts(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 90, sample: int = 20_000,
-    block: int = 1024,
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80,
+    sample: int = 20_000, block: int = 1024,
 ) -> DataFrame:
     """``id``, ``n_shingles`` and ``component`` (the smallest id that links
     reach) of every row; ids are integers."""
     texts = docs.select(
         F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.xxhash64(F.col(text_col)).alias("text_key")
     )
-    common = _common_shingles(texts, sample)
+    common = _common_shingles(texts, size, sample)
     sketches = stored(
         texts.mapInArrow(
-            _sketch(common, percent),
+            _sketch(common, size, percent),
             "id long, text_key long, set_key binary, n_shingles long, firsts array<long>, counts array<int>",
         ),
         "shingle-sketches",
@@ -208,22 +212,25 @@ def link_texts(
         "distinct-sets",
     )
 
-    firsts = originals.select("id", F.explode("firsts").alias("first"))
+    firsts = originals.select(F.explode("firsts").alias("key"), "id")
     shared = stored(  # first, so that Spark can split the join by frequent shingles
-        firsts.groupBy("first").agg(F.count("*").alias("size")).where("size > 1"), "shared-shingles"
+        firsts.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "shared-shingles"
+    )
+    counts = originals.select("id", "counts")
+    clusters = connect(
+        firsts, shared,
+        lambda met: by_tile(met.join(counts, "id")).mapInArrow(_may_link(percent), "a long, b long"), 4 * block,
     )
-    tiles = meet(firsts.join(shared, "first"), F.col("size"), "first", "id", 4 * block).select("id", "tile", "side")
-    maybe = by_tile(tiles.join(originals.select("id", "counts"), "id")).mapInArrow(_may_link(percent), "a long, b long")
-    clusters = components(maybe).withColumnRenamed("component", "cluster")
 
-    sizes = clusters.groupBy("cluster").agg(F.count("*").alias("size"))
-    members = meet(clusters.join(sizes, "cluster"), F.col("size"), "cluster", "node", block)
+    members = clusters.select(F.col("component").alias("key"), F.col("node").alias("id"))
+    sizes = stored(members.groupBy("key").agg(F.count("*").alias("size")), "cluster-sizes")
     sets = (
-        texts.join(originals.select("id", "text_key").join(clusters, F.col("id") == F.col("node")).select("id", "text_key"), ["id", "text_key"])
-        .select("id", "text").mapInArrow(_all_shingles, "id long, shingles array<long>")
+        texts.join(originals.select("id", "text_key").join(members, "id").select("id", "text_key"), ["id", "text_key"])
+        .select("id", "text").mapInArrow(_all_shingles(size), "id long, shingles array<long>")
+    )
+    links = connect(
+        members, sizes, lambda met: by_tile(met.join(sets, "id")).mapInArrow(_link(percent), "a long, b long"), block
     )
-    met = members.select(F.col("node").alias("id"), "tile", "side").join(sets, "id")
-    links = components(by_tile(met).mapInArrow(_link(percent), "a long, b long"))
 
     first = originals.select("set_key", F.col("id").alias("first"))
     return (
@@ -234,7 +241,9 @@ def link_texts(
     )
 
 
-def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 90) -> DataFrame:
+def keep_one_of_each(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80
+) -> DataFrame:
     """``docs`` without those that link, however indirectly, with a smaller id."""
-    late = link_texts(docs, id_col, text_col, percent).where("id > component").select(F.col("id").alias("_id"))
+    late = link_texts(docs, id_col, text_col, size, percent).where("id > component").select(F.col("id").alias("_id"))
     return docs.join(late, F.col(id_col) == F.col("_id"), "left_anti")

@@ -74,24 +74,38 @@ def test_removing_repeats_keeps_columns_and_other_texts(docs):
     assert texts[2006] == "é" * 3000 and 2000 in texts
 
 
-def shingle_set(text):
+def shingle_set(text, size):
     own = [w.lower() for w in words(text)]
-    return frozenset(tuple(own[i : i + 3]) for i in range(max(1, len(own) - 2))) if own else frozenset()
+    return frozenset(tuple(own[i : i + size]) for i in range(max(1, len(own) - size + 1))) if own else frozenset()
 
 
+@pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80)])
 @pytest.mark.parametrize("block", [1024, 2])
-def test_texts_link_exactly_from_nine_tenths(docs, rows, block):
-    sets = {i: shingle_set(t) for i, t, *_ in rows if i is not None}
+def test_texts_link_exactly_from_the_threshold(docs, rows, block, size, percent):
+    sets = {i: shingle_set(t, size) for i, t, *_ in rows if i is not None}
     links = [
         (a, b) for a in sets for b in sets
-        if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b])
+        if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
     ]
     expected = groups(sets, links)
-    got = {r["id"]: (r["n_shingles"], r["component"]) for r in link_texts(docs, block=block).collect() if r["id"] is not None}
+    got = {r["id"]: (r["n_shingles"], r["component"]) for r in link_texts(docs, size=size, percent=percent, block=block).collect() if r["id"] is not None}
     assert got == {i: (len(sets[i]), expected[i]) for i in sets}
     assert len(set(expected.values())) < len(sets) - 5
 
 
+def test_chains_of_copies_in_large_groups_link_exactly(spark):
+    """Texts that drift word by word, so that only neighbours link, and a few that don't."""
+    base = [f"w{k}" for k in range(120)]
+    drift = [[f"new{k}" if k < 2 * i else w for k, w in enumerate(base)] for i in range(50)]
+    apart = [base[:60] + [f"{i}x{k}" for k in range(60)] for i in range(10)]
+    made = [(i * 7919 % 997, " ".join(t)) for i, t in enumerate(drift + apart)]
+    sets = {i: shingle_set(t, 5) for i, t in made}
+    links = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b])]
+    frame = spark.createDataFrame(made, "doc_id long, text string")
+    got = {r["id"]: r["component"] for r in link_texts(frame, percent=90, block=4).collect()}
+    assert got == groups(sets, links) and len(set(got.values())) == 11
+
+
 def test_one_text_of_each_group_stays(docs):
     left = keep_one_of_each(docs)
     assert left.columns == docs.columns
