@@ -137,6 +137,14 @@ class Groups:
         a, b = self.root(a), self.root(b)
         self._above[max(a, b)] = min(a, b)
 
+    def join(self, roots: np.ndarray, i: int, partners: np.ndarray) -> None:
+        """Link row ``i`` with other rows; ``roots`` holds the root of each row."""
+        for j in partners[roots[partners] != roots[i]]:
+            low, high = sorted((int(roots[i]), int(roots[j])))
+            if low != high:
+                self.link(low, high)
+                roots[roots == high] = low
+
     def links(self) -> pa.RecordBatch:
         """One link for each member to the root of its group."""
         pairs = [(x, r) for x in self._above if (r := self.root(x)) != x]

@@ -137,36 +137,44 @@ def _may_link(percent: int):
                 if (roots == roots[0]).all():
                     continue
                 tree = CountTree(counts[a:b], percent)
-                for i, x in enumerate(own):
+                for i in range(len(own)):
                     among = roots != roots[i]
                     if side[i] != WITHIN:
                         among &= side != side[i]
                     if among.any():
-                        for j in tree.partners(i, among):
-                            if roots[j] != roots[i]:
-                                groups.link(x, own[j])
-                                low, high = sorted((roots[i], roots[j]))
-                                roots[roots == high] = low
+                        groups.join(roots, i, tree.partners(i, among))
         yield groups.links()
 
     return run
 
 
-def overlaps(sets: list[np.ndarray], width: int = 4096) -> np.ndarray:
-    """Sizes of all intersections, by products of blocks of the incidence matrix."""
+def overlaps(sets: list[np.ndarray], width: int = 4096, most: int = 1 << 20) -> np.ndarray:
+    """Sizes of the intersections of different ordered sets of hashes.
+
+    Takes the hashes range by range, about ``most`` at a time, so that memory
+    doesn't grow with the length of the texts.
+    """
+    ranges = sum(map(len, sets)) // most + 1
+    cuts = np.array([k * (2**64 // ranges) for k in range(1, ranges)], np.uint64)
+    out = np.zeros((len(sets), len(sets)), np.float64)
+    for part in zip(*[np.split(s, np.searchsorted(s, cuts)) for s in sets], strict=True):
+        _add_overlaps(out, part, width)
+    return out
+
+
+def _add_overlaps(out: np.ndarray, sets: tuple[np.ndarray, ...], width: int) -> None:
+    """Add up products of blocks of the incidence matrix."""
     member = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     values, code, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = count > 1
     column = (np.cumsum(shared) - 1)[code]
     order = np.argsort(np.where(shared[code], column, values.size), kind="stable")[: int(count[shared].sum())]
     column, member = column[order], member[order]
-    out = np.zeros((len(sets), len(sets)), np.float64)
     for at in range(0, int(shared.sum()), width):
         own = slice(*np.searchsorted(column, [at, at + width]))
         block = np.zeros((len(sets), width), np.float32)
         block[member[own], column[own] - at] = 1
         out += block @ block.T
-    return out
 
 
 def _link(percent: int):
@@ -177,13 +185,15 @@ def _link(percent: int):
         for table, starts in whole_tiles(batches):
             ids, sides = table["id"].to_numpy(), table["side"].to_numpy()
             for a, b in zip(starts[:-1], starts[1:], strict=True):
-                sets = [s.values.to_numpy() for s in table["shingles"][int(a) : int(b)]]
+                roots = np.array([groups.root(x) for x in ids[a:b].tolist()])
+                if (roots == roots[0]).all():
+                    continue
+                sets = [s.values.to_numpy().view(np.uint64) for s in table["shingles"][int(a) : int(b)]]
                 sizes, side = np.array([len(s) for s in sets]), sides[a:b]
-                both = overlaps(sets)
-                linked = 100 * both >= percent * (sizes[:, None] + sizes - both)
-                linked &= (side[:, None] != side) | (side == WITHIN)
-                for i, j in zip(*np.nonzero(np.triu(linked, 1)), strict=True):
-                    groups.link(int(ids[a + i]), int(ids[a + j]))
+                for i, both in enumerate(overlaps(sets)):
+                    linked = 100 * both >= percent * (sizes[i] + sizes - both)
+                    linked &= (side != side[i]) | (side == WITHIN)
+                    groups.join(roots, i, np.flatnonzero(linked))
         yield groups.links()
 
     return run
@@ -203,16 +213,18 @@ def link_texts(
         texts.mapInArrow(
             _sketch(common, size, percent),
             "id long, text_key long, set_key binary, n_shingles long, firsts array<long>, counts array<int>",
-        ),
+        ).withColumn("row", F.monotonically_increasing_id()),
         "shingle-sketches",
     )
     originals = stored(
         sketches.where("id is not null and n_shingles > 0").groupBy("set_key")
-        .agg(F.min(F.struct("id", "text_key", "firsts", "counts")).alias("o")).select("set_key", "o.*"),
+        .agg(F.min(F.struct("id", "text_key", "row", "counts")).alias("o")).select("set_key", "o.*"),
         "distinct-sets",
     )
 
-    firsts = originals.select(F.explode("firsts").alias("key"), "id")
+    firsts = sketches.select("row", "firsts").join(originals.select("row", "id"), "row").select(
+        F.explode("firsts").alias("key"), "id"
+    )
     shared = stored(  # first, so that Spark can split the join by frequent shingles
         firsts.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "shared-shingles"
     )

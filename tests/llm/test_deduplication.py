@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from runlens.llm.repeated_passages import find_repeats, merge_windows, remove_repeats
-from runlens.llm.similar_texts import keep_one_of_each, link_texts
+from runlens.llm.similar_texts import keep_one_of_each, link_texts, overlaps
 from runlens.llm.similar_vectors import link_vectors
 from tests.llm.corpus import SCHEMA, documents
 
@@ -93,6 +93,17 @@ def test_texts_link_exactly_from_the_threshold(docs, rows, block, size, percent)
     assert len(set(expected.values())) < len(sets) - 5
 
 
+def test_overlaps_are_exact_in_any_number_of_ranges():
+    draw = np.random.default_rng(5)
+    pool = draw.integers(0, 2**64, 300, np.uint64, endpoint=False)
+    sets = [np.unique(draw.choice(pool, k)) for k in (1, 5, 80, 200, 290)]
+    expected = [[len(np.intersect1d(a, b)) for b in sets] for a in sets]
+    for most in (7, 100, 1 << 20):
+        got = overlaps(sets, width=16, most=most)
+        np.fill_diagonal(got, [len(s) for s in sets])
+        assert got.tolist() == expected
+
+
 def test_chains_of_copies_in_large_groups_link_exactly(spark):
     """Texts that drift word by word, so that only neighbours link, and a few that don't."""
     base = [f"w{k}" for k in range(120)]
