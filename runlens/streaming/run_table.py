@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlens.functions.states import INITIAL_STATE, SUCCESS, is_terminal
-from runlens.functions.timecols import ntz
+from runlens.functions.timecols import as_utc_instant, ntz
 from runlens.operators.run_status import RUN_KEYS
 from runlens.streaming.tables import COMPACT_EVERY, merge_increment, read_combined, read_mark, write_mark
 
@@ -82,25 +82,29 @@ def upsert_increments(
     increment_hours: int = 24,
 ) -> DataFrame:
     """Merge ``polls`` into the runs table under ``root`` one increment of
-    ``ingested_at`` at a time, resuming after the recorded high-water mark.
+    ``ingested_at`` at a time, resuming at the recorded high-water mark.
 
-    Each increment adds its own rows to the table, then its end is recorded;
-    a stop between the two only repeats an increment, which changes nothing.  Returns the runs table.
+    Each increment adds its own rows to the table, then its latest
+    ``ingested_at`` is recorded.  The next run takes up polls from that very
+    time on, since more may have arrived at it; merging a poll again changes
+    nothing.  Returns the runs table.
     """
     table, marks = f"{root}/runs", f"{root}/marks"
     number, mark = read_mark(spark, marks)
-    pending = polls if mark is None else polls.where(F.col("ingested_at") >= ntz(mark))
-    span = pending.agg(F.min("ingested_at").alias("lo"), F.max("ingested_at").alias("hi")).first()
-    if span["lo"] is not None:
+    arrived = F.col("ingested_at")
+    pending = polls if mark is None else polls.where(arrived >= ntz(mark))
+    first = pending.agg(F.min(arrived)).first()[0]
+    if first is not None:
+        day = dt.datetime.combine(first.date(), dt.time())
         step = dt.timedelta(hours=increment_hours)
-        start = dt.datetime.combine(span["lo"].date(), dt.time())
-        while start <= span["hi"]:
-            end = start + step
-            batch = pending.where((F.col("ingested_at") >= ntz(start)) & (F.col("ingested_at") < ntz(end)))
+        seconds = F.unix_seconds(as_utc_instant(arrived)) - F.unix_seconds(as_utc_instant(ntz(day)))
+        window = F.floor(seconds / step.total_seconds())
+        lasts = pending.where(arrived.isNotNull()).groupBy(window.alias("window")).agg(F.max(arrived).alias("last"))
+        for row in lasts.orderBy("window").collect():  # a row per increment
+            start = day + row["window"] * step
             number += 1
-            merge_polls(table, batch, number)
-            write_mark(spark, marks, number, end.strftime("%Y-%m-%d %H:%M:%S"))
-            start = end
+            merge_polls(table, pending.where((arrived >= ntz(start)) & (arrived < ntz(start + step))), number)
+            write_mark(spark, marks, number, row["last"].strftime("%Y-%m-%d %H:%M:%S.%f"))
     return read_runs(spark, table)
 
 

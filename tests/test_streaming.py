@@ -69,6 +69,15 @@ def test_upsert_increments_equal_batch_and_replay_changes_nothing(spark):
     assert as_set(upsert_increments(spark, df, root, increment_hours=24)) == expected
 
 
+def test_upsert_takes_up_later_polls_of_the_same_day_and_moment(spark):
+    root = tempfile.mkdtemp(prefix="runlens-upsert-")
+    noon = [poll(1, "a", 0, "RUNNING"), poll(2, "b", 120, "RUNNING")]
+    later = [poll(3, "b", 120, "SUCCESS"), poll(4, "a", 180, "FAILED"), poll(5, "c", 240, "SUCCESS")]
+    upsert_increments(spark, polls(spark, noon), root)
+    got = upsert_increments(spark, polls(spark, noon + later), root)
+    assert as_set(got) == as_set(run_status(polls(spark, noon + later)))
+
+
 def test_status_stream_restart_resumes(spark):
     root = tempfile.mkdtemp(prefix="runlens-stream-")
     landing = f"{root}/landing"
