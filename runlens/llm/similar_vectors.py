@@ -1,25 +1,25 @@
 """Group embeddings that point almost the same way, and keep one of each group.
 
-Spherical k-means on a sample gives about one centre per square root of the
-vectors.  Each vector belongs to the cell of its nearest centre and is
-compared, by blocked matrix products in double precision, with all others of
-that cell.  A pair may straddle two cells, so a vector also visits every cell
-whose centre is nearly as near as its own.
+Spherical k-means on a sample gives the centres of cells.  Each vector belongs
+to the cell of its nearest centre and is compared, by blocked matrix products
+in double precision, with all others of that cell.  A pair may straddle two
+cells, so a vector also visits every cell whose centre is nearly as near as its
+own.
 
 How near: for vectors with cosine ``min_cosine`` the gap between two centres
-differs by at most ``distance * gap between the centres``, and for a random
-direction of their difference it spreads as that over the root of the
-dimension.  Vectors visit cells within ``spreads`` such spreads or the full
-bound, whichever is less.  Five spreads miss about one pair in millions; up
-to 25 dimensions nothing can be missed.
+differs by at most ``distance * gap between the centres``.  Vectors visit all
+cells within that bound, so no pair is missed.  For a random direction of their
+difference the gap spreads as the bound over the root of the dimension; with
+``spreads`` given, only cells within so many spreads are visited.  That is
+faster but loses pairs, many of them where vectors vary along few directions,
+as those of language models do.
 
 A large cell is split in blocks, and every two blocks meet in a task of their
 own.  Tasks return sums and a spanning forest, never all pairs.  Equal vectors
 are compared once.
 
-Rows: vectors that are null, zero, of another length than most, or that hold
-null or non-finite numbers link with nothing, as do rows without an id.  An
-empty table gives an empty result.
+Rows: vectors that are null, zero, of another length than most, or that
+hold null or non-finite numbers link with nothing, as do rows without an id.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -37,6 +37,7 @@ from runlens.llm.storage import stored
 
 
 _WITHIN = 2  # the side of rows that meet their own block
+_STRIP = 512  # rows whose products are held at a time
 
 
 def _matrix(column: pa.Array, size: int) -> np.ndarray:
@@ -60,11 +61,12 @@ def spherical_kmeans(rows: np.ndarray, cells: int, rounds: int = 8, seed: int =
     return centres
 
 
-def _visits(centres: np.ndarray, min_cosine: float, spreads: float):
-    """Rows of (cell, home or guest) for every vector."""
+def _visits(centres: np.ndarray, min_cosine: float, spreads: float | None):
+    """Adds the cell of every vector and the cells that it visits as a guest."""
     size = centres.shape[1]
     apart = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))
-    reach = math.sqrt(2 - 2 * min_cosine) * min(1.0, spreads / math.sqrt(size)) * apart + 1e-9
+    share = 1.0 if spreads is None else min(1.0, spreads / math.sqrt(size))
+    reach = math.sqrt(2 - 2 * min_cosine) * share * apart + 1e-9
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -73,22 +75,26 @@ def _visits(centres: np.ndarray, min_cosine: float, spreads: float):
                 near = _matrix(batch.column("vector"), size) @ centres.T
                 home = near.argmax(axis=1)
                 gaps = near[np.arange(len(home)), home][:, None] - near
-                row, cell = np.nonzero((gaps <= reach[home]) & (np.arange(len(centres)) <= home[:, None]))
-                taken = batch.take(pa.array(row))
+                visited = (gaps <= reach[home]) & (np.arange(len(centres)) < home[:, None])
+                ends = np.r_[0, np.cumsum(visited.sum(axis=1))]
+                cells = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.nonzero(visited)[1], pa.int32()))
                 yield pa.RecordBatch.from_arrays(
-                    [*taken.columns, pa.array(cell.astype(np.int32)), pa.array(home[row] != cell)],
-                    [*taken.schema.names, "cell", "guest"],
+                    [*batch.columns, pa.array(home, pa.int32()), cells], [*batch.schema.names, "home", "visited"]
                 )
 
     return run
 
 
-def _forest(linked: np.ndarray) -> np.ndarray:
-    """For each row of a symmetric link matrix the first row of its component."""
-    label = np.arange(len(linked))
+def _forest(linked: np.ndarray, first: np.ndarray, second: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` rows the first row of its component, where
+    ``linked`` tells which rows ``first`` link with which rows ``second``."""
+    label = np.arange(count)
     while True:
-        low = np.where(linked, label[None, :], len(linked)).min(axis=1, initial=len(linked))
-        low = np.minimum(low, label)
+        low = label.copy()
+        for at in range(0, len(first), _STRIP):
+            own, part = first[at : at + _STRIP], linked[at : at + _STRIP]
+            low[own] = np.minimum(low[own], np.where(part, label[second], count).min(axis=1, initial=count))
+            low[second] = np.minimum(low[second], np.where(part, label[own][:, None], count).min(axis=0, initial=count))
         low = low[low]
         if (low == label).all():
             return label
@@ -102,56 +108,52 @@ def _compare(size: int, min_cosine: float):
         table = table.sort_by("id")
         ids, copies = table["id"], table["copies"].to_numpy()
         side, rows = table["side"].to_numpy(), _matrix(table["vector"], size)
-        linked = rows @ rows.T >= min_cosine
-        if side[0] != _WITHIN:
-            linked &= side[:, None] != side[None, :]
-        np.fill_diagonal(linked, False)
-        some = np.flatnonzero(linked.any(axis=1))
-        linked = linked[np.ix_(some, some)]
-        root = some[_forest(linked)] if some.size else some
+        within = side[0] == _WITHIN
+        first = np.arange(len(rows)) if within else np.flatnonzero(side == 0)
+        second = first if within else np.flatnonzero(side != 0)
+        linked, others = np.empty((first.size, second.size), bool), rows[second].T
+        for at in range(0, first.size, _STRIP):
+            linked[at : at + _STRIP] = rows[first[at : at + _STRIP]] @ others >= min_cosine
+        if within:
+            np.fill_diagonal(linked, False)
+        left, right = linked.any(axis=1), linked.any(axis=0)
+        linked, first, second = linked[np.ix_(left, right)], first[left], second[right]
+        links = np.zeros(len(rows), np.int64)
+        for at in range(0, first.size, _STRIP):
+            own, part = first[at : at + _STRIP], linked[at : at + _STRIP]
+            links[own] += part @ copies[second]
+            if not within:
+                links[second] += copies[own] @ part
+        some = np.flatnonzero(links)
         return pa.table({
-            "id": ids.take(pa.array(some)), "links": pa.array(linked @ copies[some], pa.int64()),
-            "root": ids.take(pa.array(root)),
+            "id": ids.take(pa.array(some)), "links": pa.array(links[some], pa.int64()),
+            "root": ids.take(pa.array(_forest(linked, first, second, len(rows))[some])),
         })
 
     return run
 
 
-def link_vectors(
-    vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", min_cosine: float = 0.95,
-    spreads: float = 5.0, block: int = 1024,
+def _links_of_length(
+    distinct: DataFrame, size: int, total: int, min_cosine: float, spreads: float | None, block: int
 ) -> DataFrame:
-    """``id``, ``n_links``, ``component`` and ``kept`` of every row.
-
-    ``kept`` is true for the smallest id of each group.
-    """
-    rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
-    id_type = rows.schema["id"].dataType.simpleString()
-    vector_type = rows.schema["vector"].dataType.simpleString()
-    finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
-    usable = rows.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
-    lengths = usable.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    if lengths is None:
-        return rows.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"), F.lit(True).alias("kept"))
-    size = lengths["size"]
-    distinct = stored(
-        usable.where(F.size("vector") == size).groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")),
-        "distinct-vectors",
-    )
-
-    total = distinct.count()
-    cells = math.ceil(math.sqrt(total))
+    """``id``, ``links`` and ``root`` from every two blocks of the ``total`` vectors of one length."""
+    id_type, vector_type = (distinct.schema[c].dataType.simpleString() for c in ("id", "vector"))
+    vectors = distinct.where(F.size("vector") == size)
+    cells = math.ceil(min(math.sqrt(total), total / block))  # smaller cells would only be visited more
     share = min(1.0, 32 * cells / total)  # the sample grows as the number of centres
-    sample = distinct.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) <= share * (1 << 30)).select("vector").toArrow()
+    sample = vectors.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) <= share * (1 << 30)).select("vector").toArrow()
     centres = spherical_kmeans(_matrix(sample["vector"], size), cells)
 
-    dealt = stored(
-        distinct.mapInArrow(
+    placed = stored(
+        vectors.mapInArrow(
             _visits(centres, min_cosine, spreads),
-            f"vector {vector_type}, id {id_type}, copies long, cell int, guest boolean",
+            f"vector {vector_type}, id {id_type}, copies long, home int, visited array<int>",
         ),
         "vector-cells",
     )
+    here = lambda cell, guest: F.struct(cell.alias("cell"), F.lit(guest).alias("guest"))
+    stays = F.concat(F.array(here(F.col("home"), False)), F.transform("visited", lambda c: here(c, True)))
+    dealt = placed.withColumn("stay", F.explode(stays)).select("id", "copies", "vector", "stay.*")
     parts = dealt.groupBy("cell").agg(
         F.ceil(F.count_if(~F.col("guest")) / block).cast("int").alias("homes"),
         F.ceil(F.count_if("guest") / block).cast("int").alias("guests"),
@@ -164,8 +166,8 @@ def link_vectors(
         F.transform(upto(F.col("guests")), lambda k: one(F.col("own"), F.col("homes") + k, F.lit(0))),
     )
     as_guest = F.transform(upto(F.col("homes")), lambda k: one(k, F.col("homes") + F.col("own"), F.lit(1)))
-    found = stored(
-        dealt.join(parts, "cell")
+    return stored(
+        dealt.join(F.broadcast(parts), "cell")  # a row per cell
         .withColumn("own", own)
         .withColumn("meet", F.explode(F.when(F.col("guest"), as_guest).otherwise(as_home)))
         .select("cell", "meet.*", "id", "copies", "vector")
@@ -174,6 +176,27 @@ def link_vectors(
         "vector-links",
     )
 
+
+def link_vectors(
+    vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", min_cosine: float = 0.95,
+    spreads: float | None = None, block: int = 4096,
+) -> DataFrame:
+    """``id``, ``n_links``, ``component`` and ``kept`` of every row.
+
+    ``kept`` is true for the smallest id of each group.
+    """
+    rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
+    finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    usable = rows.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
+    distinct = stored(
+        usable.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "distinct-vectors"
+    )
+    lengths = distinct.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").limit(1).collect()
+    found = distinct.select("id", F.lit(0).cast("long").alias("links"), F.col("id").alias("root")).limit(0)
+    for r in lengths:
+        if r["count"] > 1:
+            found = found.unionByName(_links_of_length(distinct, r["size"], r["count"], min_cosine, spreads, block))
+
     groups = components(found.where("id != root").select("id", "root"))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     verdicts = (

@@ -142,6 +142,17 @@ def test_vectors_link_exactly_at_the_threshold(spark):
         assert all(got[i] == (0, i, True) for i, _ in odd)
 
 
+def test_links_across_cells_of_uneven_vectors(spark):
+    """Nearly all variation lies along three of 256 directions, and pairs differ along those."""
+    draw = np.random.default_rng(5)
+    scale = np.r_[np.ones(3), np.full(253, 0.002)]
+    rows = draw.normal(size=(1500, 256)) * scale
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    expected = (rows @ rows.T >= 0.95).sum(axis=1) - 1
+    assert {r["id"]: r["n_links"] for r in link_vectors(frame, block=64).collect()} == dict(enumerate(expected.tolist()))
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert find_repeats(none).count() == 0
