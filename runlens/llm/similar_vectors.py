@@ -16,10 +16,10 @@ as those of language models do.
 
 A large cell is split in blocks, and every two blocks meet in a task of their
 own.  Tasks return sums and a spanning forest, never all pairs.  Equal vectors
-are compared once.
+are compared once, and vectors of each length among themselves.
 
-Rows: vectors that are null, zero, of another length than most, or that
-hold null or non-finite numbers link with nothing, as do rows without an id.  An empty table gives an empty result.
+Rows: vectors that are null, zero, or that hold null or non-finite numbers link
+with nothing, as do rows without an id.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -191,7 +191,7 @@ def link_vectors(
     distinct = stored(
         usable.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "distinct-vectors"
     )
-    lengths = distinct.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").limit(1).collect()
+    lengths = distinct.groupBy(F.size("vector").alias("size")).count().orderBy("size").collect()  # a row per length
     found = distinct.select("id", F.lit(0).cast("long").alias("links"), F.col("id").alias("root")).limit(0)
     for r in lengths:
         if r["count"] > 1:

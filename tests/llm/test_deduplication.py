@@ -153,6 +153,12 @@ def test_links_across_cells_of_uneven_vectors(spark):
     assert {r["id"]: r["n_links"] for r in link_vectors(frame, block=64).collect()} == dict(enumerate(expected.tolist()))
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    vectors = [(i, [1.0, 0.1 * i, 0.0]) for i in range(3)] + [(10, [1.0, 2.0]), (11, [1.0, 2.0]), (12, [1.0, 2.1]), (13, [3.0])]
+    got = {r["id"]: (r["n_links"], r["component"]) for r in link_vectors(spark.createDataFrame(vectors, "vec_id long, embedding array<double>")).collect()}
+    assert got == {0: (2, 0), 1: (2, 0), 2: (2, 0), 10: (2, 10), 11: (2, 10), 12: (2, 10), 13: (0, 13)}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert find_repeats(none).count() == 0
