@@ -56,13 +56,22 @@ def best_lengths(counts: dict[int, int], buckets: int) -> list[int]:
     return sorted(chosen)
 
 
+_SPACE = r"\x20\x09-\x0D"
+
+
 def count_words(text: Column) -> Column:
-    return F.size(F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), ""))
+    return F.size(F.array_remove(F.split(F.coalesce(text, F.lit("")), f"[{_SPACE}]+"), ""))
+
+
+def cut_words(text: Column, most: int) -> Column:
+    """Pieces of ``most`` words and a rest, each with the space that follows its words."""
+    # possessive, so that the matcher loops over the words and doesn't nest a call for each
+    return F.regexp_extract_all(text, F.lit(f"(?:[^{_SPACE}]++[{_SPACE}]*+){{1,{most}}}+"), F.lit(0))
 
 
 def pack_by_length(
     docs: DataFrame, length: Column, id_col: str = "doc_id", max_length: int = 2048, budget: int = 65536,
-    buckets: int = 16, group_rows: int = 1 << 18,
+    buckets: int = 16, group_rows: int = 1 << 18, parts: Column | None = None,
 ) -> DataFrame:
     """One row per piece: where it lies in its text, its padded length, its
     batch and its row in the batch.
@@ -70,12 +79,20 @@ def pack_by_length(
     Batches are numbered within ``padded_length`` and ``group``.  A group is a
     hashed share of about ``group_rows`` pieces, so a frequent length spreads
     over many tasks; each group ends in at most one partly filled batch.
+
+    ``parts`` is an array of what each piece of a row holds, such as
+    ``cut_words(text, max_length)``; a piece's own comes back as ``part``.
     """
-    whole = docs.select(F.col(id_col).alias("id"), length.cast("long").alias("n")).where("n > 0")
+    every = F.sequence(F.lit(0), ((length - 1) / max_length).cast("int"))
+    carried = [] if parts is None else ["number", "part"]
+    whole = docs.where(length > 0).select(
+        F.col(id_col).alias("id"), length.cast("long").alias("n"),
+        F.posexplode(every if parts is None else parts).alias("piece", "part"),
+    )
     pieces = stored(
-        whole.select("id", "n", F.explode(F.sequence(F.lit(0), ((F.col("n") - 1) / max_length).cast("int"))).alias("piece"))
+        whole.withColumn("number", F.monotonically_increasing_id())
         .select(
-            "id", "piece", (F.col("piece") * F.lit(max_length).cast("long")).alias("start"),
+            *carried, "id", "piece", (F.col("piece") * F.lit(max_length).cast("long")).alias("start"),
             F.least(F.col("n") - F.col("piece") * max_length, F.lit(max_length)).cast("int").alias("length"),
         )
         .withColumn("draw", F.xxhash64("id", "piece", F.monotonically_increasing_id())),
@@ -91,12 +108,13 @@ def pack_by_length(
         groups = F.when(F.col("length") <= size, -(-rows // group_rows)).otherwise(groups)
     place = F.row_number().over(Window.partitionBy("padded_length", "group").orderBy("draw", "id", "piece")) - 1
     capacity = F.greatest(F.floor(F.lit(budget) / F.col("padded_length")), F.lit(1))
-    return (
-        pieces.withColumn("padded_length", padded)
+    placed = (
+        pieces.drop("part").withColumn("padded_length", padded)
         .withColumn("group", F.pmod("draw", groups.cast("long")).cast("int"))
         .withColumn("place", place)
         .select(
-            "id", "piece", "start", "length", "padded_length", "group",
+            *carried[:1], "id", "piece", "start", "length", "padded_length", "group",
             F.floor(F.col("place") / capacity).alias("batch"), (F.col("place") % capacity).alias("row"),
         )
     )
+    return placed if parts is None else placed.join(pieces.select(*carried), "number").drop("number")

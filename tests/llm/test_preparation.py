@@ -14,7 +14,7 @@ from runlens.llm.bpe import Vocabulary, decode_texts, encode_texts, join_tree
 from runlens.llm.chat_perspectives import rotate_perspectives
 from runlens.llm.host_quality import judge_documents, keep_good_documents
 from runlens.llm.language_id import identify_languages, keep_known_languages, learn_languages
-from runlens.llm.length_buckets import best_lengths, count_words, pack_by_length
+from runlens.llm.length_buckets import best_lengths, count_words, cut_words, pack_by_length
 from runlens.llm.queries import HOST_RULES
 from runlens.llm.shuffled_shards import shard_of, slots, write_shards
 from runlens.llm.url_filters import judge_urls
@@ -153,3 +153,16 @@ def test_batches_hold_every_word_within_budget(docs, none):
     assert all(n * length <= 512 for (length, _, _), n in batches.items())
     assert all(r["length"] <= r["padded_length"] <= 64 and r["start"] + r["length"] <= len(WORD.findall(texts[r["id"]])) for r in packed)
     assert pack_by_length(none, count_words(F.col("text"))).count() == 0
+
+
+def test_pieces_come_with_their_own_text(spark, docs):
+    long = spark.createDataFrame([(5000, " \n" + "word\n\tother  " * 30000, None, None)], SCHEMA)
+    for rows, most in ((docs.select("doc_id", "text"), 64), (long.select("doc_id", "text"), 2048)):
+        words, parts = count_words(F.col("text")), cut_words(F.col("text"), most)
+        packed = pack_by_length(rows.dropDuplicates(["doc_id"]), words, max_length=most, parts=parts).collect()
+        texts = {r["doc_id"]: r["text"] or "" for r in rows.collect()}
+        joined = defaultdict(str)
+        for r in sorted(packed, key=lambda r: (r["id"], r["piece"])):
+            assert WORD.findall(r["part"]) == WORD.findall(texts[r["id"]])[r["start"] : r["start"] + r["length"]]
+            joined[r["id"]] += r["part"]
+        assert joined == {i: t.lstrip(" \t\n\v\f\r") for i, t in texts.items() if WORD.search(t)}
