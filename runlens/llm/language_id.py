@@ -9,6 +9,11 @@ for its own texts and 0 for others.
 The landmarks and weights fold into one matrix over the runs, so a batch of
 texts is scored by a single matrix product.  Whole texts are read.
 
+The scores of a text add up to 1, so they tell languages apart but not whether
+a text is in any of them.  For that, the share of a text's runs of three that
+are common in a language is compared with the same share of the texts that the
+language was learnt from.
+
 Rows: a null text, or one without a letter, is ``und`` with score 0.  Labels
 that are null teach nothing.  Repeated rows are scored alike.  An empty table
 gives an empty result; without any labelled text every language is ``und``.
@@ -66,13 +71,29 @@ class LanguageModel:
     runs: np.ndarray  # the runs that any landmark holds
     weights: np.ndarray  # per run and language
     offsets: np.ndarray  # per language
+    common: np.ndarray  # per language, which runs of three are common
+    least: np.ndarray  # per language, the share of common runs that its texts have
+
+
+def _share(common: np.ndarray) -> np.ndarray:
+    """Share of common runs; ten are granted, so that a word or two decide nothing."""
+    return (np.count_nonzero(common, axis=-1) + 10) / (common.shape[-1] + 10)
+
+
+def _common_runs(texts: list[np.ndarray]) -> tuple[np.ndarray, float]:
+    """Runs of three in at least a hundredth of the texts, and a share of them
+    that nearly every text exceeds by far, measured without the text's own runs."""
+    threes = [t[np.searchsorted(t, _STARTS[-1]) :] - _STARTS[-1] for t in texts]
+    counts = np.bincount(np.concatenate(threes), minlength=_RUNS - _STARTS[-1])
+    often = max(1, len(texts) // 100)
+    return counts >= often, 0.8 * float(np.quantile([_share(counts[t] > often) for t in threes], 0.01))
 
 
 def fit(texts: list[np.ndarray], labels: list[str], landmarks: int = 200, ridge: float = 1e-2) -> LanguageModel:
     """Learn from texts given as the indices of their runs."""
     languages = sorted(set(labels))
     if not languages:
-        return LanguageModel([], np.empty(0, np.int64), np.empty((0, 0)), np.empty(0))
+        return LanguageModel([], np.empty(0, np.int64), np.empty((0, 0)), np.empty(0), np.empty((0, 0), bool), np.empty(0))
     every = max(1, len(texts) // landmarks)
     runs = np.unique(np.concatenate([*texts[::every], np.empty(0, np.int64)]))
     present = np.zeros((len(texts), runs.size))
@@ -87,8 +108,10 @@ def fit(texts: list[np.ndarray], labels: list[str], landmarks: int = 200, ridge:
     center, mean = features.mean(axis=0), targets.mean(axis=0)
     left = features - center
     solved = np.linalg.solve(left.T @ left + ridge * np.eye(left.shape[1]), left.T @ (targets - mean))
+    common, least = zip(*[_common_runs([t for t, x in zip(texts, labels, strict=True) if x == k]) for k in languages], strict=True)
     return LanguageModel(
-        languages, runs, (marks.T @ (root @ solved)).astype(np.float32), mean - center @ solved
+        languages, runs, (marks.T @ (root @ solved)).astype(np.float32), mean - center @ solved,
+        np.array(common), np.array(least),
     )
 
 
@@ -146,6 +169,15 @@ def predict(model: LanguageModel, texts: list[str | None], batch: int = 64) -> l
     return out
 
 
+def in_known_language(model: LanguageModel, text: str | None) -> bool:
+    """Whether the text has letters and is like those of a language of the
+    model; without any language, letters are enough."""
+    if not text or not _LETTER.search(text):
+        return False
+    own = np.flatnonzero(runs_present(text)[_STARTS[-1] :])
+    return not model.languages or bool((_share(model.common[:, own]) >= model.least).any())
+
+
 def identify_languages(
     docs: DataFrame, model: LanguageModel, text_col: str = "text", language_col: str = "lang_pred", score_col: str = "score"
 ) -> DataFrame:
@@ -170,7 +202,14 @@ def identify_languages(
     )
 
 
-def keep_known_languages(docs: DataFrame, text_col: str = "text", label_col: str = "lang", min_score: float = 0.2) -> DataFrame:
-    """The rows of ``docs`` whose text is in one of the labelled languages."""
-    found = identify_languages(docs, learn_languages(docs, text_col, label_col), text_col, "_language", "_score")
-    return found.where((F.col("_language") != UNKNOWN) & (F.col("_score") >= min_score)).select(docs.columns)
+def keep_known_languages(docs: DataFrame, text_col: str = "text", label_col: str = "lang") -> DataFrame:
+    """The rows of ``docs`` whose text is in one of the labelled languages, or
+    all rows with letters if there are no labels."""
+    shared = docs.sparkSession.sparkContext.broadcast(learn_languages(docs, text_col, label_col))
+    at = docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([in_known_language(shared.value, t) for t in batch.column(at).to_pylist()], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -121,6 +121,25 @@ def test_languages_of_unseen_texts(spark, sf001, docs, none):
     assert keep_known_languages(none).count() == 0
 
 
+def test_only_texts_of_labelled_languages_stay(spark, sf001):
+    corpus = spark.read.parquet(f"{sf001}/documents.parquet").where("lang is not null and n_chars > 300")
+    draw = random.Random(6)
+    letters = lambda: " ".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=draw.randint(3, 9))) for _ in range(80))
+    noise = spark.createDataFrame([(-i, letters()) for i in range(1, 31)], "doc_id long, text string")  # random letters, made up
+    unlearnt = corpus.withColumn("lang", F.when(F.col("lang") != "es", F.col("lang")))
+    kept = keep_known_languages(unlearnt.unionByName(noise, allowMissingColumns=True)).select("doc_id")
+    stay = {r["lang"]: r["count"] for r in corpus.join(kept, "doc_id").groupBy("lang").count().collect()}
+    there = {r["lang"]: r["count"] for r in corpus.groupBy("lang").count().collect()}
+    assert kept.where("doc_id < 0").count() == 0
+    assert stay.pop("es", 0) < 0.1 * there.pop("es")
+    assert all(stay[k] > 0.98 * n for k, n in there.items())
+
+
+def test_without_labels_all_texts_with_letters_stay(docs):
+    left = keep_known_languages(docs.withColumn("lang", F.lit(None).cast("string")))
+    assert left.count() == docs.where(F.col("text").rlike(r"\p{L}")).count()
+
+
 def test_shards_are_whole_gapless_and_grow_by_one(docs, none):
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 16
     rows = slots(write_shards(docs, 5, size, bucket_bytes=2000)).select("shard", "slot", "record.*").collect()
