@@ -115,15 +115,16 @@ def fit(texts: list[np.ndarray], labels: list[str], landmarks: int = 200, ridge:
     )
 
 
-def _sample(docs: DataFrame, text: Column, label: Column, per_language: int) -> DataFrame:
-    """Up to ``per_language`` texts of each label, chosen by a hash of the text."""
+def sample_texts(docs: DataFrame, text: Column, label: Column, per_language: int) -> DataFrame:
+    """Up to ``per_language`` different texts of each label, chosen by a hash of the text."""
     order = Window.partitionBy("label").orderBy("draw")
     chosen = (
         docs.select(label.alias("label"), F.xxhash64(text, F.lit(7)).alias("draw"))
         .where(F.col("label").isNotNull())
+        .distinct()  # copies don't take the place of other texts
         .withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= per_language)
-        .select("label", "draw").distinct()
+        .select("label", "draw")
     )
     return (
         docs.select(label.alias("label"), F.xxhash64(text, F.lit(7)).alias("draw"), text.alias("text"))
@@ -145,7 +146,7 @@ def learn_languages(
     docs: DataFrame, text_col: str = "text", label_col: str = "lang", per_language: int = 400
 ) -> LanguageModel:
     """Fit on at most ``per_language`` labelled texts of each language."""
-    sample = _sample(docs.where(F.col(text_col).isNotNull()), F.col(text_col), F.col(label_col), per_language)
+    sample = sample_texts(docs.where(F.col(text_col).isNotNull()), F.col(text_col), F.col(label_col), per_language)
     rows = sample.mapInArrow(_present_runs, "label string, runs array<int>").collect()
     rows.sort(key=lambda r: (r["runs"], r["label"]))
     return fit([np.array(r["runs"], np.int64) for r in rows], [r["label"] for r in rows])

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from runlens.llm.bpe import Vocabulary, decode_texts, encode_texts, join_tree
 from runlens.llm.chat_perspectives import rotate_perspectives
 from runlens.llm.host_quality import judge_documents, keep_good_documents
-from runlens.llm.language_id import identify_languages, keep_known_languages, learn_languages
+from runlens.llm.language_id import identify_languages, keep_known_languages, learn_languages, sample_texts
 from runlens.llm.length_buckets import best_lengths, count_words, cut_words, pack_by_length
 from runlens.llm.queries import HOST_RULES
 from runlens.llm.shuffled_shards import shard_of, slots, write_shards
@@ -121,6 +121,11 @@ def test_languages_of_unseen_texts(spark, sf001, docs, none):
     assert keep_known_languages(none).count() == 0
 
 
+def test_copies_do_not_crowd_out_other_texts(spark):
+    rows = spark.range(3000).select(F.concat(F.lit("text "), F.col("id") % 30).alias("text"), F.lit("xx").alias("lang"))
+    assert sample_texts(rows, F.col("text"), F.col("lang"), 20).count() == 20
+
+
 def test_only_texts_of_labelled_languages_stay(spark, sf001):
     corpus = spark.read.parquet(f"{sf001}/documents.parquet").where("lang is not null and n_chars > 300")
     draw = random.Random(6)
