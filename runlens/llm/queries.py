@@ -11,11 +11,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runlens.llm.benchmark_passages import find_passages
 from runlens.llm.bpe import encode_texts
 from runlens.llm.chat_perspectives import rotate_perspectives
+from runlens.llm.conversation_repair import digest_conversations, repair_conversations
 from runlens.llm.host_quality import judge_documents
 from runlens.llm.language_id import identify_languages, learn_languages
 from runlens.llm.length_buckets import count_words, pack_by_length
+from runlens.llm.ranked_search import index_terms, search
 from runlens.llm.repeated_passages import find_repeats
 from runlens.llm.shuffled_shards import shard_of, slots, write_shards
 from runlens.llm.similar_texts import link_texts
@@ -102,3 +105,32 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pieces of all documents in padded batches; one row per piece."""
     docs = read_table(spark, data_dir, "documents")
     return pack_by_length(docs, count_words(F.col("text"))).withColumnRenamed("id", "doc_id")
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    index = index_terms(read_table(spark, data_dir, "documents"))
+    return search(index, read_table(spark, data_dir, "benchmark")).select(
+        F.col("query").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score"
+    )
+
+
+def repaired_conversations(turns: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and digest of the result, for each conversation of ``turns``."""
+    report, repaired = repair_conversations(turns)
+    digests = digest_conversations(repaired)
+    none = F.sha2(F.lit(""), 256)  # of conversations that lost all turns
+    return report.join(digests.withColumnRenamed("conversation", "_id"), F.col("_id").eqNullSafe(F.col("conversation")), "left").select(
+        F.col("conversation").alias("conv_id"), "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit",
+        F.coalesce("sha256", none).alias("repaired_sha256"),
+    )
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that each document shares with benchmark items in runs of ten."""
+    found = find_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    names = F.array_sort(F.transform("items", lambda i: i.cast("string")))
+    return found.select(
+        F.col("id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(names, ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
