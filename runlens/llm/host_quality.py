@@ -21,7 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runlens.llm.storage import stored
+from runlens.llm.storage import free_name, stored
 
 _SPACE = r"[\x20\x09-\x0D]+"
 _SYMBOLS = r"[#*$%&|<>]"
@@ -130,14 +130,15 @@ def keep_good_documents(
     """The rows of ``docs`` that both the base rules and their host pass."""
     failed = text_statistics(F.col(text_col))
     failed = base_failed(failed["n_words"], failed["n_repeat_words"])
-    flagged = stored(docs.withColumn("_failed", failed), "flagged-documents")
-    judged = flagged.select(F.col(host_col).alias("host"), F.col("_failed").alias("base_failed"))
+    flag, own = free_name(docs, "base_failed"), free_name(docs, "bad_host")
+    flagged = stored(docs.withColumn(flag, failed), "flagged-documents")
+    judged = flagged.select(F.col(host_col).alias("host"), F.col(flag).alias("base_failed"))
     # A stored table has a known size: where it is small, the texts aren't shuffled by host.
     bad = stored(
-        host_rates(judged).where(F.col("host_rate") > max_host_rate).select(F.col("host").alias("_host")), "bad-hosts"
+        host_rates(judged).where(F.col("host_rate") > max_host_rate).select(F.col("host").alias(own)), "bad-hosts"
     )
     return (
-        flagged.where(~F.col("_failed"))
-        .join(bad, F.col(host_col) == F.col("_host"), "left_anti")
-        .drop("_failed")
+        flagged.where(~F.col(flag))
+        .join(bad, F.col(host_col) == F.col(own), "left_anti")
+        .drop(flag)
     )

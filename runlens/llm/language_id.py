@@ -21,7 +21,6 @@ gives an empty result; without any labelled text every language is ``und``.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -32,7 +31,6 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 _BLOCK = 1 << 20
 _SIZES = (1, 2, 3)
 _STARTS = (0, 1 << 6, (1 << 6) + (1 << 12))
@@ -52,6 +50,10 @@ def _symbols() -> np.ndarray:
 _SYMBOL = _symbols()
 
 
+def has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
+
+
 def runs_present(text: str) -> np.ndarray:
     """Which runs of one to three symbols the text holds."""
     seen = np.zeros(_RUNS, bool)
@@ -155,7 +157,7 @@ def learn_languages(
 def predict(model: LanguageModel, texts: list[str | None], batch: int = 64) -> list[tuple[str, float]]:
     """The best language of each text and its score between 0 and 1."""
     out: list[tuple[str, float]] = [(UNKNOWN, 0.0)] * len(texts)
-    known = [i for i, t in enumerate(texts) if t and model.languages and _LETTER.search(t)]
+    known = [i for i, t in enumerate(texts) if t and model.languages and has_letter(t)]
     for at in range(0, len(known), batch):
         own = known[at : at + batch]
         present = np.zeros((len(own), model.runs.size), np.float32)
@@ -173,7 +175,7 @@ def predict(model: LanguageModel, texts: list[str | None], batch: int = 64) -> l
 def in_known_language(model: LanguageModel, text: str | None) -> bool:
     """Whether the text has letters and is like those of a language of the
     model; without any language, letters are enough."""
-    if not text or not _LETTER.search(text):
+    if not text or not has_letter(text):
         return False
     own = np.flatnonzero(runs_present(text)[_STARTS[-1] :])
     return not model.languages or bool((_share(model.common[:, own]) >= model.least).any())

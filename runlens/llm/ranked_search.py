@@ -23,11 +23,11 @@ text comes again.  Equal scores rank by id.  Empty tables give an empty result.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,12 +44,16 @@ INDEX_SCHEMA = (
 )
 
 
-def _pack(slots: np.ndarray, times: np.ndarray) -> bytes:
-    return zlib.compress(np.r_[np.diff(slots, prepend=0), times].astype("<u4").tobytes(), 1, -15)
+def _pack(slots: np.ndarray, times: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    """Compressed blocks of gaps between slots and of occurrences."""
+    gaps = np.diff(slots, prepend=0)
+    gaps[starts] = slots[starts]
+    both, compress = np.stack([gaps, times]).astype("<u4"), zstandard.ZstdCompressor(1).compress
+    return [compress(both[:, a:b].tobytes()) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
 
 
 def _unpack(block: bytes) -> tuple[np.ndarray, np.ndarray]:
-    gaps, times = np.frombuffer(zlib.decompress(block, -15), "<u4").astype(np.int64).reshape(2, -1)
+    gaps, times = np.frombuffer(zstandard.decompress(block), "<u4").astype(np.int64).reshape(2, -1)
     return np.cumsum(gaps), times
 
 
@@ -73,7 +77,7 @@ def _segment(number: int, ids: np.ndarray, texts: list[str | None]) -> pa.Record
             pa.array(slot[ends - 1], pa.int64()),
             pa.array(reduce(np.maximum, times), pa.int64()),
             pa.array(reduce(np.minimum, lengths[slot]), pa.int64()),
-            pa.array([_pack(slot[a:b], times[a:b]) for a, b in zip(cuts, ends, strict=True)], pa.binary()),
+            pa.array(_pack(slot, times, cuts, ends), pa.binary()),
         ],
         ["last", "most", "shortest", "postings"],
     )

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runlens.llm.storage import stored
+from runlens.llm.storage import free_name, stored
 from runlens.llm.words import hash_words, sliding_min, split_words, window_hashes
 
 _ANCHOR_WORDS = 8
@@ -208,16 +208,17 @@ def remove_repeats(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 50
 ) -> DataFrame:
     """``docs`` with repeated passages cut from the text; texts left empty go."""
+    own, key, kept = (free_name(docs, name) for name in ("repeat_id", "repeat_key", "kept_text"))
     found = (
         find_repeats(docs, id_col, text_col, window)
         .where(F.col("kept_text").isNotNull())
-        .select(F.col("id").alias("_id"), F.col("text_key").alias("_key"), F.col("kept_text").alias("_kept"))
-        .dropDuplicates(["_id", "_key"])
+        .select(F.col("id").alias(own), F.col("text_key").alias(key), F.col("kept_text").alias(kept))
+        .dropDuplicates([own, key])
     )
-    match = (F.col(id_col) == F.col("_id")) & (F.xxhash64(F.col(text_col)) == F.col("_key"))
-    text = F.coalesce("_kept", F.col(text_col))
+    match = (F.col(id_col) == F.col(own)) & (F.xxhash64(F.col(text_col)) == F.col(key))
+    text = F.coalesce(kept, F.col(text_col))
     return (
         docs.join(found, match, "left")
-        .where(F.col("_kept").isNull() | (F.col("_kept") != ""))
+        .where(F.col(kept).isNull() | (F.col(kept) != ""))
         .select(*[text.alias(c) if c == text_col else F.col(c) for c in docs.columns])
     )

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from runlens.llm.blocks import WITHIN, Groups, by_tile, connect, whole_tiles
 from runlens.llm.components import components
-from runlens.llm.storage import stored
+from runlens.llm.storage import free_name, stored
 from runlens.llm.words import hash_words, split_words, window_hashes
 
 _GROUPS = 64
@@ -177,8 +177,11 @@ def _add_overlaps(out: np.ndarray, sets: tuple[np.ndarray, ...], width: int) ->
         out += block @ block.T
 
 
-def _link(percent: int):
-    """A forest over the texts of each tile that do link."""
+def _link(size: int, percent: int):
+    """A forest over the texts of each tile that do link.
+
+    Tiles bring texts, which are shorter than their hashed shingles.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups = Groups()
@@ -188,7 +191,7 @@ def _link(percent: int):
                 roots = np.array([groups.root(x) for x in ids[a:b].tolist()])
                 if (roots == roots[0]).all():
                     continue
-                sets = [s.values.to_numpy().view(np.uint64) for s in table["shingles"][int(a) : int(b)]]
+                sets = [shingles(text.as_py(), size) for text in table["text"][int(a) : int(b)]]
                 sizes, side = np.array([len(s) for s in sets]), sides[a:b]
                 for i, both in enumerate(overlaps(sets)):
                     linked = 100 * both >= percent * (sizes[i] + sizes - both)
@@ -225,8 +228,12 @@ def link_texts(
     firsts = sketches.select("row", "firsts").join(originals.select("row", "id"), "row").select(
         F.explode("firsts").alias("key"), "id"
     )
+    # Many shingles are shared by just the same texts, and one of them stands for all.
+    members = [F.bit_xor(F.xxhash64("id", F.lit(i))).alias(f"members{i}") for i in range(2)]
     shared = stored(  # first, so that Spark can split the join by frequent shingles
-        firsts.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "shared-shingles"
+        firsts.groupBy("key").agg(F.count("*").alias("size"), *members).where("size > 1")
+        .groupBy("size", "members0", "members1").agg(F.min("key").alias("key")).select("key", "size"),
+        "shared-shingles",
     )
     counts = originals.select("id", "counts")
     clusters = connect(
@@ -236,12 +243,11 @@ def link_texts(
 
     members = clusters.select(F.col("component").alias("key"), F.col("node").alias("id"))
     sizes = stored(members.groupBy("key").agg(F.count("*").alias("size")), "cluster-sizes")
-    sets = (
-        texts.join(originals.select("id", "text_key").join(members, "id").select("id", "text_key"), ["id", "text_key"])
-        .select("id", "text").mapInArrow(_all_shingles(size), "id long, shingles array<long>")
-    )
+    whole = texts.join(originals.select("id", "text_key").join(members, "id").select("id", "text_key"), ["id", "text_key"])
     links = connect(
-        members, sizes, lambda met: by_tile(met.join(sets, "id")).mapInArrow(_link(percent), "a long, b long"), block
+        members, sizes,
+        lambda met: by_tile(met.join(whole.select("id", "text"), "id")).mapInArrow(_link(size, percent), "a long, b long"),
+        block,
     )
 
     first = originals.select("set_key", F.col("id").alias("first"))
@@ -257,5 +263,6 @@ def keep_one_of_each(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80
 ) -> DataFrame:
     """``docs`` without those that link, however indirectly, with a smaller id."""
-    late = link_texts(docs, id_col, text_col, size, percent).where("id > component").select(F.col("id").alias("_id"))
-    return docs.join(late, F.col(id_col) == F.col("_id"), "left_anti")
+    own = free_name(docs, "late_id")
+    late = link_texts(docs, id_col, text_col, size, percent).where("id > component").select(F.col("id").alias(own))
+    return docs.join(late, F.col(id_col) == F.col(own), "left_anti")

@@ -17,3 +17,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_job_dir(spark, name)
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it if ``df`` has a column of that name."""
+    taken = {column.lower() for column in df.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
