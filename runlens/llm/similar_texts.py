@@ -8,8 +8,9 @@ least ``percent`` / 100.  The join is exact:
    only texts that do are compared.  Shingles that are frequent in a sample
    come last in that order, which keeps groups of unrelated texts small.
 3. Within such a group, a tree of count vectors finds possible partners.  The
-   shingles are hashed into 64 groups and counted, and the sum of the smaller
-   counts bounds the overlap of two texts, or of a text and all below a node.
+   shingles are hashed into groups and counted, and the sum of the smaller counts
+   bounds the overlap of two texts, or of a text and all below a node.  Long texts
+   have more groups, or all would look alike, and meet only texts of like length.
 4. Texts that this leaves connected are compared by their whole sets.
 
 Tasks return spanning forests, never all pairs.  Large groups are split in
@@ -36,7 +37,7 @@ from runlens.llm.components import components
 from runlens.llm.storage import free_name, stored
 from runlens.llm.words import hash_words, split_words, window_hashes
 
-_GROUPS = 64
+_GROUPS = 64  # of texts with less than 512 shingles; twice as many for twice the length
 _LEAF = 32
 
 
@@ -86,7 +87,8 @@ def _sketch(common: np.ndarray, size: int, percent: int):
                 keys.append(xxhash.xxh3_128_digest(own.tobytes()))
                 sizes.append(own.size)
                 firsts.append(np.r_[own[~late], own[late]][: own.size - must_share + 1].view(np.int64))
-                counts.append(np.bincount((own % np.uint64(_GROUPS)).astype(np.int64), minlength=_GROUPS).astype(np.int32))
+                width = _GROUPS << max(0, own.size.bit_length() - 9)
+                counts.append(np.bincount((own % np.uint64(width)).astype(np.int64), minlength=width).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("text_key"), pa.array(keys, pa.binary()), pa.array(sizes, pa.int64()),
                  _list(firsts, pa.int64()), _list(counts, pa.int32())],
@@ -96,6 +98,14 @@ def _sketch(common: np.ndarray, size: int, percent: int):
     return run
 
 
+def _same_width(counts: pa.ListArray) -> np.ndarray:
+    """Count vectors as rows as long as the shortest; parts of longer ones add up."""
+    lengths = counts.value_lengths().to_numpy()
+    if (lengths == lengths[0]).all():
+        return counts.flatten().to_numpy().reshape(len(counts), -1)
+    return np.stack([c.values.to_numpy().reshape(-1, lengths.min()).sum(axis=0) for c in counts])
+
+
 class CountTree:
     """Count vectors under leaves that know the largest count in each group."""
 
@@ -130,13 +140,13 @@ def _may_link(percent: int):
         groups = Groups()
         for table, starts in whole_tiles(batches):
             ids, sides = table["id"].to_numpy(), table["side"].to_numpy()
-            counts = table["counts"].combine_chunks().flatten().to_numpy().reshape(-1, _GROUPS)
+            counts = table["counts"].combine_chunks()
             for a, b in zip(starts[:-1], starts[1:], strict=True):
                 own, side = ids[a:b].tolist(), sides[a:b]
                 roots = np.array([groups.root(x) for x in own])
                 if (roots == roots[0]).all():
                     continue
-                tree = CountTree(counts[a:b], percent)
+                tree = CountTree(_same_width(counts.slice(a, b - a)), percent)
                 for i in range(len(own)):
                     among = roots != roots[i]
                     if side[i] != WITHIN:
@@ -225,8 +235,11 @@ def link_texts(
         "distinct-sets",
     )
 
-    firsts = sketches.select("row", "firsts").join(originals.select("row", "id"), "row").select(
-        F.explode("firsts").alias("key"), "id"
+    octave = lambda n: F.floor(F.log2(n))
+    octaves = F.sequence(octave(F.ceil(F.col("n_shingles") * percent / 100)), octave(F.col("n_shingles")))  # of partners
+    firsts = (
+        sketches.select("row", "firsts", F.explode(octaves).alias("octave")).join(originals.select("row", "id"), "row")
+        .select(F.explode("firsts").alias("first"), "octave", "id").select(F.xxhash64("first", "octave").alias("key"), "id")
     )
     # Many shingles are shared by just the same texts, and one of them stands for all.
     members = [F.bit_xor(F.xxhash64("id", F.lit(i))).alias(f"members{i}") for i in range(2)]
