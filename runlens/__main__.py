@@ -1,4 +1,5 @@
-"""Command line: ``python -m runlens list``, ``run JOB DATA_DIR`` and ``sql STATEMENT DATA_DIR``."""
+"""Command line: ``python -m runlens list``, ``run JOB DATA_DIR``, ``sql TEXT DATA_DIR``
+and ``file FOLDER NAME DATA_DIR``."""
 
 from __future__ import annotations
 
@@ -8,7 +9,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from runlens.jobs import all_jobs
-from runlens.operators.sql import run_sql
+from runlens.operators.sql import run_file, run_script, split_statements
 from runlens.sources.tables import HISTORY_TABLES, register_tables
 
 
@@ -19,12 +20,19 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run one job over a folder of Parquet tables")
     run.add_argument("job")
     run.add_argument("data_dir")
-    own = sub.add_parser("sql", help="run one SQL statement over a folder of Parquet tables")
-    own.add_argument("statement", help="may hold :name markers")
+    own = sub.add_parser("sql", help="run SQL statements over a folder of Parquet tables")
+    own.add_argument("text", help="one or more statements, separated by semicolons; may hold :name markers")
     own.add_argument("data_dir")
-    own.add_argument("--arg", action="append", default=[], metavar="NAME=VALUE", help="value bound to :NAME, as text")
-    own.add_argument("--table", action="append", help="table to register (default: the job-history tables)")
-    for command in (run, own):
+    file = sub.add_parser("file", help="run a PySpark script over a folder of Parquet tables")
+    file.add_argument("folder")
+    file.add_argument("name", help="file name in the folder")
+    file.add_argument("data_dir")
+    file.add_argument("--result", metavar="TABLE", help="table that the script stores, to print")
+    for command in (own, file):
+        command.add_argument("--arg", action="append", default=[], metavar="NAME=VALUE",
+                             help="text bound to :NAME in SQL, or handed to the script")
+        command.add_argument("--table", action="append", help="table to register (default: the job-history tables)")
+    for command in (run, own, file):
         command.add_argument("--show", type=int, default=20, help="rows to print (0: none)")
         command.add_argument("--out", help="also write the result as Parquet here")
     args = parser.parse_args(argv)
@@ -40,11 +48,16 @@ def main(argv: list[str] | None = None) -> int:
         return 2
     spark = SparkSession.builder.appName(f"runlens-{getattr(args, 'job', 'sql')}").getOrCreate()
     try:
-        if args.command == "sql":
-            register_tables(spark, args.data_dir, args.table or HISTORY_TABLES)
-            result = run_sql(spark, args.statement, dict(a.split("=", 1) for a in args.arg))
-        else:
+        if args.command == "run":
             result = jobs[args.job](spark, args.data_dir)
+        else:
+            register_tables(spark, args.data_dir, args.table or HISTORY_TABLES)
+            values = dict(a.split("=", 1) for a in args.arg)
+            if args.command == "sql":
+                result = run_script(spark, split_statements(args.text), values)
+            else:
+                run_file(spark, f"{args.folder.rstrip('/')}/{args.name}", values)
+                result = spark.table(args.result) if args.result else spark.range(0)
         if args.out:
             result.write.mode("overwrite").parquet(args.out)
             result = spark.read.parquet(args.out)  # don't run the job again to print it

@@ -64,9 +64,9 @@ def printer_cell(value: Column, width: int = CELL_WIDTH) -> Column:
     units = F.encode(s, "UTF-16BE")
     keep = (width - 3) * 2
     head = units.substr(1, keep)
-    # A cut through a surrogate pair leaves half a character; show it as U+FFFD.
+    # A cut through a surrogate pair leaves half a character; print it as "?".
     last_high = F.conv(F.hex(units.substr(keep - 1, 1)), 16, 10).cast("int").between(0xD8, 0xDB)
     cut = F.when(
-        last_high, F.concat(F.decode(units.substr(1, keep - 2), "UTF-16BE"), F.lit("\ufffd"))
+        last_high, F.concat(F.decode(units.substr(1, keep - 2), "UTF-16BE"), F.lit("?"))
     ).otherwise(F.decode(head, "UTF-16BE"))
     return F.when(utf16_length(s) > width, F.concat(cut, F.lit("..."))).otherwise(s)

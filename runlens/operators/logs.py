@@ -82,7 +82,7 @@ def fetch_logs(
     """
     wanted = locations.select("uri").distinct()
     light = objects.select("bucket", "object_key", "version_id", "last_modified").where(
-        F.col("object_key").rlike(DRIVER_LOG_KEY)
+        F.col("object_key").rlike(f"(?:^|/){DRIVER_LOG_KEY[1:]}")  # a log root may be the bucket itself
     )
     newest = latest_versions(light).withColumn("uri", object_uri()).join(wanted, "uri")
     bodies = objects.select("bucket", "object_key", "version_id", "body").join(

@@ -10,6 +10,8 @@ injected into generated code.
 from __future__ import annotations
 
 import io
+import re
+import sys
 import traceback
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import redirect_stdout
@@ -43,6 +45,52 @@ def literal_query(spark: SparkSession, value: str = "Hello, Spark SQL!", name: s
     return run_sql(spark, f"SELECT :value AS `{name.replace('`', '``')}`", {"value": value})
 
 
+# Text in which a semicolon doesn't end a statement: raw strings, strings, quoted
+# names and comments to the end of the line.
+_QUOTED = re.compile(
+    r"""\b[rR](?:'[^']*'|"[^"]*")|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|(?P<note>--(?:\\\n|[^\r\n])*)|/\*|;""", re.DOTALL
+)
+_COMMENT = re.compile(r"/\*|\*/")
+
+
+def split_statements(text: str) -> list[str]:
+    """The statements of ``text``, which semicolons separate; comments alone are none."""
+    statements, start, at, blank = [], 0, 0, True
+    while found := _QUOTED.search(text, at):
+        blank = blank and not text[at : found.start()].strip()
+        at = found.end()
+        if found[0] == "/*":  # comments may hold comments
+            depth = 1
+            while depth and (mark := _COMMENT.search(text, at)):
+                depth += 1 if mark[0] == "/*" else -1
+                at = mark.end()
+            at = len(text) if depth else at
+        elif found[0] == ";":
+            if not blank:
+                statements.append(text[start : found.start()].strip())
+            start, blank = at, True
+        elif not found["note"]:
+            blank = False
+    if not blank or text[at:].strip():
+        statements.append(text[start:].strip())
+    return statements
+
+
+def run_file(spark: SparkSession, path: str, parameters: Mapping[str, str] | None = None) -> None:
+    """Run a user's PySpark script from any folder that Spark reads.
+
+    The script finds ``parameters`` as ``name=value`` texts in ``sys.argv`` and
+    gets the running session from its builder.  What it raises propagates.
+    """
+    source = spark.read.text(path, wholetext=True).first()[0]
+    usual = sys.argv
+    sys.argv = [path, *[f"{name}={value}" for name, value in (parameters or {}).items()]]
+    try:
+        exec(compile(source, path, "exec"), {"__name__": "__main__", "__file__": path})
+    finally:
+        sys.argv = usual
+
+
 def run_script(
     spark: SparkSession,
     statements: Sequence[str],

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runlens.functions.conf import last_conf, memory_mib
+from runlens.operators.as_of import last_before
 from runlens.operators.run_status import RUN_KEYS, distinct_runs
 from runlens.operators.sequences import running_agg, with_previous
 from runlens.session import ensure_checkpoint_dir
@@ -83,3 +84,12 @@ def executor_count_usage(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("executors") * F.col("_cores")).alias("cores"),
         (F.col("executors") * F.col("_mib")).alias("memory_mib"),
     )
+
+
+def executor_loss_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each removed executor with the state that its run was last seen in by then."""
+    columns = ["event_id", *RUN_KEYS, "executor_id", "event_time", "reason"]
+    removed = read_table(spark, data_dir, "executor_events").where("event = 'ExecutorRemoved'").select(*columns)
+    polls = read_table(spark, data_dir, "run_polls").select(*RUN_KEYS, "observed_at", "poll_id", "state")
+    found = last_before(removed, polls, RUN_KEYS, "event_time", "event_id", "observed_at", "poll_id", ["state"])
+    return found.select(*columns, "last.observed_at", "last.state")

@@ -100,7 +100,7 @@ def log_error_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
         "application_id", "job_run_id", exception_signature(F.col("content")).alias("signature")
     )
     runs = logs.join(failed.select("application_id", "job_run_id"), ["application_id", "job_run_id"])
-    return runs.groupBy("signature").agg(F.count(F.lit(1)).alias("runs"))
+    return runs.groupBy("signature").agg(F.count_distinct("application_id", "job_run_id").alias("runs"))
 
 
 def log_word_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ import duckdb
 from pyspark.sql import DataFrame, Row
 
 HISTORY = (
-    "applications", "workflow_tasks", "job_runs", "run_polls", "store_objects",
+    "applications", "workflow_tasks", "job_runs", "run_polls", "executor_events", "store_objects",
     "events", "orders", "customer", "nation", "documents",
 )
 
