@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from runlens.session import new_job_dir
 from runlens.sources.tables import read_table
+from runlens.streaming.log_events import add_new_events, read_events
 from runlens.streaming.log_ingest import ingest_driver_logs_incrementally
 from runlens.streaming.option_history import merge_submissions, read_history
 from runlens.streaming.run_table import upsert_increments
@@ -40,3 +41,13 @@ def job_option_history(spark: SparkSession, data_dir: str, out_dir: str | None =
     for number, start in enumerate(months or [None]):
         merge_submissions(spark, records.where(month.eqNullSafe(F.lit(start).cast("timestamp_ntz"))), root, number)
     return read_history(spark, root)
+
+
+def log_event_records(spark: SparkSession, data_dir: str, out_dir: str | None = None, every_hours: int = 24 * 30) -> DataFrame:
+    """Events of all driver logs, tracebacks included, as the view ``log_events``
+    that any SQL statement of the session can search."""
+    root = out_dir or new_job_dir(spark, "log_events")
+    ingest_driver_logs_incrementally(spark, read_table(spark, data_dir, "store_objects"), root, every_hours)
+    add_new_events(spark, root)
+    read_events(spark, root).createOrReplaceTempView("log_events")
+    return spark.table("log_events")
