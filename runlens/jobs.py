@@ -35,6 +35,7 @@ _JOBS: tuple[Job, ...] = (
     batches.schedule_lateness,
     capacity.executor_count_usage,
     capacity.executor_loss_state,
+    capacity.queue_contention,
     catalog_jobs.daily_orders_workflow,
     catalog_jobs.orders_per_nation,
     catalog_jobs.nation_table,
@@ -58,6 +59,8 @@ _JOBS: tuple[Job, ...] = (
     durations.run_cost_by_workflow,
     incremental.runs_table_upsert,
     incremental.driver_log_incremental_ingest,
+    incremental.job_option_history,
+    incremental.log_event_records,
     lineage.sql_table_references,
     log_reports.driver_log_ingest,
     log_reports.corrupt_log_objects,
