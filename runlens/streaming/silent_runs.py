@@ -114,8 +114,8 @@ def current_silences(polls: DataFrame, allowed_hours: int = 6) -> DataFrame:
         F.col("observed_at") > F.col("prev_observed_at") + limit
     ).select(*RUN_KEYS, place("prev_").alias("start"), F.col("observed_at").alias("resumed_at"))
     summary = poll_summary(polls)
-    now = polls.agg(F.max("observed_at").alias("now"))
-    last = summary.join(F.broadcast(now), F.col("now") > F.col("last.observed_at") + limit).select(  # one row
+    now = polls.agg(F.max("observed_at")).first()[0]
+    last = summary.where(F.lit(now).cast("timestamp_ntz") > F.col("last.observed_at") + limit).select(
         *RUN_KEYS, F.col("last").alias("start"), F.lit(None).cast("timestamp_ntz").alias("resumed_at")
     )
     end = F.struct("first_terminal.observed_at", "first_terminal.poll_id")
