@@ -22,6 +22,7 @@ from runlens.plans import (
     run_reports,
     submission_jobs,
     submissions,
+    warehouse_jobs,
 )
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -122,6 +123,9 @@ _JOBS: tuple[Job, ...] = (
     submissions.job_submission_validation,
     submissions.sql_quoting_damage,
     submissions.default_application_pick,
+    warehouse_jobs.table_profile,
+    warehouse_jobs.sales_mart,
+    warehouse_jobs.exported_statements,
 )
 
 

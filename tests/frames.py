@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row
 
 HISTORY = (
     "applications", "workflow_tasks", "job_runs", "run_polls", "executor_events", "store_objects",
-    "events", "orders", "customer", "nation", "documents",
+    "events", "orders", "customer", "nation", "region", "lineitem", "documents",
 )
 
 
