@@ -1,5 +1,8 @@
 """Pack texts into padded batches of a token budget.
 
+What counts as a token is up to the caller: BPE tokens with ``pack_tokens``, or
+any other measure of a row, such as its words, with ``pack_by_length``.
+
 Texts longer than ``max_length`` tokens are cut into full pieces and a rest,
 so nothing is lost.  Dynamic programming over the histogram of all lengths
 chooses the padded lengths that waste the least.  Each batch holds as many
@@ -118,3 +121,12 @@ def pack_by_length(
         )
     )
     return placed if parts is None else placed.join(pieces.select(*carried), "number").drop("number")
+
+
+def pack_tokens(tokens: DataFrame, max_length: int = 2048, **options) -> DataFrame:
+    """Batches of token ids: ``pack_by_length`` over rows of ``id`` and ``ids``,
+    such as ``encode_texts`` gives.  A piece's own tokens come back as ``ids``."""
+    length = F.coalesce(F.size("ids"), F.lit(0))
+    starts = F.sequence(F.lit(0), F.floor((length - 1) / max_length).cast("int"))
+    parts = F.transform(starts, lambda i: F.slice("ids", i * max_length + 1, F.lit(max_length)))
+    return pack_by_length(tokens, length, "id", max_length, parts=parts, **options).withColumnRenamed("part", "ids")

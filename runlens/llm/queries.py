@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from runlens.llm.benchmark_passages import find_passages
 from runlens.llm.bpe import encode_texts
-from runlens.llm.chat_perspectives import rotate_perspectives
+from runlens.llm.chat_perspectives import join_messages, rotate_perspectives
 from runlens.llm.conversation_repair import digest_conversations, repair_conversations
 from runlens.llm.host_quality import judge_documents
 from runlens.llm.language_id import identify_languages, learn_languages
-from runlens.llm.length_buckets import count_words, pack_by_length
+from runlens.llm.length_buckets import pack_tokens
 from runlens.llm.ranked_search import index_terms, search
 from runlens.llm.repeated_passages import find_repeats
 from runlens.llm.shuffled_shards import shard_of, slots, write_shards
@@ -66,14 +66,19 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each turn as a chat message, once per speaker of its conversation."""
-    return rotate_perspectives(read_table(spark, data_dir, "conversations")).withColumnRenamed("conversation", "conv_id")
+    """Each conversation as a chat, once per speaker, with the characters to train on."""
+    messages = rotate_perspectives(read_table(spark, data_dir, "conversations"))
+    return join_messages(messages).withColumnRenamed("conversation", "conv_id")
+
+
+def vocabulary_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and digests of each document's BPE tokens and of the text they decode to."""
-    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return encode_texts(read_table(spark, data_dir, "documents"), vocabulary, digests=True).withColumnRenamed("id", "doc_id")
+    docs = read_table(spark, data_dir, "documents")
+    return encode_texts(docs, vocabulary_file(), digests=True).withColumnRenamed("id", "doc_id")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,9 +107,9 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pieces of all documents in padded batches; one row per piece."""
-    docs = read_table(spark, data_dir, "documents")
-    return pack_by_length(docs, count_words(F.col("text"))).withColumnRenamed("id", "doc_id")
+    """BPE tokens of all documents in padded batches; one row per piece."""
+    tokens = encode_texts(read_table(spark, data_dir, "documents"), vocabulary_file())
+    return pack_tokens(tokens).withColumnRenamed("id", "doc_id")
 
 
 def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 The first pass scatters records over buckets that fit in memory, by seeded
 hashes.  The second shuffles each bucket (Fisher-Yates, Spark's ``shuffle``)
-and writes it.  A record's shard depends on its key and the number of shards
+and writes it into the folder of its shard, ``shard=<number>``.  The same files
+read with the same settings and seed give the same order.  A record's shard depends on its key and the number of shards
 alone: going from n to n + 1 shards, a record either stays or moves to the
 new shard, each with the chance that keeps shards even.
 
@@ -18,7 +19,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runlens.llm.storage import stored
+from runlens.session import new_job_dir
 
 
 def shard_of(key: Column, shards: int, seed: int = 0) -> Column:
@@ -37,17 +38,27 @@ def write_shards(
 
     ``size`` is a record's bytes; buckets hold about ``bucket_bytes`` each.
     """
-    total = docs.agg(F.sum(size)).first()[0] or 0
-    buckets = max(1, math.ceil(total / shards / bucket_bytes))
-    scatter = F.pmod(F.xxhash64(F.monotonically_increasing_id(), F.lit(seed)), F.lit(buckets)).cast("int")
+    spark = docs.sparkSession
     dealt = docs.select(
-        shard_of(F.col(key_col), shards, seed).alias("shard"), scatter.alias("bucket"),
+        shard_of(F.col(key_col), shards, seed).alias("shard"), F.monotonically_increasing_id().alias("number"),
         F.struct(*[F.col(c) for c in docs.columns]).alias("record"),
     )
-    shuffled = dealt.groupBy("shard", "bucket").agg(F.shuffle(F.collect_list("record"), seed).alias("records"))
-    return stored(
-        shuffled.select("shard", "bucket", F.posexplode("records").alias("place", "record")), "shuffled-shards"
+    # A frequent key fills its shard with more bytes than others have, so each has its own number of buckets.
+    filled = docs.groupBy(shard_of(F.col(key_col), shards, seed).alias("shard")).agg(F.sum(size).alias("bytes")).collect()
+    buckets = [1] * shards
+    for row in filled:
+        buckets[row["shard"]] = max(1, math.ceil((row["bytes"] or 0) / bucket_bytes))
+    there = F.get(F.array(*map(F.lit, buckets)), F.col("shard"))
+    scatter = F.pmod(F.xxhash64("number", F.lit(seed)), there.cast("long")).cast("int")
+    read_order = lambda a, b: F.when(a["number"] < b["number"], -1).otherwise(1)
+    records = F.array_sort(F.collect_list(F.struct("number", "record")), read_order)
+    shuffled = dealt.groupBy("shard", scatter.alias("bucket")).agg(F.shuffle(records, seed).alias("records"))
+    written = shuffled.select("shard", "bucket", F.posexplode("records").alias("place", "numbered")).select(
+        "shard", "bucket", "place", "numbered.record"
     )
+    path = new_job_dir(spark, "shuffled-shards")
+    written.write.partitionBy("shard").option("compression", "zstd").parquet(path)
+    return spark.read.schema(written.schema).parquet(path)
 
 
 def slots(written: DataFrame) -> DataFrame:

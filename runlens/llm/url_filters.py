@@ -52,7 +52,28 @@ def phrase_rule(action: str, phrase: str) -> UrlRule:
     )
 
 
-# Names that link farms and shops for pills, loans and gambling put in their addresses.
+def load_rules(table: DataFrame) -> tuple[list[UrlRule], list[UrlRule]]:
+    """Host rules and phrase rules from rows of ``action`` (block or allow),
+    ``kind`` (host or phrase) and ``value``, for ``judge_urls``.
+
+    ``table`` may come from any source that Spark reads.  A rule list is small
+    beside the pages, so it is held on the driver.  Repeated rows count once.  A
+    row with a null, an unknown action or kind, or a phrase without a letter a-z
+    or digit is an error.
+    """
+    made = {"host": [], "phrase": []}
+    for action, kind, value in sorted(table.select("action", "kind", "value").distinct().toLocalIterator(), key=str):
+        if action not in ("block", "allow") or kind not in made or value is None:
+            raise ValueError(f"not a rule: action {action}, kind {kind}, value {value}")
+        rule = host_rule(action, value if "/" in value else f"{value}/") if kind == "host" else phrase_rule(action, value)
+        if not rule.tokens:
+            raise ValueError(f"rule {value!r} holds no letter a-z or digit to file it under")
+        made[kind].append(rule)
+    return made["host"], made["phrase"]
+
+
+# An example of phrase rules: names that link farms and shops for
+# pills, loans and gambling put in their addresses.
 SPAM_PHRASES = (
     "spam-farm", "link-farm", "cheap-pills", "online-pharmacy", "viagra", "cialis", "casino", "free-slots",
     "payday-loans", "get-rich", "porn", "xxx", "adult-chat", "replica-watches", "essay-writing-service",
