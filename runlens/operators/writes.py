@@ -19,18 +19,28 @@ def table_columns(spark: SparkSession, path: str) -> list[str] | None:
         return None
 
 
+def _files(spark: SparkSession, path: str) -> set[str]:
+    """Files of the table at ``path``, from a listing; none is opened."""
+    try:
+        return set(spark.read.schema("none int").parquet(path).inputFiles())
+    except AnalysisException:
+        return set()
+
+
 def replace_slices(df: DataFrame, path: str, column: str, owned: Sequence[str]) -> None:
     """Overwrite the partitions ``owned`` of the table at ``path`` with ``df``.
 
     Owned partitions for which ``df`` has no rows become empty; others stay.
+    ``df`` is computed once, by the write.  A partition that the write replaced
+    has new files, so one that still has an earlier file got no rows.
     """
-    df = df.persist()
-    present = {str(r[0]) for r in df.select(column).distinct().collect()}  # one per slice
+    spark = df.sparkSession
+    earlier = _files(spark, path)
     write_table(df, path, "overwrite_partitions", partition_by=[column])
-    kept = df.sparkSession.read.schema(df.schema).parquet(path).select(column).distinct().collect()
-    for name in sorted({str(r[0]) for r in kept} & set(owned) - present):
-        df.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{column}={name}")
-    df.unpersist()
+    if earlier:
+        left = {file.rsplit("/", 2)[-2] for file in earlier & _files(spark, path)}
+        for folder in sorted(left & {f"{column}={name}" for name in owned}):
+            df.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{folder}")
 
 
 def split_by(df: DataFrame, test: Column, name: str, path: str) -> DataFrame:

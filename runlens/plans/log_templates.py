@@ -41,29 +41,49 @@ def mask(message: Column) -> Column:
     return F.regexp_replace(F.trim(out), "\\s+", " ")
 
 
+def _token_hash(seed: int):
+    return lambda token, at: F.xxhash64(at, token, F.lit(seed))
+
+
 def _merge_round(templates: DataFrame) -> DataFrame:
-    """One round: templates -> templates with one-position merges applied."""
-    toks = templates.withColumn("_t", F.split("template", " "))
-    cands = toks.select(
-        "template", "lines", F.posexplode("_t").alias("i", "tok"), "_t"
-    ).where((F.col("i") > 0) & (F.col("tok") != WILDCARD))
-    cands = cands.withColumn(
-        "key",
-        F.array_join(
-            F.transform("_t", lambda t, j: F.when(j == F.col("i"), F.lit(WILDCARD)).otherwise(t)), " "
-        ),
+    """One round: templates -> templates with one-position merges applied.
+
+    A template is known by two 64-bit hashes: its tokens' hashes, joined by
+    exclusive or.  Swapping one token for a wildcard then changes the hashes
+    without the other tokens, so a candidate has the same small size however
+    long its line is.
+    """
+    join = lambda hashes: F.aggregate(hashes, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
+    known = templates.withColumn("tokens", F.split("template", " "))
+    for seed in (0, 1):
+        known = known.withColumn(f"whole{seed}", join(F.transform("tokens", _token_hash(seed))))
+    whole = ["whole0", "whole1"]
+    cands = known.select(*whole, "lines", F.posexplode("tokens").alias("at", "token")).where(
+        (F.col("at") > 0) & (F.col("token") != WILDCARD)
     )
-    groups = cands.groupBy("key").agg(
-        F.count(F.lit(1)).alias("_members"), F.sum("lines").alias("_covered")
-    ).where(F.col("_members") >= 2)
+    merged = [
+        F.col(f"whole{seed}")
+        .bitwiseXOR(_token_hash(seed)(F.col("token"), F.col("at")))
+        .bitwiseXOR(_token_hash(seed)(F.lit(WILDCARD), F.col("at")))
+        .alias(f"merged{seed}")
+        for seed in (0, 1)
+    ]
+    cands = cands.select(*whole, "lines", "at", *merged)
+    groups = cands.groupBy("merged0", "merged1").agg(
+        F.count(F.lit(1)).alias("members"), F.sum("lines").alias("covered")
+    ).where(F.col("members") >= 2)
     best = (
-        cands.join(groups, "key")
-        .groupBy("template")
-        .agg(F.max_by("key", F.struct("_covered", F.col("key"))).alias("merged"))
+        cands.join(groups, ["merged0", "merged1"])
+        .groupBy(*whole)
+        .agg(F.max_by("at", F.struct("covered", "merged0", "merged1")).alias("gap"))
     )
+    swapped = F.transform("tokens", lambda token, at: F.when(at == F.col("gap"), WILDCARD).otherwise(token))
     return (
-        templates.join(best, "template", "left")
-        .select(F.coalesce("merged", "template").alias("template"), "lines", "example")
+        known.join(best, whole, "left")
+        .select(
+            F.when(F.col("gap").isNull(), F.col("template")).otherwise(F.array_join(swapped, " ")).alias("template"),
+            "lines", "example",
+        )
         .groupBy("template")
         .agg(F.sum("lines").alias("lines"), F.min("example").alias("example"))
     )
