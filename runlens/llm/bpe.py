@@ -17,6 +17,7 @@ import base64
 import hashlib
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark import SparkFiles
@@ -43,6 +44,12 @@ class Vocabulary:
     def encode(self, text: str) -> list[int]:
         return self._bpe.encode(text, allowed_special="all")
 
+    def encode_all(self, texts: list[str | None]) -> pa.ListArray:
+        """Tokens of many texts, without a Python object for each token."""
+        ids = [self._bpe.encode_to_numpy(text or "", allowed_special="all") for text in texts]
+        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.uint32), *ids]).astype(np.int32)))
+
     def decode(self, ids: list[int]) -> bytes:
         return self._bpe.decode_bytes(ids)
 
@@ -93,6 +100,11 @@ def _encode(name: str, column: str, make: Callable[[Vocabulary, list[int]], tupl
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(name)
         for batch in batches:
+            kept = [n for n in batch.schema.names if n != column]
+            if column == "text" and make is _ids:
+                ids = vocabulary.encode_all(batch.column(column).to_pylist())
+                yield pa.RecordBatch.from_arrays([*[batch.column(n) for n in kept], ids], [*kept, "ids"])
+                continue
             made = []
             for value in batch.column(column):
                 if column == "text":
@@ -101,7 +113,6 @@ def _encode(name: str, column: str, make: Callable[[Vocabulary, list[int]], tupl
                     pieces = sorted(value.as_py(), key=lambda p: p["piece"])
                     ids = join_tree([p["ids"] for p in pieces], vocabulary.join)
                 made.append(make(vocabulary, ids))
-            kept = [n for n in batch.schema.names if n != column]
             yield pa.RecordBatch.from_arrays(
                 [*[batch.column(n) for n in kept], *[pa.array([m[i] for m in made], t) for i, (_, t) in enumerate(types)]],
                 [*kept, *[n for n, _ in types]],

@@ -84,17 +84,17 @@ def pack_by_length(
     over many tasks; each group ends in at most one partly filled batch.
 
     ``parts`` is an array of what each piece of a row holds, such as
-    ``cut_words(text, max_length)``; a piece's own comes back as ``part``.
+    ``cut_words(text, max_length)``; a piece's own comes back as ``part``.  One
+    task sorts a group with its parts, so long parts call for fewer ``group_rows``.
     """
     every = F.sequence(F.lit(0), ((length - 1) / max_length).cast("int"))
-    carried = [] if parts is None else ["number", "part"]
+    carried = [] if parts is None else ["part"]
     whole = docs.where(length > 0).select(
         F.col(id_col).alias("id"), length.cast("long").alias("n"),
         F.posexplode(every if parts is None else parts).alias("piece", "part"),
     )
     pieces = stored(
-        whole.withColumn("number", F.monotonically_increasing_id())
-        .select(
+        whole.select(
             *carried, "id", "piece", (F.col("piece") * F.lit(max_length).cast("long")).alias("start"),
             F.least(F.col("n") - F.col("piece") * max_length, F.lit(max_length)).cast("int").alias("length"),
         )
@@ -111,22 +111,21 @@ def pack_by_length(
         groups = F.when(F.col("length") <= size, -(-rows // group_rows)).otherwise(groups)
     place = F.row_number().over(Window.partitionBy("padded_length", "group").orderBy("draw", "id", "piece")) - 1
     capacity = F.greatest(F.floor(F.lit(budget) / F.col("padded_length")), F.lit(1))
-    placed = (
-        pieces.drop("part").withColumn("padded_length", padded)
+    return (
+        pieces.withColumn("padded_length", padded)
         .withColumn("group", F.pmod("draw", groups.cast("long")).cast("int"))
         .withColumn("place", place)
         .select(
-            *carried[:1], "id", "piece", "start", "length", "padded_length", "group",
-            F.floor(F.col("place") / capacity).alias("batch"), (F.col("place") % capacity).alias("row"),
+            "id", "piece", "start", "length", "padded_length", "group",
+            F.floor(F.col("place") / capacity).alias("batch"), (F.col("place") % capacity).alias("row"), *carried,
         )
     )
-    return placed if parts is None else placed.join(pieces.select(*carried), "number").drop("number")
 
 
-def pack_tokens(tokens: DataFrame, max_length: int = 2048, **options) -> DataFrame:
+def pack_tokens(tokens: DataFrame, max_length: int = 2048, group_rows: int = 1 << 14, **options) -> DataFrame:
     """Batches of token ids: ``pack_by_length`` over rows of ``id`` and ``ids``,
     such as ``encode_texts`` gives.  A piece's own tokens come back as ``ids``."""
     length = F.coalesce(F.size("ids"), F.lit(0))
     starts = F.sequence(F.lit(0), F.floor((length - 1) / max_length).cast("int"))
     parts = F.transform(starts, lambda i: F.slice("ids", i * max_length + 1, F.lit(max_length)))
-    return pack_by_length(tokens, length, "id", max_length, parts=parts, **options).withColumnRenamed("part", "ids")
+    return pack_by_length(tokens, length, "id", max_length, group_rows=group_rows, parts=parts, **options).withColumnRenamed("part", "ids")
