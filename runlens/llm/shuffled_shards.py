@@ -19,6 +19,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from runlens.llm.storage import stored
 from runlens.session import new_job_dir
 
 
@@ -67,7 +68,10 @@ def slots(written: DataFrame) -> DataFrame:
     A shard's buckets follow one another; only one row per bucket is summed up.
     """
     earlier = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    before = written.groupBy("shard", "bucket").count().select(
-        "shard", "bucket", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before")
+    before = stored(  # so that Spark knows its size when it plans the join
+        written.groupBy("shard", "bucket").count().select(
+            "shard", "bucket", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before")
+        ),
+        "bucket-starts",
     )
     return written.join(before, ["shard", "bucket"]).withColumn("slot", F.col("before") + F.col("place")).drop("before")
