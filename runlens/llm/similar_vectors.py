@@ -15,7 +15,7 @@ faster but loses pairs, many of them where vectors vary along few directions,
 as those of language models do.
 
 A large cell is split in blocks, and every two blocks meet in a task of their
-own.  Tasks return sums and a spanning forest, never all pairs.  Equal vectors
+own.  The number of cells is bounded: beyond it, cells grow instead.  Tasks return sums and a spanning forest, never all pairs.  Equal vectors
 are compared once, and vectors of each length among themselves.
 
 Rows: vectors that are null, zero, or that hold null or non-finite numbers link
@@ -37,7 +37,7 @@ from runlens.llm.storage import stored
 
 
 _WITHIN = 2  # the side of rows that meet their own block
-_STRIP = 512  # rows whose products are held at a time
+_PRODUCTS = 1 << 22  # cosines that are held at a time
 
 
 def _matrix(column: pa.Array, size: int) -> np.ndarray:
@@ -64,9 +64,7 @@ def spherical_kmeans(rows: np.ndarray, cells: int, rounds: int = 8, seed: int =
 def _visits(centres: np.ndarray, min_cosine: float, spreads: float | None):
     """Adds the cell of every vector and the cells that it visits as a guest."""
     size = centres.shape[1]
-    apart = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))
-    share = 1.0 if spreads is None else min(1.0, spreads / math.sqrt(size))
-    reach = math.sqrt(2 - 2 * min_cosine) * share * apart + 1e-9
+    reach = math.sqrt(2 - 2 * min_cosine) * (1.0 if spreads is None else min(1.0, spreads / math.sqrt(size)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -75,7 +73,8 @@ def _visits(centres: np.ndarray, min_cosine: float, spreads: float | None):
                 near = _matrix(batch.column("vector"), size) @ centres.T
                 home = near.argmax(axis=1)
                 gaps = near[np.arange(len(home)), home][:, None] - near
-                visited = (gaps <= reach[home]) & (np.arange(len(centres)) < home[:, None])
+                apart = np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, 0))
+                visited = (gaps <= reach * apart + 1e-9) & (np.arange(len(centres)) < home[:, None])
                 ends = np.r_[0, np.cumsum(visited.sum(axis=1))]
                 cells = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.nonzero(visited)[1], pa.int32()))
                 yield pa.RecordBatch.from_arrays(
@@ -85,24 +84,22 @@ def _visits(centres: np.ndarray, min_cosine: float, spreads: float | None):
     return run
 
 
-def _forest(linked: np.ndarray, first: np.ndarray, second: np.ndarray, count: int) -> np.ndarray:
-    """For each of ``count`` rows the first row of its component, where
-    ``linked`` tells which rows ``first`` link with which rows ``second``."""
-    label = np.arange(count)
+def _join_groups(group: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Groups after row ``left[k]`` joined row ``right[k]`` for each k; a group
+    is named by its first row."""
     while True:
-        low = label.copy()
-        for at in range(0, len(first), _STRIP):
-            own, part = first[at : at + _STRIP], linked[at : at + _STRIP]
-            low[own] = np.minimum(low[own], np.where(part, label[second], count).min(axis=1, initial=count))
-            low[second] = np.minimum(low[second], np.where(part, label[own][:, None], count).min(axis=0, initial=count))
-        low = low[low]
-        if (low == label).all():
-            return label
-        label = low
+        a, b = group[left], group[right]
+        if (a == b).all():
+            return group
+        group = group.copy()
+        np.minimum.at(group, np.maximum(a, b), np.minimum(a, b))
+        while (group[group] != group).any():
+            group = group[group]
 
 
 def _compare(size: int, min_cosine: float):
-    """Links and a spanning forest of one pair of blocks."""
+    """Links and a spanning forest of one pair of blocks.  Products are held
+    for a strip of rows at a time."""
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by("id")
@@ -111,36 +108,45 @@ def _compare(size: int, min_cosine: float):
         within = side[0] == _WITHIN
         first = np.arange(len(rows)) if within else np.flatnonzero(side == 0)
         second = first if within else np.flatnonzero(side != 0)
-        linked, others = np.empty((first.size, second.size), bool), rows[second].T
-        for at in range(0, first.size, _STRIP):
-            linked[at : at + _STRIP] = rows[first[at : at + _STRIP]] @ others >= min_cosine
-        if within:
-            np.fill_diagonal(linked, False)
-        left, right = linked.any(axis=1), linked.any(axis=0)
-        linked, first, second = linked[np.ix_(left, right)], first[left], second[right]
-        links = np.zeros(len(rows), np.int64)
-        for at in range(0, first.size, _STRIP):
-            own, part = first[at : at + _STRIP], linked[at : at + _STRIP]
-            links[own] += part @ copies[second]
+        others, others_copies = rows[second].T, copies[second]
+        links, group = np.zeros(len(rows), np.int64), np.arange(len(rows))
+        strip = max(1, _PRODUCTS // max(1, second.size))
+        for at in range(0, first.size, strip):
+            own = first[at : at + strip]
+            linked = rows[own] @ others >= min_cosine
+            if within:
+                linked[np.arange(own.size), own] = False
+            some = linked.any(axis=1)
+            own, linked = own[some], linked[some]
+            links[own] += linked @ others_copies
             if not within:
-                links[second] += copies[own] @ part
+                links[second] += copies[own] @ linked
+            i, j = np.nonzero(linked & (group[own][:, None] != group[second]))
+            group = _join_groups(group, own[i], second[j])
         some = np.flatnonzero(links)
         return pa.table({
             "id": ids.take(pa.array(some)), "links": pa.array(links[some], pa.int64()),
-            "root": ids.take(pa.array(_forest(linked, first, second, len(rows))[some])),
+            "root": ids.take(pa.array(group[some])),
         })
 
     return run
 
 
+def _block_rows(total: int, size: int) -> int:
+    """Rows of a block: a twelfth of all, so that copies stay few, as long as
+    a block takes at most 64 MB and a pair of blocks about a minute."""
+    return max(min(max(4096, total // 12), 1 << 16, (64 << 20) // (8 * size)), 1)
+
+
 def _links_of_length(
-    distinct: DataFrame, size: int, total: int, min_cosine: float, spreads: float | None, block: int
+    distinct: DataFrame, size: int, total: int, min_cosine: float, spreads: float | None, block: int | None, most_cells: int
 ) -> DataFrame:
     """``id``, ``links`` and ``root`` from every two blocks of the ``total`` vectors of one length."""
     id_type, vector_type = (distinct.schema[c].dataType.simpleString() for c in ("id", "vector"))
     vectors = distinct.where(F.size("vector") == size)
-    cells = math.ceil(min(math.sqrt(total), total / block))  # smaller cells would only be visited more
-    share = min(1.0, 32 * cells / total)  # the sample grows as the number of centres
+    block = block or _block_rows(total, size)
+    cells = min(most_cells, math.ceil(min(math.sqrt(total), total / block)))  # smaller cells would only be visited more
+    share = min(1.0, 32 * cells / total)
     sample = vectors.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) <= share * (1 << 30)).select("vector").toArrow()
     centres = spherical_kmeans(_matrix(sample["vector"], size), cells)
 
@@ -179,11 +185,14 @@ def _links_of_length(
 
 def link_vectors(
     vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", min_cosine: float = 0.95,
-    spreads: float | None = None, block: int = 4096,
+    spreads: float | None = None, block: int | None = None, most_cells: int = 1024,
 ) -> DataFrame:
     """``id``, ``n_links``, ``component`` and ``kept`` of every row.
 
-    ``kept`` is true for the smallest id of each group.
+    ``kept`` is true for the smallest id of each group.  ``block`` is the
+    number of vectors that a task compares with as many others; by default it
+    follows from the number of vectors.  There are at most ``most_cells``
+    centres, learnt from about 32 vectors each, however many vectors there are.
     """
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
     finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
@@ -195,7 +204,7 @@ def link_vectors(
     found = distinct.select("id", F.lit(0).cast("long").alias("links"), F.col("id").alias("root")).limit(0)
     for r in lengths:
         if r["count"] > 1:
-            found = found.unionByName(_links_of_length(distinct, r["size"], r["count"], min_cosine, spreads, block))
+            found = found.unionByName(_links_of_length(distinct, r["size"], r["count"], min_cosine, spreads, block, most_cells))
 
     groups = components(found.where("id != root").select("id", "root"))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))

@@ -3,9 +3,11 @@
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from runlens.llm import similar_vectors
 from runlens.llm.repeated_passages import find_repeats, merge_windows, remove_repeats
 from runlens.llm.similar_texts import keep_one_of_each, link_texts, overlaps
 from runlens.llm.similar_vectors import link_vectors
@@ -136,12 +138,30 @@ def test_vectors_link_exactly_at_the_threshold(spark):
     np.fill_diagonal(linked, False)
     ids = [i for i, _ in vectors]
     expected = groups(ids, [(ids[a], ids[b]) for a, b in zip(*np.nonzero(linked), strict=True)])
-    for block in (1024, 16):
-        got = {r["id"]: (r["n_links"], r["component"], r["kept"]) for r in link_vectors(frame, block=block).collect()}
+    for block, cells in ((1024, 1024), (16, 1024), (16, 3)):
+        got = {r["id"]: (r["n_links"], r["component"], r["kept"]) for r in link_vectors(frame, block=block, most_cells=cells).collect()}
         assert {i: got[i] for i in ids} == {i: (int(n), expected[i], expected[i] == i) for i, n in zip(ids, linked.sum(axis=1), strict=True)}
         assert all(got[i] == (0, i, True) for i, _ in odd)
 
 
+def test_strips_of_products_join_to_the_same_groups(monkeypatch):
+    """Chains of links that run through many strips, within a block and between two."""
+    angle = np.random.default_rng(11).permutation(np.r_[np.arange(0, 90) * 0.01, 2 + np.arange(0, 40) * 0.01, 4.0])
+    rows = np.c_[np.cos(angle), np.sin(angle)]
+    cosine = rows @ rows.T
+    np.fill_diagonal(cosine, 0)
+    for side in (np.full(len(rows), 2), np.arange(len(rows)) % 2):
+        linked = (cosine >= np.cos(0.025)) & ((side[0] == 2) | (side[:, None] != side))
+        expected = groups(range(len(rows)), list(zip(*map(np.ndarray.tolist, np.nonzero(linked)), strict=True)))
+        table = pa.table({"id": np.arange(len(rows)), "copies": np.ones(len(rows), np.int64), "side": side.astype(np.int32), "vector": pa.array(rows.tolist())})
+        for products in (1, 700, 1 << 20):
+            monkeypatch.setattr(similar_vectors, "_PRODUCTS", products)
+            got = similar_vectors._compare(2, float(np.cos(0.025)))(table).to_pylist()
+            assert {r["id"]: (r["links"], r["root"]) for r in got} == {
+                i: (int(n), expected[i]) for i, n in enumerate(linked.sum(axis=1)) if n
+            }
+
+
 def test_links_across_cells_of_uneven_vectors(spark):
     """Nearly all variation lies along three of 256 directions, and pairs differ along those."""
     draw = np.random.default_rng(5)
