@@ -1,75 +1,89 @@
 """Streaming alert: each run once, the first time its status resolves to FAILED.
 
-Every micro-batch adds the poll summaries of the runs it touches; runs
-whose merged status is FAILED and that have no alert yet are appended to
-the alerts table under the micro-batch id.  A replayed micro-batch rewrites
-the same folder with the same rows (alerts written by earlier batches
-are excluded), so a restart neither loses nor repeats alerts.
+A run's status is its first terminal state.  The stream's state holds that poll
+for each run, so a micro-batch reads only the runs that it brings a terminal poll
+for.  Notices are appended by a file sink; with the stream's checkpoint, a restart
+neither loses nor repeats one.
+
+A poll that arrives late can move a run's first terminal state earlier.  If the
+run was reported before, that adds a correction, and the alert itself stays.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from runlens.functions.states import FAILED
+from runlens.functions.states import FAILED, is_terminal
 from runlens.operators.run_status import RUN_KEYS
-from runlens.streaming.run_table import merge_polls, read_summaries
+from runlens.streaming.state_store import start_with_rocksdb
 from runlens.streaming.tables import read_existing
 
-ALERT_SCHEMA = (
-    "application_id string, job_run_id string, failed_at timestamp_ntz, details string, batch_id bigint"
+NOTICE_SCHEMA = (
+    "application_id string, job_run_id string, observed_at timestamp_ntz, poll_id bigint, "
+    "state string, state_details string, correction boolean"
 )
 
 
-def _alerts_of(merged: DataFrame) -> DataFrame:
-    failed = merged.where(F.col("first_terminal.state") == FAILED)
-    return failed.select(
-        *RUN_KEYS,
-        F.col("first_terminal.observed_at").alias("failed_at"),
-        F.col("first_terminal.state_details").alias("details"),
-    )
+class _FirstEnd(StatefulProcessor):
+    """Watches one run: ``first`` is its earliest terminal poll so far, and
+    whether the run was reported."""
 
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._first = handle.getValueState("first", "observed_at timestamp_ntz, poll_id bigint, reported boolean")
 
-def alert_batch(spark: SparkSession, root: str, polls: DataFrame, batch_id: int) -> None:
-    """Process one micro-batch of polls: add summaries, append new alerts."""
-    polls = polls.persist()
-    merge_polls(f"{root}/runs", polls, batch_id)
-    alerts_path = f"{root}/alerts"
-    new = _alerts_of(read_summaries(spark, f"{root}/runs", only=polls))
-    earlier = read_existing(spark, alerts_path, ALERT_SCHEMA)
-    if earlier is not None:
-        new = new.join(
-            earlier.where(F.col("batch_id") != batch_id).select(*RUN_KEYS), list(RUN_KEYS), "left_anti"
-        )
-    new.write.mode("overwrite").parquet(f"{alerts_path}/batch_id={batch_id}")
-    polls.unpersist()
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        first = pd.concat(rows).sort_values(["observed_at", "poll_id"]).head(1)
+        place = (first["observed_at"].iloc[0].to_pydatetime(), int(first["poll_id"].iloc[0]))
+        known = tuple(self._first.get()) if self._first.exists() else None
+        if known and known[:2] <= place:
+            return
+        reported = bool(known and known[2])
+        failed = first["state"].iloc[0] == FAILED
+        self._first.update((*place, reported or failed))
+        if reported or failed:
+            yield first.assign(correction=reported)
+
+    def close(self) -> None:
+        pass
 
 
 def alert_stream(spark: SparkSession, landing: str, root: str, files_per_batch: int = 10):
     """Start the alert stream over poll files in ``landing``; returns the query."""
     schema = spark.read.parquet(landing).schema
-    stream = (
+    ends = (
         spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+        .where(is_terminal(F.col("state")))
+        .select(*RUN_KEYS, "observed_at", "poll_id", "state", "state_details")
     )
-    return (
-        stream.writeStream.foreachBatch(lambda df, bid: alert_batch(spark, root, df, bid))
-        .option("checkpointLocation", f"{root}/_stream")
-        .trigger(availableNow=True)
-        .start()
+    notices = ends.groupBy(*RUN_KEYS).transformWithStateInPandas(_FirstEnd(), NOTICE_SCHEMA, "Append", "None")
+    return start_with_rocksdb(
+        spark,
+        notices.writeStream.format("parquet").option("path", f"{root}/alerts")
+        .option("checkpointLocation", f"{root}/_stream").trigger(availableNow=True),
+    )
+
+
+def _notices(spark: SparkSession, root: str) -> DataFrame:
+    notices = read_existing(spark, f"{root}/alerts", NOTICE_SCHEMA)
+    return spark.createDataFrame([], NOTICE_SCHEMA) if notices is None else notices
+
+
+def sent_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Every alert as it was sent: one per run that ever counted as failed."""
+    return _notices(spark, root).where(~F.col("correction")).select(
+        *RUN_KEYS, F.col("observed_at").alias("failed_at"), F.col("state_details").alias("details")
     )
 
 
 def current_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """Alerts of runs whose status is FAILED now.
-
-    A poll that arrives late can move a run's first terminal state earlier.
-    Time and details are therefore those the run has now, and an alert whose
-    run no longer counts as failed stays in the table but isn't current.
-    """
-    alerts = read_existing(spark, f"{root}/alerts", ALERT_SCHEMA)
-    if alerts is None:
-        return spark.createDataFrame(
-            [], "application_id string, job_run_id string, failed_at timestamp_ntz, details string"
-        )
-    return _alerts_of(read_summaries(spark, f"{root}/runs", only=alerts)).join(alerts, list(RUN_KEYS), "left_semi")
+    """Runs whose status is FAILED now, with the time and details they have now."""
+    first = F.min(F.struct("observed_at", "poll_id", "state", "state_details")).alias("first")
+    return (
+        _notices(spark, root).groupBy(*RUN_KEYS).agg(first).where(F.col("first.state") == FAILED)
+        .select(*RUN_KEYS, F.col("first.observed_at").alias("failed_at"), F.col("first.state_details").alias("details"))
+    )

@@ -1,9 +1,12 @@
 """Streaming dashboard: polls per one-hour window of ``observed_at`` and state.
 
-Each micro-batch adds the polls it brought as a folder of its own, and a
-repeated micro-batch replaces just that folder.  Counts are taken on reading,
-over distinct ``poll_id``.  So a poll counts once however late it arrives and
-however often it is delivered, and a restart neither loses nor repeats any.
+The stream's state holds the ids of all polls so far.  Each micro-batch looks up
+just its own, so a poll counts once however late it arrives and however often it
+is delivered.  The new polls are counted, and the counts are written to a folder
+of the micro-batch.  They are summed on reading.
+
+A micro-batch that runs again starts from the same state and replaces just its
+own folder, so a restart neither loses nor repeats any poll.
 """
 
 from __future__ import annotations
@@ -11,9 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runlens.streaming.state_store import start_with_rocksdb
 from runlens.streaming.tables import read_existing
 
-SEEN_SCHEMA = "poll_id bigint, observed_at timestamp_ntz, state string, batch_id bigint"
+COUNT_SCHEMA = "window_start timestamp_ntz, state string, polls bigint"
 
 
 def hourly_counts_stream(spark: SparkSession, landing: str, root: str, files_per_batch: int = 10):
@@ -21,24 +25,23 @@ def hourly_counts_stream(spark: SparkSession, landing: str, root: str, files_per
     schema = spark.read.parquet(landing).schema
     polls = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
 
-    def add(batch: DataFrame, batch_id: int) -> None:
-        batch.dropDuplicates(["poll_id"]).write.mode("overwrite").parquet(f"{root}/seen/batch_id={batch_id}")
+    def count(new: DataFrame, batch_id: int) -> None:
+        hour = F.window("observed_at", "1 hour").start.alias("window_start")
+        counts = new.groupBy(hour, "state").agg(F.count("*").alias("polls"))
+        counts.write.mode("overwrite").parquet(f"{root}/counts/batch_id={batch_id}")
 
-    return (
+    return start_with_rocksdb(
+        spark,
         polls.select("poll_id", "observed_at", "state")
-        .writeStream.foreachBatch(add)
+        .dropDuplicates(["poll_id"])
+        .writeStream.foreachBatch(count)
         .option("checkpointLocation", f"{root}/_stream")
-        .trigger(availableNow=True)
-        .start()
+        .trigger(availableNow=True),
     )
 
 
 def read_counts(spark: SparkSession, root: str) -> DataFrame:
-    seen = read_existing(spark, f"{root}/seen", SEEN_SCHEMA)
-    if seen is None:
-        return spark.createDataFrame([], "window_start timestamp_ntz, state string, polls bigint")
-    return (
-        seen.dropDuplicates(["poll_id"])
-        .groupBy(F.window("observed_at", "1 hour").start.alias("window_start"), "state")
-        .agg(F.count("*").alias("polls"))
-    )
+    counts = read_existing(spark, f"{root}/counts", COUNT_SCHEMA)
+    if counts is None:
+        return spark.createDataFrame([], COUNT_SCHEMA)
+    return counts.groupBy("window_start", "state").agg(F.sum("polls").alias("polls"))

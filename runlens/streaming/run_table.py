@@ -65,9 +65,9 @@ def merge_polls(
     )
 
 
-def read_summaries(spark: SparkSession, table: str, only: DataFrame | None = None) -> DataFrame:
-    """Summaries of all runs, or of the runs in ``only``."""
-    return read_combined(spark, table, SUMMARY_SCHEMA, RUN_KEYS, combine_summaries(), only)
+def read_summaries(spark: SparkSession, table: str) -> DataFrame:
+    """Summaries of all runs."""
+    return read_combined(spark, table, SUMMARY_SCHEMA, RUN_KEYS, combine_summaries())
 
 
 def read_runs(spark: SparkSession, table: str) -> DataFrame:

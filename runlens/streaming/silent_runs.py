@@ -24,8 +24,8 @@ from runlens.functions.timecols import as_utc_instant, hours
 from runlens.operators.run_status import RUN_KEYS
 from runlens.operators.sequences import with_previous
 from runlens.streaming.run_table import poll_summary
+from runlens.streaming.state_store import start_with_rocksdb
 
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 ALERT_SCHEMA = "application_id string, job_run_id string, silent_since timestamp_ntz, last_state string"
 
 
@@ -92,16 +92,11 @@ def silence_stream(spark: SparkSession, landing: str, root: str, allowed_hours:
     alerts = polls.groupBy(*RUN_KEYS).transformWithStateInPandas(
         _Silence(dt.timedelta(hours=allowed_hours)), ALERT_SCHEMA, "Append", "EventTime"
     )
-    setting = "spark.sql.streaming.stateStore.providerClass"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, STATE_STORE)  # timers need it
-    try:
-        return (
-            alerts.writeStream.format("parquet").option("path", f"{root}/alerts")
-            .option("checkpointLocation", f"{root}/_stream").trigger(availableNow=True).start()
-        )
-    finally:
-        spark.conf.set(setting, usual)
+    return start_with_rocksdb(  # timers need it
+        spark,
+        alerts.writeStream.format("parquet").option("path", f"{root}/alerts")
+        .option("checkpointLocation", f"{root}/_stream").trigger(availableNow=True),
+    )
 
 
 def current_silences(polls: DataFrame, allowed_hours: int = 6) -> DataFrame:

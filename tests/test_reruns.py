@@ -13,7 +13,7 @@ from runlens.operators.writes import write_table
 from runlens.plans.log_reports import EXCEPTION_NAME
 from runlens.plans.log_templates import _merge_round, mine_templates
 from runlens.plans.submission_jobs import scheduled_slice_job
-from runlens.streaming.alerts import alert_batch, current_alerts
+from runlens.streaming.alerts import alert_stream, current_alerts
 from runlens.streaming.hourly import hourly_counts_stream, read_counts
 from runlens.streaming.run_table import merge_polls, read_runs
 
@@ -54,7 +54,8 @@ def test_alert_takes_an_earlier_failure_that_arrives_late(spark):
             "poll_id long, application_id string, job_run_id string, observed_at timestamp_ntz, state string,"
             " state_details string, ingested_at timestamp_ntz",
         )
-        alert_batch(spark, root, polls, i)
+        polls.coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        alert_stream(spark, f"{root}/landing", root).awaitTermination()
     assert [tuple(r) for r in current_alerts(spark, root).collect()] == [("app", "run", start + dt.timedelta(minutes=4), "first")]
 
 

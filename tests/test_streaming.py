@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from runlens.operators.run_status import run_status
-from runlens.streaming.alerts import alert_stream, current_alerts
+from runlens.streaming.alerts import alert_stream, current_alerts, sent_alerts
 from runlens.streaming.hourly import hourly_counts_stream, read_counts
 from runlens.streaming.log_ingest import ingest_new_driver_logs, read_logs, read_quarantine
 from runlens.streaming.run_table import merge_polls, read_runs, status_stream, upsert_increments
@@ -92,15 +92,16 @@ def test_status_stream_restart_resumes(spark):
 
 def test_alert_stream_alerts_once_and_tracks_status(spark):
     root = tempfile.mkdtemp(prefix="runlens-alerts-")
-    land(spark, ROWS, f"{root}/landing")
-    alert_stream(spark, f"{root}/landing", root, files_per_batch=1).awaitTermination()
+    early = [r for r in ROWS if r[6] < T0 + dt.timedelta(days=2)]
+    for rows in (early, [r for r in ROWS if r not in early]):  # the second run resumes
+        land(spark, rows, f"{root}/landing")
+        alert_stream(spark, f"{root}/landing", root, files_per_batch=1).awaitTermination()
     got = {(r.job_run_id, r.failed_at, r.details) for r in current_alerts(spark, root).collect()}
     assert got == {
         ("a", T0 + dt.timedelta(minutes=9), "boom"),
         ("b", T0 + dt.timedelta(minutes=20), None),
     }
-    alerts = spark.read.parquet(f"{root}/alerts")
-    assert alerts.count() == alerts.select("job_run_id").distinct().count()
+    assert sorted(r.job_run_id for r in sent_alerts(spark, root).collect()) == ["a", "b", "f"]
 
 
 def test_hourly_counts_drop_repeats_keep_late(spark):
