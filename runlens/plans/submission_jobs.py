@@ -20,7 +20,7 @@ from runlens.operators.slices import grid_slices, time_slice, validate_slice
 from runlens.operators.sql import run_job, run_script, run_sql, submit
 from runlens.operators.wordcount import read_text_folder, word_count
 from runlens.operators.writes import replace_slices, write_table
-from runlens.session import new_job_dir
+from runlens.session import SMALL_FILES, new_job_dir, settings
 from runlens.sources.tables import read_table, register_tables
 
 # Applications by name with their distinct SQL runs; :kind is bound at run time.
@@ -183,6 +183,6 @@ def schedule_backfill(
 def wordcount_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """The word-count script job: count words of every text file under
     ``input_dir``, write the counts as Parquet to ``output_dir``, read them back."""
-    counts = word_count(read_text_folder(spark, input_dir), "value")
-    counts.write.mode("overwrite").parquet(output_dir)
+    with settings(spark, SMALL_FILES):
+        word_count(read_text_folder(spark, input_dir), "value").write.mode("overwrite").parquet(output_dir)
     return spark.read.parquet(output_dir)
