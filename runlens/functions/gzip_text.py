@@ -20,6 +20,7 @@ from __future__ import annotations
 import gzip
 import sys
 import zlib
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -31,6 +32,7 @@ from pyspark.sql import types as T
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 GZIP_MAGIC = b"\x1f\x8b"
+PIECE = 4 << 20
 
 DECODE_SCHEMA = T.StructType(
     [T.StructField("reason", T.StringType()), T.StructField("text", T.StringType())]
@@ -57,9 +59,19 @@ def decode_gzip_utf8(body: bytes | None) -> tuple[str | None, str | None]:
 
 
 @F.pandas_udf(DECODE_SCHEMA)
-def _decode_batch(bodies: pd.Series) -> pd.DataFrame:
-    pairs = [decode_gzip_utf8(b) for b in bodies]
-    return pd.DataFrame(pairs, columns=["reason", "text"])
+def _decode_batch(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    """Texts are handed on whenever they add up to ``PIECE`` characters, so memory
+    depends on neither the number of bodies nor how well they are compressed."""
+    for bodies in batches:
+        pairs, size = [], 0
+        for body in bodies:
+            pairs.append(decode_gzip_utf8(body))
+            size += len(pairs[-1][1] or "")
+            if size >= PIECE:
+                yield pd.DataFrame(pairs, columns=["reason", "text"])
+                pairs, size = [], 0
+        if pairs:
+            yield pd.DataFrame(pairs, columns=["reason", "text"])
 
 
 # Marked as non-deterministic so that Spark neither repeats the decoding for a

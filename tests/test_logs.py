@@ -4,8 +4,10 @@ import collections
 import gzip
 import re
 
+import pandas as pd
 import pytest
 
+from runlens.functions import gzip_text
 from runlens.functions.gzip_text import decode_gzip_utf8
 from runlens.plans import log_reports
 from tests import plain_logs as ref
@@ -201,3 +203,11 @@ def test_executor_lost_runs(spark, logdata):
         counts[(app, run)][1] += 1 if n else 0
     exp = {k: (a, b, status.get(k, "PENDING")) for k, (a, b) in counts.items() if a > 0}
     assert got == exp and exp
+
+
+def test_decoded_texts_are_handed_on_in_pieces():
+    texts = [str(i) * gzip_text.PIECE for i in range(3)] + ["end"]
+    bodies = pd.Series([gzip.compress(text.encode()) for text in texts])
+    pieces = list(gzip_text._decode_batch.func(iter([bodies])))
+    assert [len(piece) for piece in pieces] == [1, 1, 1, 1]
+    assert [text for piece in pieces for text in piece["text"]] == texts
