@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 from runlens.functions.states import INITIAL_STATE, SUCCESS, is_terminal
 from runlens.functions.timecols import as_utc_instant, ntz
 from runlens.operators.run_status import RUN_KEYS
+from runlens.session import new_job_dir
 from runlens.streaming.tables import COMPACT_EVERY, merge_increment, read_combined, read_mark, write_mark
 
+POLL_COLUMNS = (*RUN_KEYS, "observed_at", "poll_id", "state", "state_details")  # what a summary needs
+
 SUMMARY_SCHEMA = (
     "application_id string, job_run_id string, "
     "first_terminal struct<observed_at:timestamp_ntz, poll_id:bigint, state:string, state_details:string>, "
@@ -96,14 +99,17 @@ def upsert_increments(
     first = pending.agg(F.min(arrived)).first()[0]
     if first is not None:
         day = dt.datetime.combine(first.date(), dt.time())
-        step = dt.timedelta(hours=increment_hours)
         seconds = F.unix_seconds(as_utc_instant(arrived)) - F.unix_seconds(as_utc_instant(ntz(day)))
-        window = F.floor(seconds / step.total_seconds())
-        lasts = pending.where(arrived.isNotNull()).groupBy(window.alias("window")).agg(F.max(arrived).alias("last"))
+        window = F.floor(seconds / (increment_hours * 3600))
+        # Sorted into a folder per increment, so that each one reads its own polls only.
+        sorted_in = new_job_dir(spark, "arrived_polls")
+        polls = pending.where(arrived.isNotNull()).select(*POLL_COLUMNS, "ingested_at")
+        polls.withColumn("window", window).write.partitionBy("window").parquet(sorted_in)
+        lasts = spark.read.schema("ingested_at timestamp_ntz, window bigint").parquet(sorted_in)
+        lasts = lasts.groupBy("window").agg(F.max(arrived).alias("last"))
         for row in lasts.orderBy("window").collect():  # a row per increment
-            start = day + row["window"] * step
             number += 1
-            merge_polls(table, pending.where((arrived >= ntz(start)) & (arrived < ntz(start + step))), number)
+            merge_polls(table, spark.read.schema(polls.schema).parquet(f"{sorted_in}/window={row['window']}"), number)
             write_mark(spark, marks, number, row["last"].strftime("%Y-%m-%d %H:%M:%S.%f"))
     return read_runs(spark, table)
 

@@ -13,6 +13,7 @@ from runlens.operators.writes import write_table
 from runlens.plans.log_reports import EXCEPTION_NAME
 from runlens.plans.log_templates import _merge_round, mine_templates
 from runlens.plans.submission_jobs import scheduled_slice_job
+from runlens.streaming import run_table
 from runlens.streaming.alerts import alert_stream, current_alerts
 from runlens.streaming.hourly import hourly_counts_stream, read_counts
 from runlens.streaming.run_table import merge_polls, read_runs
@@ -127,3 +128,23 @@ def test_a_job_runs_once(spark):
     outcome = submit(lambda: spark.range(3).coalesce(1).mapInPandas(counted, "id long"))
     assert outcome.success and outcome.result.count() == 3
     assert runs.value == 1
+
+
+def test_an_increment_reads_only_its_own_polls(spark, tmp_path, monkeypatch):
+    start = dt.datetime(2025, 3, 1, 10)
+    rows = [(i, "app", f"run{i % 3}", start, "RUNNING", None, start + dt.timedelta(days=i % 4)) for i in range(12)]
+    polls = spark.createDataFrame(
+        rows, "poll_id long, application_id string, job_run_id string, observed_at timestamp_ntz, state string,"
+        " state_details string, ingested_at timestamp_ntz",
+    )
+    polls.write.parquet(f"{tmp_path}/polls")
+    read = []
+
+    def merge(table, polls, number):
+        read.append((set(polls.inputFiles()), polls.count()))
+        merge_polls(table, polls, number)
+
+    monkeypatch.setattr(run_table, "merge_polls", merge)
+    assert run_table.upsert_increments(spark, spark.read.parquet(f"{tmp_path}/polls"), str(tmp_path)).count() == 3
+    assert [n for _, n in read] == [3, 3, 3, 3]
+    assert len(set.union(*[files for files, _ in read])) == sum(len(files) for files, _ in read)
