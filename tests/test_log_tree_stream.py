@@ -2,6 +2,7 @@
 
 import gzip
 
+from runlens.session import session_with, settings
 from runlens.streaming.log_tree import follow_log_tree, read_followed_logs
 
 
@@ -26,3 +27,14 @@ def test_a_restart_neither_loses_nor_repeats_logs(spark, tmp_path):
         put(tree, f"r{i}", gzip.compress(str(i).encode()))
     follow_log_tree(spark, str(tree), root, files_per_batch=1).awaitTermination()
     assert logs() == [("r1", "one"), ("r3", "3"), ("r4", "4"), ("r5", "5")]
+
+
+def test_a_session_of_its_own_leaves_the_settings_of_the_other(spark):
+    name = "spark.sql.files.openCostInBytes"
+    usual = spark.conf.get(name)
+    own = session_with(spark, {name: "12345"})
+    assert own.conf.get(name) == "12345" and spark.conf.get(name) == usual
+    assert own.conf.get("spark.checkpoint.dir") == spark.conf.get("spark.checkpoint.dir")
+    with settings(spark, {name: "12345"}):
+        assert spark.conf.get(name) == "12345"
+    assert spark.conf.get(name) == usual
