@@ -20,9 +20,12 @@ from runlens.llm.storage import stored
 from runlens.sources.tables import read_table
 
 
-def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts without words of a known language."""
-    return keep_known_languages(docs)
+LANGUAGES = ("en",)
+
+
+def wanted_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep the texts in ``LANGUAGES``, as told by the text and not by its label."""
+    return keep_known_languages(docs, languages=LANGUAGES)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -46,7 +49,7 @@ def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 STAGES = [
-    ("language", known_languages),
+    ("language", wanted_languages),
     ("quality", good_quality),
     ("near_copies", one_of_each),
     ("repeated_passages", without_repeats),

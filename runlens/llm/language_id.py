@@ -21,7 +21,7 @@ gives an empty result; without any labelled text every language is ``und``.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -205,14 +205,23 @@ def identify_languages(
     )
 
 
-def keep_known_languages(docs: DataFrame, text_col: str = "text", label_col: str = "lang") -> DataFrame:
-    """The rows of ``docs`` whose text is in one of the labelled languages, or
-    all rows with letters if there are no labels."""
+def keep_known_languages(
+    docs: DataFrame, text_col: str = "text", label_col: str = "lang", languages: Sequence[str] | None = None
+) -> DataFrame:
+    """The rows of ``docs`` whose text is in one of ``languages``, or of all the
+    labelled ones; without any labels, all rows with letters."""
     shared = docs.sparkSession.sparkContext.broadcast(learn_languages(docs, text_col, label_col))
     at = docs.columns.index(text_col)
 
+    def kept(texts: list[str | None]) -> list[bool]:
+        model = shared.value
+        known = [in_known_language(model, t) for t in texts]
+        if languages is None or not model.languages:
+            return known
+        return [k and best in languages for k, (best, _) in zip(known, predict(model, texts), strict=True)]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array([in_known_language(shared.value, t) for t in batch.column(at).to_pylist()], pa.bool_()))
+            yield batch.filter(pa.array(kept(batch.column(at).to_pylist()), pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
