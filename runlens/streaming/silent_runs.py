@@ -14,8 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
@@ -41,37 +40,45 @@ class _Silence(StatefulProcessor):
         self._seen = handle.getValueState("seen", "observed_at timestamp_ntz, poll_id bigint, state string")
         self._over = handle.getValueState("over", "over boolean")
 
-    def _alert(self, key: tuple, since: dt.datetime, state: str | None) -> pd.DataFrame:
-        self._over.update((True,))
-        return pd.DataFrame({"application_id": [key[0]], "job_run_id": [key[1]], "silent_since": [since], "last_state": [state]})
+    def _alert(self, key: tuple, since: dt.datetime, state: str | None) -> Row:
+        return Row(application_id=key[0], job_run_id=key[1], silent_since=since, last_state=state)
+
+    def _due(self, since: dt.datetime) -> int:
+        return int((since.replace(tzinfo=dt.timezone.utc) + self._allowed).timestamp() * 1000) + 1
 
-    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        # Each call to the state costs more than many polls, so a run that starts
+        # and ends within a micro-batch makes three.
         if self._over.exists():
             return
-        seen = self._seen.get() if self._seen.exists() else None
-        polls = pd.concat(rows).sort_values(["observed_at", "poll_id"])
-        times = [time.to_pydatetime() for time in polls["observed_at"]]
-        for at, poll, state in zip(times, polls["poll_id"].tolist(), polls["state"], strict=True):
+        known = self._seen.get()
+        seen, over = known, False
+        for poll in sorted(rows, key=lambda p: (p.observed_at, p.poll_id)):
+            at = poll.observed_at
             if seen and at - seen[0] > self._allowed:
                 yield self._alert(key, seen[0], seen[2])
+                over = True
+            elif poll.state in TERMINAL_STATES:
+                over = True
+            elif not seen or (at, poll.poll_id) > tuple(seen)[:2]:
+                seen = (at, poll.poll_id, poll.state)
+            if over:
                 break
-            if state in TERMINAL_STATES:
-                self._over.update((True,))
-                break
-            if not seen or (at, poll) > tuple(seen)[:2]:
-                seen = (at, poll, state)
-        for timer in list(self._handle.listTimers()):
-            self._handle.deleteTimer(timer)
-        if self._over.exists():
-            self._seen.clear()
-        else:
+        if known and (over or seen[0] != known[0]):
+            self._handle.deleteTimer(self._due(known[0]))
+        if over:
+            self._over.update((True,))
+            if known:
+                self._seen.clear()
+        elif seen is not known:
             self._seen.update(tuple(seen))
-            due = seen[0].replace(tzinfo=dt.timezone.utc) + self._allowed
-            self._handle.registerTimer(int(due.timestamp() * 1000) + 1)
+            if not known or seen[0] != known[0]:
+                self._handle.registerTimer(self._due(seen[0]))
 
-    def handleExpiredTimer(self, key: tuple, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+    def handleExpiredTimer(self, key: tuple, timerValues, expiredTimerInfo) -> Iterator[Row]:
         seen = self._seen.get()
         self._seen.clear()
+        self._over.update((True,))
         yield self._alert(key, seen[0], seen[2])
 
     def close(self) -> None:
@@ -89,7 +96,7 @@ def silence_stream(spark: SparkSession, landing: str, root: str, allowed_hours:
         .select(*RUN_KEYS, "observed_at", "poll_id", "state", as_utc_instant("ingested_at").alias("arrived"))
         .withWatermark("arrived", "0 seconds")
     )
-    alerts = polls.groupBy(*RUN_KEYS).transformWithStateInPandas(
+    alerts = polls.groupBy(*RUN_KEYS).transformWithState(
         _Silence(dt.timedelta(hours=allowed_hours)), ALERT_SCHEMA, "Append", "EventTime"
     )
     return start_with_rocksdb(  # timers need it

@@ -1,12 +1,14 @@
 """Alerts of silent runs, with polls made up for the tests arriving in several steps."""
 
 import datetime as dt
+from unittest.mock import MagicMock
 
 import pytest
+from pyspark.sql import Row
 
 from runlens.plans.expected_sql import sql_text
 from runlens.sources.tables import read_table
-from runlens.streaming.silent_runs import current_silences, silence_stream
+from runlens.streaming.silent_runs import _Silence, current_silences, silence_stream
 from tests.frames import assert_rows_equal, duck_rows
 
 POLLS = "application_id string, job_run_id string, observed_at timestamp_ntz, poll_id long, state string, ingested_at timestamp_ntz"
@@ -48,3 +50,15 @@ def test_silences_match_sql(spark, request, folder):
     cols, expected = duck_rows(sql_text("silent_run_alert_stream"), data_dir)
     assert expected
     assert_rows_equal(current_silences(read_table(spark, data_dir, "run_polls")), cols, expected)
+
+
+def test_a_run_within_one_micro_batch_makes_three_calls_to_the_state():
+    handle = MagicMock()
+    value = handle.getValueState.return_value
+    value.exists.return_value, value.get.return_value = False, None
+    watch = _Silence(dt.timedelta(hours=6))
+    watch.init(handle)
+    handle.reset_mock()
+    polls = [Row(observed_at=dt.datetime(2025, 3, 1, h), poll_id=h, state=s) for h, s in [(2, "SUCCESS"), (1, "RUNNING")]]
+    assert list(watch.handleInputRows(("app", "run"), iter(polls), None)) == []
+    assert len(value.method_calls) == 3 and not handle.listTimers.called and not handle.registerTimer.called
