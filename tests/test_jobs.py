@@ -65,7 +65,7 @@ def test_preview_cells(spark):
         (2, "y" * 17 + "..."),
         (3, "NULL"),
         (4, "a\\nb\\tc"),
-        (5, "😀" * 8 + "�..."),
+        (5, "😀" * 8 + "?..."),
     ]
 
 
